@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+COMMITS = "_commits"
+SNAPSHOTS = "snapshots"
+
+
+def current_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last committed load under `root`, or None for a plain folder.
+
+    A warehouse written by `publish_snapshot` keeps each load in its own
+    folder and appends one row per load to a commit table; the newest commit
+    names the current load.  Readers resolve it once, so every report planned
+    on the returned star reads the same load even while a new one is written.
+    """
+    try:
+        commits = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
+    except AnalysisException:
+        return None
+    last = commits.orderBy(F.col("committed_at").desc(), F.col("load_id").desc()).select("load_id").first()
+    return None if last is None else f"{root.rstrip('/')}/{SNAPSHOTS}/{last['load_id']}"
+
+
 def read_star(spark: SparkSession, root: str, datekeys_coded: bool = True) -> Star:
     """The star stored under `root`; columns are projected to the declared schema."""
+    root = current_snapshot(spark, root) or root
     frames = {}
     for name, schema in STAR_SCHEMAS.items():
         df = read_table(spark, root, name)
@@ -76,5 +98,25 @@ def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
             df.write.mode(mode).parquet(table_path(root, name))
 
 
-def new_version_path(root: str) -> str:
-    return f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+def publish_snapshot(
+    spark: SparkSession, star: Star, root: str, extra: dict[str, DataFrame] | None = None, check=None
+) -> str:
+    """Write the star (and `extra` tables) as a new load under `root`, then commit it.
+
+    The load goes to a folder of its own; only after every table is written
+    (and `check`, if given, accepts the written star) is one commit row
+    appended.  A run stopped at any point leaves the previous load current,
+    and a rerun simply writes and commits a complete new load.
+    """
+    load_id = f"{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
+    write_star(star, folder)
+    for name, df in (extra or {}).items():
+        df.write.mode("overwrite").parquet(table_path(folder, name))
+    if check is not None:
+        check(read_star(spark, folder))
+    commit = spark.range(1).select(
+        F.lit(load_id).alias("load_id"), F.current_timestamp().alias("committed_at")
+    )
+    commit.write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
+    return folder
