@@ -15,8 +15,7 @@ from salesmart.sources.star import read_table
 
 def read_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """The `state_boundaries` table stored beside the star."""
-    df = read_table(spark, root, "state_boundaries")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in BOUNDARY_SCHEMA.fields])
+    return read_table(spark, root, "state_boundaries", BOUNDARY_SCHEMA)
 
 
 def read_geojson_boundaries(spark: SparkSession, path: str) -> DataFrame:

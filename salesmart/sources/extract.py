@@ -18,13 +18,11 @@ from salesmart.sources.star import read_table
 
 def read_extract(spark: SparkSession, root: str) -> DataFrame:
     """The `order_lines` table stored under `root`, in the declared raw schema."""
-    df = read_table(spark, root, "order_lines")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_EXTRACT_SCHEMA.fields])
+    return read_table(spark, root, "order_lines", RAW_EXTRACT_SCHEMA)
 
 
 def read_state_codes(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "state_codes")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATE_CODES_SCHEMA.fields])
+    return read_table(spark, root, "state_codes", STATE_CODES_SCHEMA)
 
 
 def read_extract_csv(

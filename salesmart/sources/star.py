@@ -24,8 +24,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """One table of the layout; a declared schema spares reading file footers to infer one."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 COMMITS = "_commits"
@@ -53,8 +55,8 @@ def read_star(spark: SparkSession, root: str, datekeys_coded: bool = True) -> St
     root = current_snapshot(spark, root) or root
     frames = {}
     for name, schema in STAR_SCHEMAS.items():
-        df = read_table(spark, root, name)
-        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        df = read_table(spark, root, name, schema)
+        columns = [F.col(f.name) for f in schema.fields]
         if name == "fct_sale" and ORDER_YEAR in df.columns:
             columns.append(F.col(ORDER_YEAR))
         frames[name] = df.select(*columns)
