@@ -37,3 +37,21 @@ def test_report_matches_sql(spark, scale, name, report, sql, ordered):
 
     folder = data_dir(scale)
     assert_same(report(spark, folder), folder, sql, ordered=ordered)
+
+
+def test_parameterized_sql_binds_values(spark):
+    import datetime as dt
+
+    from salesmart.plans import sql
+
+    from tests.oracle import data_dir
+
+    folder = data_dir("odd")
+    got = sql.parameterized_sql(spark, folder, dt.date(2020, 1, 1), dt.date(2020, 12, 31)).collect()
+    want = reports.totals(spark, folder, dt.date(2020, 1, 1), dt.date(2020, 12, 31)).collect()
+    assert got == want
+    # A parameter holding SQL text stays a value: it simply matches no date.
+    hostile = sql.run_sql(
+        spark, folder, "SELECT COUNT(*) AS n FROM dim_period WHERE CAST(date AS STRING) = :start", {"start": "x' OR '1'='1"}
+    ).first()
+    assert hostile["n"] == 0
