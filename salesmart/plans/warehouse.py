@@ -163,8 +163,9 @@ def merge_extract(star: Star, lines: DataFrame) -> tuple[Star, DataFrame]:
     """Upsert loaded lines into a star; returns the merged star and its fact with `origin`.
 
     A loaded order id replaces every existing fact row with that id; other
-    rows stay, NULL ids and duplicates included.  Merging the same lines
-    again changes nothing more.
+    rows stay, NULL ids and duplicates included.  Loaded lines without an
+    order id are added unless identical rows already hold them, so merging
+    the same lines again changes nothing more.
     """
     dims = {}
     keyed = lines
@@ -187,7 +188,13 @@ def merge_extract(star: Star, lines: DataFrame) -> tuple[Star, DataFrame]:
     )
     resent = lines.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("orderid")).distinct()
     kept = star.fact.select(*FACT_COLUMNS).join(resent, "orderid", "left_anti")
-    fact = kept.withColumn("origin", F.lit("kept")).unionByName(loaded.withColumn("origin", F.lit("loaded")))
+    # A line without an order id cannot replace anything by id; it is added
+    # only as far as an identical row is not already there, so merging the
+    # same extract again adds nothing.
+    anonymous = loaded.where(F.col("orderid").isNull())
+    anonymous_new = anonymous.exceptAll(kept.where(F.col("orderid").isNull()))
+    appended = loaded.where(F.col("orderid").isNotNull()).unionByName(anonymous_new)
+    fact = kept.withColumn("origin", F.lit("kept")).unionByName(appended.withColumn("origin", F.lit("loaded")))
     merged = Star(
         fact=fact.select(*FACT_COLUMNS),
         period=_extend_calendar(star.period, lines),
