@@ -61,7 +61,6 @@ def warehouse_load(spark: SparkSession, source, target: str | None = None) -> Da
     target = target or scratch_path(spark, "warehouse")
     raw = read_extract(spark, source)
     lines, rejected = stage_loaded_lines(spark, raw, read_state_codes(spark, source))
-    lines = lines.checkpoint(eager=True)
     star = etl.build_star(lines)
     folder = publish_snapshot(spark, star, target, extra={"rejects": rejected}, check=require_unique_keys)
     return table_counts(spark, folder, [*STAR_SCHEMAS, "rejects"])

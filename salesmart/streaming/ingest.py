@@ -62,6 +62,7 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("sign", T.IntegerType()),
         T.StructField("versions", T.LongType()),
         T.StructField("payload", T.StringType()),
+        T.StructField("first_in_file", T.IntegerType()),
     ]
 )
 STATE_SCHEMA = T.StructType(
@@ -70,8 +71,10 @@ STATE_SCHEMA = T.StructType(
         T.StructField("source_file", T.StringType()),
         T.StructField("versions", T.LongType()),
         T.StructField("payload", T.StringType()),
+        T.StructField("files", T.StringType()),
     ]
 )
+FILE_SEPARATOR = "\n"
 
 ARRIVAL, INSERT, RETRACT = 0, 1, -1
 """Record kinds: a row as it arrived, a chosen version added, a chosen version withdrawn."""
@@ -98,23 +101,31 @@ def keyed_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def choose_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the chosen version of one line; emit arrivals, retractions and insertions."""
+    """Keep the chosen version of one line; emit arrivals, retractions and insertions.
+
+    The state also remembers which landing files delivered the line, so an
+    arrival can say whether it is the line's first row in its file.
+    """
     arrived = pd.concat(list(batches), ignore_index=True)
     row_id = key[0]
     newest = arrived.sort_values(["arrival", "source_file"], ascending=False).iloc[0]
-    records = [(row_id, ARRIVAL, 1, payload) for payload in arrived["payload"]]
+    seen = set(state.get[4].split(FILE_SEPARATOR)) if state.exists else set()
+    records = []
+    for payload, source in zip(arrived["payload"], arrived["source_file"]):
+        records.append((row_id, ARRIVAL, 1, payload, int(source not in seen)))
+        seen.add(source)
     if state.exists:
-        arrival, source_file, versions, payload = state.get
-        records.append((row_id, RETRACT, versions, payload))
+        arrival, source_file, versions, payload, _ = state.get
+        records.append((row_id, RETRACT, versions, payload, 0))
         if (newest["arrival"], newest["source_file"]) > (arrival, source_file):
             arrival, source_file, payload = newest["arrival"], newest["source_file"], newest["payload"]
         versions += len(arrived)
     else:
         arrival, source_file, payload = newest["arrival"], newest["source_file"], newest["payload"]
         versions = len(arrived)
-    records.append((row_id, INSERT, versions, payload))
-    state.update((arrival, source_file, int(versions), payload))
-    yield pd.DataFrame.from_records(records, columns=["row_id", "sign", "versions", "payload"])
+    records.append((row_id, INSERT, versions, payload, 0))
+    state.update((arrival, source_file, int(versions), payload, FILE_SEPARATOR.join(sorted(seen))))
+    yield pd.DataFrame.from_records(records, columns=["row_id", "sign", "versions", "payload", "first_in_file"])
 
 
 def version_changes(stream: DataFrame) -> DataFrame:
@@ -132,8 +143,9 @@ def decoded(changes: DataFrame) -> DataFrame:
     return changes.select(
         F.col("sign"),
         F.col("versions"),
+        F.col("first_in_file"),
         F.from_json("payload", PAYLOAD_SCHEMA, JSON_OPTIONS).alias("v"),
-    ).select("sign", "versions", "v.*")
+    ).select("sign", "versions", "first_in_file", "v.*")
 
 
 # ------------------------------------------------------------ running aggregates
@@ -148,8 +160,9 @@ class Running:
     sums: dict[str, Column] = field(default_factory=dict)
     mins: dict[str, Column] = field(default_factory=dict)
     maxs: dict[str, Column] = field(default_factory=dict)
-    over_arrivals: bool = False
-    """Aggregate every arriving row once, rather than the chosen loaded versions."""
+    records: str = "loaded"
+    """`loaded`: chosen versions that are valid; `versions`: all chosen versions;
+    `arrivals`: every arriving row once."""
 
 
 def _signed(value: Column) -> Column:
@@ -214,7 +227,7 @@ def reject_hours_running() -> Running:
         "reject_hours",
         [F.date_trunc("hour", F.col("ingested_at")).alias("window_start")],
         {"rows": F.lit(1), "invalid_rows": F.when(~F.col("is_valid"), 1).otherwise(0)},
-        over_arrivals=True,
+        records="arrivals",
     )
 
 
@@ -231,7 +244,7 @@ def late_months_running(late_after_days: int = 7) -> Running:
             "late_sales_n": F.when(late & F.col("sales").isNotNull(), 1).otherwise(0),
         },
         maxs={"max_delay_days": delay},
-        over_arrivals=True,
+        records="arrivals",
     )
 
 
@@ -239,15 +252,16 @@ def file_arrivals_running() -> Running:
     return Running(
         "file_arrivals",
         [F.col("source_file")],
-        {"rows": F.lit(1)},
+        {"rows": F.lit(1), "distinct_row_ids": F.col("first_in_file")},
         mins={"first_arrival": F.col("ingested_at")},
         maxs={"last_arrival": F.col("ingested_at")},
-        over_arrivals=True,
+        records="arrivals",
     )
 
 
-def file_row_ids_running() -> Running:
-    return Running("file_row_ids", [F.col("source_file"), F.col("row_id")], {"rows": F.lit(1)}, over_arrivals=True)
+def file_current_running() -> Running:
+    """Per landing file, how many lines currently have their chosen version from it."""
+    return Running("file_current", [F.col("source_file")], {"current_rows": F.col("sign")}, records="versions")
 
 
 # ------------------------------------------------------------------ the sink
@@ -270,13 +284,15 @@ class IngestSink:
         records = decoded(batch).persist()
         previous = last_committed(spark, self.root, before=batch_id)
         if self.keep_versions:
-            inserted = records.where(F.col("sign") == INSERT).drop("sign")
+            inserted = records.where(F.col("sign") == INSERT).drop("sign", "first_in_file")
             inserted.write.mode("overwrite").parquet(f"{self.path('versions')}/batch={batch_id}")
-        loaded = records.where((F.col("sign") != ARRIVAL) & F.col("is_valid"))
+        versions = records.where(F.col("sign") != ARRIVAL)
+        loaded = versions.where(F.col("is_valid"))
         loaded = etl.derive_attributes(loaded, self.state_codes) if self.state_codes is not None else loaded
         arrivals = records.where(F.col("sign") == ARRIVAL).withColumn("sign", F.lit(1))
+        sources = {"arrivals": arrivals, "loaded": loaded, "versions": versions}
         for running in self.running:
-            source = arrivals if running.over_arrivals else loaded
+            source = sources[running.records]
             if running.name == "date_use":
                 source = source.select(
                     "sign", F.explode(F.array_compact(F.array("order_date", "ship_date"))).alias("used_date")
@@ -444,24 +460,18 @@ def stream_late_line_counts(spark: SparkSession, landing: str, root: str, **opti
 
 def stream_file_audit(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Per landing file: arrival span, rows, distinct row ids and rows that are current versions."""
-    _run(
-        start_ingest(spark, landing, root, [file_arrivals_running(), file_row_ids_running()], keep_versions=True, **options)
-    )
+    _run(start_ingest(spark, landing, root, [file_arrivals_running(), file_current_running()], **options))
     files = read_running(spark, root, "file_arrivals")
-    distinct_ids = read_running(spark, root, "file_row_ids").groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("distinct_row_ids")
-    )
-    current = read_current_versions(spark, root).groupBy("source_file").agg(F.count(F.lit(1)).alias("current_rows"))
+    current = read_running(spark, root, "file_current")
     return (
-        files.join(distinct_ids, "source_file", "left")
-        .join(current, "source_file", "left")
+        files.join(current, "source_file", "left")
         .select(
             "source_file",
             "first_arrival",
             "last_arrival",
             F.col("rows").cast("bigint").alias("rows"),
-            F.coalesce("distinct_row_ids", F.lit(0)).alias("distinct_row_ids"),
-            F.coalesce("current_rows", F.lit(0)).alias("current_rows"),
+            F.col("distinct_row_ids").cast("bigint").alias("distinct_row_ids"),
+            F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),
         )
         .orderBy("source_file")
     )
