@@ -4,9 +4,9 @@ The steps, each a lazy DataFrame:
 
 1. `typed_extract` parses dates and numbers strictly; an empty field is NULL,
    a non-empty value that does not parse is NULL and marks the row invalid.
-2. `ranked_versions` orders the deliveries of each `row_id` (latest
-   `ingested_at`, then greatest `source_file`) in one shuffle by `row_id`,
-   which serves both the current versions and the rejects.
+2. `ranked_versions` picks the current delivery of each `row_id` (latest
+   `ingested_at`, then greatest `source_file`) with a map-side combined
+   aggregation, which serves both the current versions and the rejects.
 3. Loaded lines are the current versions that are valid; every other row is
    a reject, `superseded` or `invalid`.
 4. `derive_attributes` adds the line cost (sales minus profit) and the state
@@ -132,14 +132,25 @@ def etl_extract(spark: SparkSession, source) -> DataFrame:
 
 
 def ranked_versions(typed: DataFrame) -> DataFrame:
-    """Each row with `version_rank` (1 = the current version of its row_id) and `versions`.
-
-    A row_id's versions are a handful of deliveries, so the window's groups
-    stay small whatever the data's skew on other columns.
+    """Each row with `version_rank` (1 = the current version of its row_id, else 2) and `versions`.
+
+    The current version is found by an aggregation, not a window: per row_id
+    the largest (ingested_at, source_file), ties between exact copies broken
+    by the smallest row position.  The aggregate combines map-side, so a
+    row_id with a huge number of copies never has to meet in one task; the
+    join back on row_id is split by adaptive skew handling when one row_id is
+    hot.
     """
-    newest_first = Window.partitionBy("row_id").orderBy(F.col("ingested_at").desc(), F.col("source_file").desc())
-    return typed.withColumn("version_rank", F.row_number().over(newest_first)).withColumn(
-        "versions", F.count(F.lit(1)).over(Window.partitionBy("row_id"))
+    rows = typed.withColumn("_position", F.monotonically_increasing_id())
+    newest = F.struct("ingested_at", "source_file", (-F.col("_position")).alias("_tie"))
+    choice = rows.groupBy("row_id").agg(F.max(newest).alias("_chosen"), F.count(F.lit(1)).alias("versions"))
+    return (
+        rows.join(choice, "row_id")
+        .withColumn(
+            "version_rank",
+            F.when(F.col("_position") == -F.col("_chosen._tie"), F.lit(1)).otherwise(F.lit(2)),
+        )
+        .drop("_position", "_chosen")
     )
 
 

@@ -103,29 +103,44 @@ def keyed_arrivals(stream: DataFrame) -> DataFrame:
 def choose_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the chosen version of one line; emit arrivals, retractions and insertions.
 
-    The state also remembers which landing files delivered the line, so an
-    arrival can say whether it is the line's first row in its file.
+    Arrivals are consumed chunk by chunk, so a line delivered very many
+    times in one micro-batch never has to fit in memory at once.  The state
+    also remembers which landing files delivered the line, so an arrival can
+    say whether it is the line's first row in its file.
     """
-    arrived = pd.concat(list(batches), ignore_index=True)
     row_id = key[0]
-    newest = arrived.sort_values(["arrival", "source_file"], ascending=False).iloc[0]
-    seen = set(state.get[4].split(FILE_SEPARATOR)) if state.exists else set()
-    records = []
-    for payload, source in zip(arrived["payload"], arrived["source_file"]):
-        records.append((row_id, ARRIVAL, 1, payload, int(source not in seen)))
-        seen.add(source)
+    columns = ["row_id", "sign", "versions", "payload", "first_in_file"]
     if state.exists:
-        arrival, source_file, versions, payload, _ = state.get
-        records.append((row_id, RETRACT, versions, payload, 0))
-        if (newest["arrival"], newest["source_file"]) > (arrival, source_file):
-            arrival, source_file, payload = newest["arrival"], newest["source_file"], newest["payload"]
-        versions += len(arrived)
+        arrival, source_file, versions, payload, files = state.get
+        previous = (versions, payload)
+        seen = set(files.split(FILE_SEPARATOR))
     else:
-        arrival, source_file, payload = newest["arrival"], newest["source_file"], newest["payload"]
-        versions = len(arrived)
+        arrival, source_file, versions, payload, previous, seen = None, None, 0, None, None, set()
+    for chunk in batches:
+        firsts = []
+        for source in chunk["source_file"]:
+            firsts.append(int(source not in seen))
+            seen.add(source)
+        yield pd.DataFrame(
+            {
+                "row_id": row_id,
+                "sign": ARRIVAL,
+                "versions": 1,
+                "payload": chunk["payload"].to_numpy(),
+                "first_in_file": firsts,
+            },
+            columns=columns,
+        )
+        newest = chunk.sort_values(["arrival", "source_file"], ascending=False).iloc[0]
+        if arrival is None or (newest["arrival"], newest["source_file"]) > (arrival, source_file):
+            arrival, source_file, payload = newest["arrival"], newest["source_file"], newest["payload"]
+        versions += len(chunk)
+    records = []
+    if previous is not None:
+        records.append((row_id, RETRACT, previous[0], previous[1], 0))
     records.append((row_id, INSERT, versions, payload, 0))
     state.update((arrival, source_file, int(versions), payload, FILE_SEPARATOR.join(sorted(seen))))
-    yield pd.DataFrame.from_records(records, columns=["row_id", "sign", "versions", "payload", "first_in_file"])
+    yield pd.DataFrame.from_records(records, columns=columns)
 
 
 def version_changes(stream: DataFrame) -> DataFrame:
