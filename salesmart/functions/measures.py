@@ -23,6 +23,8 @@ class Measure:
     name: str
     partial_expr: Column
     result_type: object
+    combine: str = "sum"
+    """How partials of one group combine: `sum`, `min` or `max`."""
 
     @property
     def part(self) -> str:
@@ -34,7 +36,7 @@ class Measure:
 
     @property
     def final(self) -> Column:
-        return F.sum(self.part).cast(self.result_type).alias(self.name)
+        return getattr(F, self.combine)(self.part).cast(self.result_type).alias(self.name)
 
     @property
     def direct(self) -> Column:
