@@ -25,6 +25,7 @@ from salesmart.functions.dates import datekey, month_start, parse_us_date
 from salesmart.functions.keys import member_key
 from salesmart.functions.parsing import empty_to_null, parse_int, parse_money
 from salesmart.schema import MONEY, TOTAL, Star
+from salesmart.session import scratch_path
 from salesmart.sources.extract import read_extract, read_state_codes
 
 TEXT_FIELDS = [
@@ -184,9 +185,16 @@ def rejects(ranked: DataFrame) -> DataFrame:
     )
 
 
-def extract_rejects(spark: SparkSession, source) -> DataFrame:
+def extract_rejects(spark: SparkSession, source, quarantine: str | None = None) -> DataFrame:
+    """Every extract row that does not enter the warehouse, written to a quarantine table.
+
+    The table goes to `quarantine`, or to a fresh folder under the session's
+    checkpoint folder, and the written table is returned.
+    """
     raw = source if isinstance(source, DataFrame) else read_extract(spark, source)
-    return rejects(ranked_versions(typed_extract(raw)))
+    target = quarantine or scratch_path(spark, "quarantine")
+    rejects(ranked_versions(typed_extract(raw))).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def extract_reject_summary(spark: SparkSession, source) -> DataFrame:

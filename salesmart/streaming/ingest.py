@@ -285,11 +285,19 @@ def file_current_running() -> Running:
 class IngestSink:
     """Applies each micro-batch of version changes to the tables under `root`."""
 
-    def __init__(self, root: str, running: list[Running], state_codes: DataFrame | None, keep_versions: bool):
+    def __init__(
+        self,
+        root: str,
+        running: list[Running],
+        state_codes: DataFrame | None,
+        keep_versions: bool,
+        quarantine: bool = False,
+    ):
         self.root = root.rstrip("/")
         self.running = running
         self.state_codes = state_codes
         self.keep_versions = keep_versions
+        self.quarantine = quarantine
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -305,6 +313,9 @@ class IngestSink:
         loaded = versions.where(F.col("is_valid"))
         loaded = etl.derive_attributes(loaded, self.state_codes) if self.state_codes is not None else loaded
         arrivals = records.where(F.col("sign") == ARRIVAL).withColumn("sign", F.lit(1))
+        if self.quarantine:
+            invalid = arrivals.where(~F.col("is_valid")).select("row_id", "source_file", "ingested_at")
+            invalid.write.mode("overwrite").parquet(f"{self.path('quarantine')}/batch={batch_id}")
         sources = {"arrivals": arrivals, "loaded": loaded, "versions": versions}
         for running in self.running:
             source = sources[running.records]
@@ -355,13 +366,15 @@ def start_ingest(
     running: list[Running],
     state_codes: DataFrame | None = None,
     keep_versions: bool = False,
+    quarantine: bool = False,
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the continuous load of `landing` into the tables under `root`."""
     changes = version_changes(read_extract_stream(spark, landing, files_per_batch))
-    writer = changes.writeStream.foreachBatch(IngestSink(root, running, state_codes, keep_versions)).option(
+    sink = IngestSink(root, running, state_codes, keep_versions, quarantine)
+    writer = changes.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -379,6 +392,12 @@ def read_running(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}/batch={batch}")
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid rows quarantined by committed batches: row_id, source_file and arrival time."""
+    batch = last_committed(spark, root)
+    return spark.read.parquet(f"{root.rstrip('/')}/quarantine").where(F.col("batch") <= batch).drop("batch")
+
+
 def read_current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The chosen version of every line: its row in the latest committed batch that changed it."""
     batch = last_committed(spark, root)
@@ -448,7 +467,7 @@ def stream_subcategory_statement(
 
 def stream_reject_counts(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Arriving and invalid rows per hour of arrival."""
-    _run(start_ingest(spark, landing, root, [reject_hours_running()], **options))
+    _run(start_ingest(spark, landing, root, [reject_hours_running()], quarantine=True, **options))
     return read_running(spark, root, "reject_hours").select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"),
         F.col("rows").cast("bigint").alias("rows"),
@@ -500,7 +519,11 @@ def stream_order_ingest(spark: SparkSession, landing: str, root: str, state_code
     other arrived rows.
     """
     running = [dimension_running(name) for name in etl.DIMENSIONS] + [date_use_running()]
-    _run(start_ingest(spark, landing, root, running, state_codes=state_codes, keep_versions=True, **options))
+    _run(
+        start_ingest(
+            spark, landing, root, running, state_codes=state_codes, keep_versions=True, quarantine=True, **options
+        )
+    )
     current = read_current_versions(spark, root)
     totals = current.agg(
         F.count_if(F.col("is_valid")).alias("facts"), F.sum("versions").alias("arrived")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import etl, warehouse
 from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.streaming import ingest
-from tests.oracle import assert_same, data_dir
+from tests.oracle import assert_same, data_dir, duckdb_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,14 @@ def test_restart_loses_and_repeats_nothing(spark, tmp_path):
             # Each run stops when it has caught up; the next run restarts from the checkpoint.
             result = ingest.stream_daily_sales(spark, landing, root)
     assert_same(result, folder, ingest.STREAM_DAILY_SALES_SQL)
+
+
+def test_invalid_rows_are_quarantined(spark, landing, tmp_path):
+    folder = data_dir("odd")
+    root = str(tmp_path / "out")
+    ingest.stream_reject_counts(spark, landing, root)
+    quarantined = ingest.read_quarantine(spark, root).count()
+    _, rows = duckdb_rows(
+        folder, f"SELECT COUNT(*) FROM ({etl.TYPED_EXTRACT_SQL}) t WHERE NOT is_valid"
+    )
+    assert quarantined == rows[0][0]
