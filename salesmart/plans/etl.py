@@ -110,20 +110,30 @@ def bad_flag(field: str) -> str:
 
 
 def typed_extract(raw: DataFrame) -> DataFrame:
-    """Parse the extract; keeps `source_file` and one `bad_<field>` flag per parsed field."""
-    columns: list[Column] = [F.col("row_id")]
-    for field in TEXT_FIELDS:
-        columns.append(empty_to_null(F.col(field)).alias(field))
-    for field in PARSED_FIELDS:
-        text = empty_to_null(F.col(field))
-        columns.append(PARSERS[field](text).alias(field))
-        columns.append((text.isNotNull() & PARSERS[field](text).isNull()).alias(bad_flag(field)))
-    columns += [F.col("ingested_at"), F.col("source_file")]
-    typed = raw.select(*columns)
+    """Parse the extract; keeps `source_file` and one `bad_<field>` flag per parsed field.
+
+    Each value is parsed once: the flags and `is_valid` refer to the parsed
+    columns of an earlier projection instead of repeating the parsers.
+    """
+    texts = raw.select(
+        "row_id",
+        *[empty_to_null(F.col(field)).alias(field) for field in TEXT_FIELDS],
+        *[empty_to_null(F.col(field)).alias(f"_text_{field}") for field in PARSED_FIELDS],
+        "ingested_at",
+        "source_file",
+    )
+    parsed = texts.select("*", *[PARSERS[field](F.col(f"_text_{field}")).alias(field) for field in PARSED_FIELDS])
+    flagged = parsed.select(
+        *[c for c in parsed.columns if not c.startswith("_text_")],
+        *[
+            (F.col(f"_text_{field}").isNotNull() & F.col(field).isNull()).alias(bad_flag(field))
+            for field in PARSED_FIELDS
+        ],
+    )
     any_bad = F.lit(False)
     for field in PARSED_FIELDS:
         any_bad = any_bad | F.col(bad_flag(field))
-    return typed.withColumn("is_valid", ~any_bad)
+    return flagged.withColumn("is_valid", ~any_bad)
 
 
 def etl_extract(spark: SparkSession, source) -> DataFrame:
