@@ -296,6 +296,30 @@ def read_table_jdbc(
     )
 
 
+def read_star_jdbc(
+    spark: SparkSession, url: str, properties: dict[str, str], partitions: int = 8, prefix: str = ""
+) -> Star:
+    """The star kept in a relational database, each table read in parallel key ranges.
+
+    Columns are cast to the star's schema, whatever case the database gives
+    their names.
+    """
+    frames = {}
+    for name, schema in STAR_SCHEMAS.items():
+        df = read_table_jdbc(spark, url, f"{prefix}{name}", properties, JDBC_SPLIT_COLUMNS[name], partitions)
+        by_lower = {c.lower(): c for c in df.columns}
+        frames[name] = df.select(*[F.col(by_lower[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return Star(
+        fact=frames["fct_sale"],
+        period=frames["dim_period"],
+        customer=frames["dim_customer"],
+        product=frames["dim_product"],
+        region=frames["dim_region"],
+        shipmode=frames["dim_shipmode"],
+        datekeys_coded=False,
+    )
+
+
 def warehouse_jdbc_export(
     spark: SparkSession, source, url: str, properties: dict[str, str], partitions: int = 8, prefix: str = ""
 ) -> DataFrame:
@@ -306,13 +330,10 @@ def warehouse_jdbc_export(
     """
     star = read_star(spark, source) if isinstance(source, str) else source
     write_star_jdbc(star, url, properties, prefix)
+    back = read_star_jdbc(spark, url, properties, partitions, prefix).tables()
     rows = []
     for name, written in star.tables().items():
-        read = read_table_jdbc(spark, url, f"{prefix}{name}", properties, JDBC_SPLIT_COLUMNS[name], partitions)
-        by_lower = {c.lower(): c for c in read.columns}
-        read = read.select(
-            *[F.col(by_lower[f.name]).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[name].fields]
-        )
+        read = back[name]
         rows.append((name, written.count(), read.count(), _mismatches(written, read)))
     return spark.createDataFrame(rows, ROUNDTRIP_SCHEMA)
 

@@ -149,3 +149,10 @@ def test_classifier_beats_chance_on_held_out_lines(spark):
     metrics = {r["metric"]: r["value"] for r in analytics.loss_line_classifier(spark, folder).collect()}
     assert metrics["held_out_auc"] > 0.6
     assert metrics["held_out_accuracy"] >= max(metrics["held_out_loss_share"], 1 - metrics["held_out_loss_share"]) - 0.02
+
+
+def test_forecast_holds_up_on_held_out_days(spark):
+    folder = data_dir("sf0.1")
+    metrics = {r["metric"]: r["value"] for r in analytics.forecast_backtest(spark, folder).collect()}
+    assert metrics["days"] > 30
+    assert metrics["model_mae"] <= 1.1 * metrics["mean_mae"]

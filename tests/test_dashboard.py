@@ -60,3 +60,21 @@ def test_default_page_lists_bounds_and_pack(spark, tmp_path):
     assert set(page) == {"max_min_date", "totals_formatted", *dashboard.PACK_REPORTS}
     _, rows = duckdb_rows(folder, reports.DETAILED_SALES_SQL)
     assert page["detailed_sales"] == len(rows)
+
+
+def test_geojson_boundaries_read_as_features(spark, tmp_path):
+    from salesmart.sources.boundaries import read_geojson_boundaries
+
+    # Shapes made up for the test: one Polygon and one MultiPolygon feature.
+    path = tmp_path / "states.json"
+    path.write_text(
+        '{"type": "FeatureCollection", "features": ['
+        '{"type": "Feature", "id": "IL", "properties": {"name": "Illinois"}, '
+        '"geometry": {"type": "Polygon", "coordinates": [[[0,0],[1,0],[1,1],[0,0]]]}},'
+        '{"type": "Feature", "id": "HI", "properties": {}, '
+        '"geometry": {"type": "MultiPolygon", "coordinates": [[[[2,2],[3,2],[3,3],[2,2]]]]}}]}'
+    )
+    rows = {r["feature_id"]: r for r in read_geojson_boundaries(spark, str(path)).collect()}
+    assert set(rows) == {"IL", "HI"}
+    assert rows["IL"]["geometry_type"] == "Polygon" and rows["HI"]["geometry_type"] == "MultiPolygon"
+    assert rows["IL"]["name"] == "Illinois" and '"coordinates"' in rows["HI"]["geometry"]

@@ -92,3 +92,39 @@ def test_star_build_keys_join_back_to_line_attributes(spark):
         "sales",
     )
     assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+
+
+def test_csv_extract_to_loaded_lines(spark, tmp_path):
+    # Export rows made up for the test, with a quoted name, a leading-zero postal code,
+    # a state missing from the lookup and an impossible date.
+    text = (
+        "Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,City,State,Postal Code,Region,"
+        "Product ID,Category,Sub-Category,Product Name,Sales,Quantity,Discount,Profit\n"
+        'R1,1/5/2020,1/9/2020,Standard,C1,Ana,Consumer,Springfield,Massachusetts,01103,East,P5,Furniture,Tables,'
+        '"Desk, 48"" oak",120.5,1,0.2,-10.25\n'
+        "R2,12/31/2020,1/2/2021,Express,C2,Bo,Corporate,Nowhere,Atlantis,,West,P1,Office,Fasteners,Stapler,9.99,3,0,4\n"
+        "R3,2/30/2020,3/2/2020,Standard,C1,Ana,Consumer,Springfield,Illinois,62701,Central,P1,Office,Fasteners,"
+        "Stapler,oops,1,0,1\n"
+    )
+    path = tmp_path / "export.csv"
+    path.write_text(text)
+    header = {
+        "Order ID": "order_id", "Order Date": "order_date", "Ship Date": "ship_date", "Ship Mode": "ship_mode",
+        "Customer ID": "customer_id", "Customer Name": "customer_name", "Segment": "segment", "City": "city",
+        "State": "state", "Postal Code": "postal_code", "Region": "region", "Product ID": "product_id",
+        "Category": "category", "Sub-Category": "sub_category", "Product Name": "product_name", "Sales": "sales",
+        "Quantity": "quantity", "Discount": "discount", "Profit": "profit",
+    }
+    from salesmart.sources.extract import read_extract_csv
+
+    raw = read_extract_csv(spark, str(path), header, source_file="export.csv")
+    typed = {r["order_id"]: r for r in etl.typed_extract(raw).collect()}
+    assert typed["R3"]["order_date"] is None and typed["R3"]["sales"] is None and not typed["R3"]["is_valid"]
+    codes = spark.createDataFrame([("Illinois", "IL"), ("Massachusetts", "MA")], "state string, stateabbreviation string")
+    lines = etl.derive_attributes(etl.loaded_lines(etl.ranked_versions(etl.typed_extract(raw))), codes)
+    rows = {r["order_id"]: r for r in lines.collect()}
+    assert set(rows) == {"R1", "R2"}
+    assert rows["R1"]["postal_code"] == "01103" and rows["R1"]["product_name"] == 'Desk, 48" oak'
+    assert rows["R1"]["cost"] == decimal.Decimal("130.75") and rows["R1"]["stateabbreviation"] == "MA"
+    assert rows["R2"]["cost"] == decimal.Decimal("5.99") and rows["R2"]["postal_code"] is None
+    assert rows["R2"]["stateabbreviation"] is None
