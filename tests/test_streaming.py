@@ -69,3 +69,21 @@ def test_invalid_rows_are_quarantined(spark, landing, tmp_path):
         folder, f"SELECT COUNT(*) FROM ({etl.TYPED_EXTRACT_SQL}) t WHERE NOT is_valid"
     )
     assert quarantined == rows[0][0]
+
+
+def test_watermarked_days_count_only_timely_first_deliveries(spark, landing, tmp_path):
+    folder = data_dir("odd")
+    result = ingest.stream_daily_sales_watermarked(
+        spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"), lateness="30 days"
+    ).collect()
+    _, rows = duckdb_rows(
+        folder,
+        f"SELECT order_date, COUNT(DISTINCT row_id) FROM ({etl.TYPED_EXTRACT_SQL}) t "
+        "WHERE is_valid AND order_date IS NOT NULL GROUP BY 1",
+    )
+    available = dict(rows)
+    assert result, "some days become final"
+    for row in result:
+        assert row["order_date"] in available
+        assert 0 < row["num_lines"] <= available[row["order_date"]]
+    assert len({r["order_date"] for r in result}) == len(result)
