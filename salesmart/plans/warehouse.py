@@ -10,6 +10,8 @@ their lineage and survives the loss of executors.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ from salesmart.session import checkpoint_dir, scratch_path
 from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.sources.star import (
     ORDER_YEAR,
+    current_commit,
+    fact_year_folders,
     publish_snapshot,
+    publish_years,
     read_star,
     table_path,
 )
@@ -251,10 +256,37 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
         spark, read_extract(spark, extract_source), read_state_codes(spark, extract_source)
     )
     merged, fact = merge_extract(star, lines)
-    publish_snapshot(spark, merged, target, extra={"rejects": rejected}, check=require_unique_keys)
+    in_place = isinstance(source, str) and target == source and star.year_partitioned
+    if in_place and current_commit(spark, source) is not None:
+        _publish_touched_years(spark, star, merged, fact, lines, target, rejected)
+    else:
+        publish_snapshot(spark, merged, target, extra={"rejects": rejected}, check=require_unique_keys)
     return described_fact(merged, fact)
 
 
+def _publish_touched_years(spark, star: Star, merged: Star, fact: DataFrame, lines: DataFrame, root: str, rejected) -> None:
+    """Publish a merge into our own warehouse by rewriting only the order years it touches.
+
+    Touched years are those of the loaded lines and of the existing rows
+    their order ids replace; they are found with one pass over two fact
+    columns and collected as a short list.  Untouched years keep their
+    folders, so a merge costs the years it changes, not the whole fact.
+    """
+    year = F.floor(F.col("orderdatekey") / 10000).cast("int")
+    resent = lines.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("orderid")).distinct()
+    replaced_years = star.fact.join(resent, "orderid", "left_semi").select(F.col(ORDER_YEAR).alias("y"))
+    loaded_years = fact.where(F.col("origin") == "loaded").select(year.alias("y"))
+    years = [r["y"] for r in replaced_years.unionByName(loaded_years).distinct().collect()]
+    kept = star.fact.where(F.col(ORDER_YEAR).isin([y for y in years if y is not None]) | (
+        F.col(ORDER_YEAR).isNull() & F.lit(None in years)
+    )).join(resent, "orderid", "left_anti")
+    appended = fact.where(F.col("origin") == "loaded").select(*FACT_COLUMNS, year.alias(ORDER_YEAR))
+    rows = kept.select(*FACT_COLUMNS, ORDER_YEAR).unionByName(appended)
+    commit = current_commit(spark, root)
+    previous = json.loads(commit["fact_years"]) if commit["fact_years"] else fact_year_folders(star.fact)
+    publish_years(spark, merged, root, rows, years, previous, extra={"rejects": rejected}, check=require_unique_keys)
+
+
 # ------------------------------------------------------------------- JDBC
 
 

@@ -9,6 +9,7 @@ column, reads back as a `Star`.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,6 +33,19 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 
 COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
+COMMIT_SCHEMA = "load_id string, committed_at timestamp, fact_years string"
+"""One row per published load.  `fact_years`, when set, is a JSON object naming for each
+fact year folder (`order_year=2021`) the fact folder that holds it, so a merge can
+publish a new load that rewrites only the years it touched."""
+
+
+def current_commit(spark: SparkSession, root: str):
+    """The newest commit row under `root`, or None for a plain folder."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/{COMMITS}")
+    except AnalysisException:
+        return None
+    return commits.orderBy(F.col("committed_at").desc(), F.col("load_id").desc()).first()
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
@@ -42,20 +56,49 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     names the current load.  Readers resolve it once, so every report planned
     on the returned star reads the same load even while a new one is written.
     """
-    try:
-        commits = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
-    except AnalysisException:
-        return None
-    last = commits.orderBy(F.col("committed_at").desc(), F.col("load_id").desc()).select("load_id").first()
-    return None if last is None else f"{root.rstrip('/')}/{SNAPSHOTS}/{last['load_id']}"
+    commit = current_commit(spark, root)
+    return None if commit is None else f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
+
+
+def fact_year_folders(fact: DataFrame) -> dict[str, str]:
+    """For a year-partitioned fact read from files: year folder name -> the fact folder holding it."""
+    folders = {}
+    for path in fact.inputFiles():
+        parts = path.split("/")
+        for i, part in enumerate(parts):
+            if part.startswith(f"{ORDER_YEAR}="):
+                folders[part] = "/".join(parts[:i])
+    return folders
+
+
+def read_fact_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The fact assembled from year folders that may live in different loads."""
+    by_base: dict[str, list[str]] = {}
+    for year, base in folders.items():
+        by_base.setdefault(base, []).append(f"{base}/{year}")
+    schema = STAR_SCHEMAS["fct_sale"]
+    parts = [
+        spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*FACT_COLUMNS, ORDER_YEAR)
+        for base, paths in sorted(by_base.items())
+    ]
+    if not parts:
+        return spark.createDataFrame([], schema).withColumn(ORDER_YEAR, F.lit(None).cast("int"))
+    fact = parts[0]
+    for part in parts[1:]:
+        fact = fact.unionByName(part)
+    return fact
 
 
 def read_star(spark: SparkSession, root: str, datekeys_coded: bool = True) -> Star:
     """The star stored under `root`; columns are projected to the declared schema."""
-    root = current_snapshot(spark, root) or root
+    commit = current_commit(spark, root)
+    folder = root if commit is None else f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
     frames = {}
     for name, schema in STAR_SCHEMAS.items():
-        df = read_table(spark, root, name, schema)
+        if name == "fct_sale" and commit is not None and commit["fact_years"] is not None:
+            frames[name] = read_fact_folders(spark, json.loads(commit["fact_years"]))
+            continue
+        df = read_table(spark, folder, name, schema)
         columns = [F.col(f.name) for f in schema.fields]
         if name == "fct_sale" and ORDER_YEAR in df.columns:
             columns.append(F.col(ORDER_YEAR))
@@ -100,6 +143,14 @@ def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
             df.write.mode(mode).parquet(table_path(root, name))
 
 
+def _commit(spark: SparkSession, root: str, load_id: str, fact_years: dict[str, str] | None) -> None:
+    row = [(load_id, json.dumps(fact_years, sort_keys=True) if fact_years is not None else None)]
+    commit = spark.createDataFrame(row, "load_id string, fact_years string").select(
+        "load_id", F.current_timestamp().alias("committed_at"), "fact_years"
+    )
+    commit.write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
+
+
 def publish_snapshot(
     spark: SparkSession, star: Star, root: str, extra: dict[str, DataFrame] | None = None, check=None
 ) -> str:
@@ -110,15 +161,51 @@ def publish_snapshot(
     appended.  A run stopped at any point leaves the previous load current,
     and a rerun simply writes and commits a complete new load.
     """
-    load_id = f"{uuid.uuid4().hex}"
+    load_id = uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
     write_star(star, folder)
     for name, df in (extra or {}).items():
         df.write.mode("overwrite").parquet(table_path(folder, name))
     if check is not None:
         check(read_star(spark, folder))
-    commit = spark.range(1).select(
-        F.lit(load_id).alias("load_id"), F.current_timestamp().alias("committed_at")
-    )
-    commit.write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
+    _commit(spark, root, load_id, None)
+    return folder
+
+
+def publish_years(
+    spark: SparkSession,
+    star: Star,
+    root: str,
+    fact_rows: DataFrame,
+    years: list[int | None],
+    previous: dict[str, str],
+    extra: dict[str, DataFrame] | None = None,
+    check=None,
+) -> str:
+    """Publish a load that rewrites only the fact years in `years`.
+
+    `fact_rows` holds the complete new rows of those years (with
+    `order_year`); every other year keeps the folder it had in `previous`.
+    Dimensions, calendar and `extra` tables are written in full.  As with
+    `publish_snapshot`, nothing is visible before the one commit row.
+    """
+    load_id = uuid.uuid4().hex
+    folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
+    fact_folder = table_path(folder, "fct_sale")
+    fact_rows.select(*FACT_COLUMNS, ORDER_YEAR).write.mode("overwrite").partitionBy(ORDER_YEAR).parquet(fact_folder)
+    for name, df in star.tables().items():
+        if name != "fct_sale":
+            df.write.mode("overwrite").parquet(table_path(folder, name))
+    for name, df in (extra or {}).items():
+        df.write.mode("overwrite").parquet(table_path(folder, name))
+    touched = {f"{ORDER_YEAR}={'__HIVE_DEFAULT_PARTITION__' if y is None else y}" for y in years}
+    folders = {year: base for year, base in previous.items() if year not in touched}
+    try:
+        folders.update(fact_year_folders(spark.read.parquet(fact_folder)))
+    except AnalysisException:
+        # The touched years hold no rows any more: the folder has no data files.
+        pass
+    if check is not None:
+        check(star.with_tables(fact=read_fact_folders(spark, folders)))
+    _commit(spark, root, load_id, folders)
     return folder

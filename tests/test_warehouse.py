@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from salesmart.plans import etl, warehouse
@@ -57,3 +59,29 @@ def test_merge_replaces_resent_orders_and_is_idempotent(spark, tmp_path):
         after = merged.table(name)
         assert before.exceptAll(after).count() == 0, name
         assert after.select(key).distinct().count() == after.count(), name
+
+
+def test_merge_in_place_rewrites_only_touched_years(spark, tmp_path):
+    folder = data_dir("odd")
+    root = str(tmp_path / "wh")
+    warehouse.warehouse_load(spark, folder, root)
+    before = read_star(spark, root)
+    from salesmart.sources.star import current_commit, fact_year_folders
+
+    old_folders = fact_year_folders(before.fact)
+    # Re-send every order of one year, made up for the test from the loaded lines themselves.
+    lines = etl.derived_lines(spark, folder)
+    year = lines.where(F.col("order_date").isNotNull()).select(F.year("order_date").alias("y")).first()["y"]
+    extract_dir = str(tmp_path / "extract")
+    raw = spark.read.parquet(f"{folder}/order_lines.parquet")
+    chosen = etl.loaded_lines(etl.ranked_versions(etl.typed_extract(raw))).where(F.year("order_date") == year)
+    raw.join(chosen.select("row_id"), "row_id", "left_semi").write.parquet(f"{extract_dir}/order_lines.parquet")
+    spark.read.parquet(f"{folder}/state_codes.parquet").write.parquet(f"{extract_dir}/state_codes.parquet")
+    incremental = warehouse.warehouse_incremental_merge(spark, root, root, extract_source=extract_dir)
+    full = warehouse.warehouse_incremental_merge(spark, root, str(tmp_path / "full"), extract_source=extract_dir)
+    after = read_star(spark, root)
+    new_folders = json.loads(current_commit(spark, root)["fact_years"])
+    untouched = [k for k in old_folders if k in new_folders and new_folders[k] == old_folders[k]]
+    assert untouched, "some year folders are reused"
+    assert after.fact.count() == incremental.count()
+    assert incremental.drop("origin").exceptAll(full.drop("origin")).count() == 0
