@@ -398,12 +398,47 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/quarantine").where(F.col("batch") <= batch).drop("batch")
 
 
+def _last_base(spark: SparkSession, root: str, upto: int) -> int | None:
+    try:
+        bases = spark.read.parquet(f"{root.rstrip('/')}/_bases")
+    except AnalysisException:
+        return None
+    row = bases.where(F.col("upto") <= upto).agg(F.max("upto")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
 def read_current_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The chosen version of every line: its row in the latest committed batch that changed it."""
+    """The chosen version of every line: its row in the latest committed batch that changed it.
+
+    Reads the newest compacted base (see `compact_versions`) and the change
+    batches after it, so the read does not grow with the stream's history.
+    """
+    root = root.rstrip("/")
     batch = last_committed(spark, root)
-    changes = spark.read.parquet(f"{root.rstrip('/')}/versions").where(F.col("batch") <= batch)
-    latest = changes.groupBy("row_id").agg(F.max("batch").alias("batch"))
-    return changes.join(latest, ["row_id", "batch"]).select(*PAYLOAD_COLUMNS, "versions")
+    base = _last_base(spark, root, batch)
+    changes = spark.read.parquet(f"{root}/versions").where(F.col("batch") <= batch)
+    if base is not None:
+        changes = changes.where(F.col("batch") > base).unionByName(
+            spark.read.parquet(f"{root}/versions_base/upto={base}").withColumn("batch", F.lit(base))
+        )
+    columns = [*PAYLOAD_COLUMNS, "versions"]
+    latest = changes.groupBy("row_id").agg(F.max_by(F.struct(*columns), "batch").alias("v"))
+    return latest.select(*[F.col(f"v.{c}").alias(c) for c in columns])
+
+
+def compact_versions(spark: SparkSession, root: str) -> int | None:
+    """Fold all committed change batches into one base table; returns the batch it covers.
+
+    The base is written to its own folder before a row in `_bases` names it,
+    so a compaction stopped half-way is ignored and simply redone.
+    """
+    root = root.rstrip("/")
+    batch = last_committed(spark, root)
+    if batch is None:
+        return None
+    read_current_versions(spark, root).write.mode("overwrite").parquet(f"{root}/versions_base/upto={batch}")
+    spark.createDataFrame([(batch,)], "upto long").write.mode("append").parquet(f"{root}/_bases")
+    return batch
 
 
 def _total(prefix: str, name: str) -> Column:

@@ -87,3 +87,15 @@ def test_watermarked_days_count_only_timely_first_deliveries(spark, landing, tmp
         assert row["order_date"] in available
         assert 0 < row["num_lines"] <= available[row["order_date"]]
     assert len({r["order_date"] for r in result}) == len(result)
+
+
+def test_compaction_keeps_current_versions(spark, tmp_path):
+    folder = data_dir("odd")
+    extract = read_extract(spark, folder).withColumn("part", F.floor(F.rand(3) * 3))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i in range(3):
+        extract.where(F.col("part") == i).drop("part").write.parquet(os.path.join(landing, f"drop={i}"))
+        ingest.stream_row_upsert(spark, landing, root)
+        if i == 1:
+            assert ingest.compact_versions(spark, root) is not None
+    assert_same(ingest.read_current_versions(spark, root), folder, etl.EXTRACT_LATEST_VERSIONS_SQL)
