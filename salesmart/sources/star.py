@@ -89,20 +89,29 @@ def read_fact_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame
     return fact
 
 
-def read_star(spark: SparkSession, root: str, datekeys_coded: bool = True) -> Star:
-    """The star stored under `root`; columns are projected to the declared schema."""
-    commit = current_commit(spark, root)
-    folder = root if commit is None else f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
+def _read_tables(spark: SparkSession, folder: str, fact: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six tables of one folder in their declared schemas (the fact may come from elsewhere)."""
     frames = {}
     for name, schema in STAR_SCHEMAS.items():
-        if name == "fct_sale" and commit is not None and commit["fact_years"] is not None:
-            frames[name] = read_fact_folders(spark, json.loads(commit["fact_years"]))
-            continue
-        df = read_table(spark, folder, name, schema)
-        columns = [F.col(f.name) for f in schema.fields]
-        if name == "fct_sale" and ORDER_YEAR in df.columns:
-            columns.append(F.col(ORDER_YEAR))
-        frames[name] = df.select(*columns)
+        frames[name] = fact if (name == "fct_sale" and fact is not None) else read_table(spark, folder, name, schema)
+    return frames
+
+
+def read_star(spark: SparkSession, root: str, datekeys_coded: bool = True) -> Star:
+    """The star stored under `root`, either a plain folder of tables or a committed warehouse.
+
+    A plain folder is read directly.  A warehouse root holds no tables itself,
+    only loads and their commits, and resolves to its newest committed load.
+    """
+    try:
+        frames = _read_tables(spark, root)
+    except AnalysisException:
+        commit = current_commit(spark, root)
+        if commit is None:
+            raise
+        folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
+        fact = read_fact_folders(spark, json.loads(commit["fact_years"])) if commit["fact_years"] else None
+        frames = _read_tables(spark, folder, fact)
     return Star(
         fact=frames["fct_sale"],
         period=frames["dim_period"],
