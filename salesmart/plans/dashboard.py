@@ -22,7 +22,7 @@ from salesmart.operators.period import as_date, calendar_role, in_period
 from salesmart.operators.summarize import sorted_nulls_last, summarize, summarize_lines
 from salesmart.plans import reports
 from salesmart.schema import TOTAL, Star
-from salesmart.session import scratch_path
+from salesmart.session import in_parallel, scratch_path
 from salesmart.sources.boundaries import read_boundaries
 from salesmart.sources.star import as_star
 
@@ -414,13 +414,20 @@ def _period_reports(spark: SparkSession, star: Star, start, end) -> dict[str, Da
 
 
 def _publish(reports_by_name: dict[str, DataFrame], target: str) -> list[tuple[str, int]]:
-    """Write each report to `<target>/<report>` and count what was written."""
-    counts = []
-    for name, df in reports_by_name.items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, df.sparkSession.read.parquet(path).count()))
-    return counts
+    """Write each report to `<target>/<report>` and count what was written.
+
+    The reports are independent jobs, so they are submitted side by side.
+    """
+
+    def publish(name: str, df: DataFrame):
+        def action():
+            path = f"{target.rstrip('/')}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return name, df.sparkSession.read.parquet(path).count()
+
+        return action
+
+    return in_parallel([publish(name, df) for name, df in reports_by_name.items()])
 
 
 PACK_SCHEMA = "report string, row_count bigint"
@@ -506,16 +513,25 @@ def report_pack_by_year(spark: SparkSession, warehouse, target: str | None = Non
     )
     # One row per calendar year: a small, bounded table.
     good_years = F.broadcast(yearly_totals.where(_guard()).select("year"))
-    counts = []
-    for name, df in _yearly_reports(spark, star).items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.join(good_years, "year").write.mode("overwrite").partitionBy("year").parquet(path)
-        try:
-            written = spark.read.parquet(path).groupBy("year").count()
-        except AnalysisException:
-            # No year passed the guard, so the report folder holds no data files.
-            continue
-        counts.append(written.select(F.col("year").cast("int"), F.lit(name).alias("report"), F.col("count").alias("row_count")))
+
+    def publish(name: str, df: DataFrame):
+        def action():
+            path = f"{target.rstrip('/')}/{name}"
+            df.join(good_years, "year").write.mode("overwrite").partitionBy("year").parquet(path)
+            try:
+                written = spark.read.parquet(path).groupBy("year").count()
+            except AnalysisException:
+                # No year passed the guard, so the report folder holds no data files.
+                return None
+            return written.select(
+                F.col("year").cast("int"), F.lit(name).alias("report"), F.col("count").alias("row_count")
+            )
+
+        return action
+
+    counts = [
+        c for c in in_parallel([publish(n, df) for n, df in _yearly_reports(spark, star).items()]) if c is not None
+    ]
     if not counts:
         return spark.createDataFrame([], "year int, report string, row_count bigint")
     result = counts[0]

@@ -8,6 +8,7 @@ survives the loss of an executor.  The library never invents a local folder.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder name under the checkpoint folder for one run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/salesmart/{name}-{uuid.uuid4().hex}"
+
+
+def in_parallel(actions, workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads and return their results in order.
+
+    Spark schedules jobs from several threads side by side, so a pack of
+    small writes keeps the executors busy instead of running one job at a
+    time.  Each action is a callable without arguments.
+    """
+    actions = list(actions)
+    if len(actions) <= 1 or workers <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        return list(pool.map(lambda action: action(), actions))

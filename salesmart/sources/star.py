@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schema import FACT_COLUMNS, STAR_SCHEMAS, Star
+from salesmart.session import in_parallel
 
 ORDER_YEAR = "order_year"
 
@@ -140,16 +141,17 @@ def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
     file committer, so a table folder is either the previous or the new
     complete copy.
     """
-    for name, df in star.tables().items():
-        if name == "fct_sale":
-            (
-                with_order_year(df)
-                .write.mode(mode)
-                .partitionBy(ORDER_YEAR)
-                .parquet(table_path(root, name))
-            )
-        else:
-            df.write.mode(mode).parquet(table_path(root, name))
+
+    def write(name: str, df: DataFrame):
+        def action():
+            if name == "fct_sale":
+                with_order_year(df).write.mode(mode).partitionBy(ORDER_YEAR).parquet(table_path(root, name))
+            else:
+                df.write.mode(mode).parquet(table_path(root, name))
+
+        return action
+
+    in_parallel([write(name, df) for name, df in star.tables().items()])
 
 
 def _commit(spark: SparkSession, root: str, load_id: str, fact_years: dict[str, str] | None) -> None:
