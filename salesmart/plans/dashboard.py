@@ -409,7 +409,9 @@ FROM r WHERE rank <= 10
 # ---------------------------------------------------------------- report packs
 
 
-def _period_reports(spark: SparkSession, star: Star, start, end) -> dict[str, DataFrame]:
+def period_reports(spark: SparkSession, warehouse, start=None, end=None) -> dict[str, DataFrame]:
+    """The twelve reports of one dashboard page as lazy DataFrames, all planned on one star."""
+    star = as_star(spark, warehouse)
     return {name: getattr(reports, name)(spark, star, start, end) for name in PACK_REPORTS}
 
 
@@ -446,7 +448,7 @@ def dashboard_report_pack(spark: SparkSession, warehouse, start=None, end=None,
     if not status["has_data"]:
         return spark.createDataFrame([], PACK_SCHEMA)
     target = target or scratch_path(spark, "report-pack")
-    counts = _publish(_period_reports(spark, star, start, end), target)
+    counts = _publish(period_reports(spark, star, start, end), target)
     return spark.createDataFrame(counts, PACK_SCHEMA)
 
 
@@ -462,7 +464,7 @@ def dashboard_default_page(spark: SparkSession, warehouse, target: str | None =
         rows.append(("period_status", 1))
         return spark.createDataFrame(rows, PACK_SCHEMA)
     rows += _publish({"totals_formatted": totals_formatted(spark, star, start, end)}, target)
-    rows += _publish(_period_reports(spark, star, start, end), target)
+    rows += _publish(period_reports(spark, star, start, end), target)
     return spark.createDataFrame(rows, PACK_SCHEMA)
 
 
