@@ -256,8 +256,10 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
         spark, read_extract(spark, extract_source), read_state_codes(spark, extract_source)
     )
     merged, fact = merge_extract(star, lines)
-    in_place = isinstance(source, str) and target == source and star.year_partitioned
-    if in_place and current_commit(spark, source) is not None:
+    in_place = isinstance(source, str) and target == source
+    if in_place and current_commit(spark, source) is None:
+        raise ValueError(f"{source} holds plain tables, not committed loads; merge into another target")
+    if in_place and star.year_partitioned:
         _publish_touched_years(spark, star, merged, fact, lines, target, rejected)
     else:
         publish_snapshot(spark, merged, target, extra={"rejects": rejected}, check=require_unique_keys)

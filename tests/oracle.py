@@ -9,29 +9,17 @@ import os
 
 import duckdb
 
-STAR_TABLES = [
-    "fct_sale",
-    "dim_period",
-    "dim_customer",
-    "dim_product",
-    "dim_region",
-    "dim_shipmode",
-    "order_lines",
-    "state_codes",
-    "state_boundaries",
-]
-
-
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in STAR_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for entry in sorted(os.listdir(folder)):
+        if entry.endswith(".parquet"):
+            path = os.path.join(folder, entry)
+            pattern = f"{path}/**/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {entry[: -len('.parquet')]} AS SELECT * FROM read_parquet('{pattern}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return columns, cur.fetchall()
