@@ -181,9 +181,12 @@ DETAILED_COLUMNS = [
 ]
 
 
-def detailed_lines(star, start=None, end=None) -> DataFrame:
-    """The period's lines with every dimension attribute; lines with any unknown key drop out."""
-    lines = in_period(star, start, end)
+def detailed_lines(star, start=None, end=None, lines: DataFrame | None = None) -> DataFrame:
+    """The period's lines with every dimension attribute; lines with any unknown key drop out.
+
+    `lines`, when given, replaces the period's lines (for example a sample of them).
+    """
+    lines = in_period(star, start, end) if lines is None else lines
     return (
         lines.join(calendar_role(star, "ship"), "shipdatekey")
         .join(star.customer, "customerkey")

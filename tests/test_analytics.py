@@ -156,3 +156,14 @@ def test_forecast_holds_up_on_held_out_days(spark):
     metrics = {r["metric"]: r["value"] for r in analytics.forecast_backtest(spark, folder).collect()}
     assert metrics["days"] > 30
     assert metrics["model_mae"] <= 1.1 * metrics["mean_mae"]
+
+
+def test_sample_does_not_depend_on_shuffle_partitions(spark):
+    folder = data_dir("sf0.01")
+    first = analytics.sample_sales_lines(spark, folder, fraction=0.2, seed=9).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = analytics.sample_sales_lines(spark, folder, fraction=0.2, seed=9).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
