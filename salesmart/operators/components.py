@@ -4,9 +4,11 @@ Rows are linked when they share a link value (an id, a normalised name).
 The graph is bipartite, rows on one side and link values on the other, and
 components are found by alternating minimum-label propagation: each link
 value takes the smallest label among its rows, each row the smallest label
-among its link values, until no label changes.  Each round is three
-aggregations over the links; a value shared by very many rows is reduced
-map-side, and the join back to it is split by adaptive skew handling.  The
+among its link values and then the label of the row its label names, until
+no label changes.  The shortcut halves label chains, so long chains settle in
+about logarithmically many rounds.  Each round is a few aggregations and
+joins; a value shared by very many rows is reduced map-side, and the joins
+back to it are split by adaptive skew handling.  The
 labels are checkpointed every round, which keeps the plan short and lets a
 lost executor be recovered from the last round rather than the first.
 """
@@ -31,9 +33,15 @@ def linked_components(links: DataFrame, rows: DataFrame, key: str, max_rounds: i
     for _ in range(max_rounds):
         link_labels = links.join(labels, key).groupBy("link").agg(F.min("label").alias("link_label"))
         row_labels = links.join(link_labels, "link").groupBy(key).agg(F.min("link_label").alias("candidate"))
+        stepped = labels.join(row_labels, key, "left").select(
+            key, F.least("label", F.coalesce("candidate", "label")).alias("label"), F.col("label").alias("old")
+        )
+        # Shortcut: a row also takes the label of the row its label names, which
+        # halves label chains each round.
+        named = stepped.select(F.col(key).alias("label"), F.col("label").alias("named_label"))
         updated = (
-            labels.join(row_labels, key, "left")
-            .select(key, F.least("label", F.coalesce("candidate", "label")).alias("label"), F.col("label").alias("old"))
+            stepped.join(named, "label", "left")
+            .select(key, F.least("label", F.coalesce("named_label", "label")).alias("label"), "old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("old")).count()

@@ -167,3 +167,16 @@ def test_sample_does_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
+
+
+def test_long_chains_settle_in_few_rounds(spark):
+    from salesmart.operators.components import linked_components
+
+    # A chain made up for the test: row i shares one link with row i - 1 and one with row i + 1.
+    n = 200
+    rows = spark.createDataFrame([(i,) for i in range(n)], "key long")
+    links = spark.createDataFrame(
+        [(i, f"l{i}") for i in range(n)] + [(i, f"l{i + 1}") for i in range(n)], "key long, link string"
+    )
+    result = linked_components(links, rows, "key", max_rounds=24).collect()
+    assert len(result) == n and {r["component"] for r in result} == {0}
