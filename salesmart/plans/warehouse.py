@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from salesmart.plans import etl
 from salesmart.plans.audits import key_duplicates
 from salesmart.schema import FACT_COLUMNS, STAR_SCHEMAS, Star
 from salesmart.session import checkpoint_dir, scratch_path
+from salesmart.sources.boundaries import read_boundaries
 from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.sources.star import (
     ORDER_YEAR,
@@ -65,9 +67,16 @@ def warehouse_load(spark: SparkSession, source, target: str | None = None) -> Da
     """
     target = target or scratch_path(spark, "warehouse")
     raw = read_extract(spark, source)
-    lines, rejected = stage_loaded_lines(spark, raw, read_state_codes(spark, source))
+    codes = read_state_codes(spark, source)
+    lines, rejected = stage_loaded_lines(spark, raw, codes)
     star = etl.build_star(lines)
-    folder = publish_snapshot(spark, star, target, extra={"rejects": rejected}, check=require_unique_keys)
+    extra = {"rejects": rejected, "state_codes": codes}
+    try:
+        # Map shapes travel with the load when the source has them.
+        extra["state_boundaries"] = read_boundaries(spark, source)
+    except AnalysisException:
+        pass
+    folder = publish_snapshot(spark, star, target, extra=extra, check=require_unique_keys)
     return table_counts(spark, folder, [*STAR_SCHEMAS, "rejects"])
 
 
@@ -259,14 +268,23 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
     in_place = isinstance(source, str) and target == source
     if in_place and current_commit(spark, source) is None:
         raise ValueError(f"{source} holds plain tables, not committed loads; merge into another target")
+    extra = {"rejects": rejected, "state_codes": read_state_codes(spark, extract_source)}
+    if isinstance(source, str):
+        try:
+            # Map shapes stay with the warehouse across merges.
+            extra["state_boundaries"] = read_boundaries(spark, source)
+        except AnalysisException:
+            pass
     if in_place and star.year_partitioned:
-        _publish_touched_years(spark, star, merged, fact, lines, target, rejected)
+        _publish_touched_years(spark, star, merged, fact, lines, target, extra)
     else:
-        publish_snapshot(spark, merged, target, extra={"rejects": rejected}, check=require_unique_keys)
+        publish_snapshot(spark, merged, target, extra=extra, check=require_unique_keys)
     return described_fact(merged, fact)
 
 
-def _publish_touched_years(spark, star: Star, merged: Star, fact: DataFrame, lines: DataFrame, root: str, rejected) -> None:
+def _publish_touched_years(
+    spark, star: Star, merged: Star, fact: DataFrame, lines: DataFrame, root: str, extra: dict[str, DataFrame]
+) -> None:
     """Publish a merge into our own warehouse by rewriting only the order years it touches.
 
     Touched years are those of the loaded lines and of the existing rows
@@ -286,7 +304,7 @@ def _publish_touched_years(spark, star: Star, merged: Star, fact: DataFrame, lin
     rows = kept.select(*FACT_COLUMNS, ORDER_YEAR).unionByName(appended)
     commit = current_commit(spark, root)
     previous = json.loads(commit["fact_years"]) if commit["fact_years"] else fact_year_folders(star.fact)
-    publish_years(spark, merged, root, rows, years, previous, extra={"rejects": rejected}, check=require_unique_keys)
+    publish_years(spark, merged, root, rows, years, previous, extra=extra, check=require_unique_keys)
 
 
 # ------------------------------------------------------------------- JDBC

@@ -7,15 +7,22 @@ read with Spark's JSON reader and flattened to the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schema import BOUNDARY_SCHEMA
-from salesmart.sources.star import read_table
+from salesmart.sources.star import current_snapshot, read_table
 
 def read_boundaries(spark: SparkSession, root: str) -> DataFrame:
-    """The `state_boundaries` table stored beside the star."""
-    return read_table(spark, root, "state_boundaries", BOUNDARY_SCHEMA)
+    """The `state_boundaries` table stored beside the star, or in a warehouse's current load."""
+    try:
+        return read_table(spark, root, "state_boundaries", BOUNDARY_SCHEMA)
+    except AnalysisException:
+        folder = current_snapshot(spark, root)
+        if folder is None:
+            raise
+        return read_table(spark, folder, "state_boundaries", BOUNDARY_SCHEMA)
 
 
 def read_geojson_boundaries(spark: SparkSession, path: str) -> DataFrame:

@@ -85,3 +85,13 @@ def test_merge_in_place_rewrites_only_touched_years(spark, tmp_path):
     assert untouched, "some year folders are reused"
     assert after.fact.count() == incremental.count()
     assert incremental.drop("origin").exceptAll(full.drop("origin")).count() == 0
+
+
+def test_map_reads_shapes_from_the_loaded_warehouse(spark, tmp_path):
+    from salesmart.plans import dashboard
+
+    folder = data_dir("odd")
+    root = str(tmp_path / "wh")
+    warehouse.warehouse_load(spark, folder, root)
+    mapped = dashboard.state_map(spark, root)
+    assert mapped.count() > 0 and mapped.where(F.col("geometry").isNotNull()).count() > 0
