@@ -30,6 +30,8 @@ PERIOD_JOBS = {
     "report_by_region": insights.report_by_region,
     "ship_delay_by_shipmode": insights.ship_delay_by_shipmode,
     "discount_band_statement": insights.discount_band_statement,
+    "report_by_segment": insights.report_by_segment,
+    "sales_by_weekday": insights.sales_by_weekday,
 }
 """Jobs that take a period."""
 

@@ -113,3 +113,30 @@ WITH firsts AS (
   WHERE c.customerid IS NOT NULL GROUP BY c.customerid)
 SELECT date_trunc('month', first_order)::DATE AS month, COUNT(*) AS new_customers FROM firsts GROUP BY 1 ORDER BY 1
 """
+
+
+def report_by_segment(spark: SparkSession, warehouse, start=None, end=None) -> DataFrame:
+    """Statement per customer segment with the five standard measures (NULL segment its own row)."""
+    star = as_star(spark, warehouse)
+    result = summarize(star, ["segment"], statement_measures(), start, end).select("segment", *STATEMENT_COLUMNS)
+    return sorted_nulls_last(result, ["segment"])
+
+
+REPORT_BY_SEGMENT_SQL = _statement_sql(["segment"], "JOIN dim_customer c ON f.customerkey = c.customerkey")
+
+
+def sales_by_weekday(spark: SparkSession, warehouse, start=None, end=None) -> DataFrame:
+    """Sales and lines per day of the week of the order date (1 = Monday ... 7 = Sunday)."""
+    star = as_star(spark, warehouse)
+    lines = in_period(star, start, end).withColumn("weekday", ((F.dayofweek("order_date") + 5) % 7 + 1))
+    measures = [*statement_measures()[:1], line_count("lines")]
+    result = summarize_lines(star, lines, ["weekday"], measures).select(
+        F.col("weekday").cast("int").alias("weekday"), "total_sales", "lines"
+    )
+    return result.orderBy("weekday")
+
+
+SALES_BY_WEEKDAY_SQL = f"""
+SELECT isodow(p.date)::INTEGER AS weekday, SUM(f.sales) AS total_sales, COUNT(*) AS lines
+FROM {PERIOD_LINES_SQL} GROUP BY 1 ORDER BY 1
+"""

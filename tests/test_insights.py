@@ -12,6 +12,8 @@ CASES = [
     ("ship_delay_by_shipmode", insights.ship_delay_by_shipmode, insights.SHIP_DELAY_BY_SHIPMODE_SQL, True),
     ("discount_band_statement", insights.discount_band_statement, insights.DISCOUNT_BAND_STATEMENT_SQL, True),
     ("new_customers_by_month", insights.new_customers_by_month, insights.NEW_CUSTOMERS_BY_MONTH_SQL, True),
+    ("report_by_segment", insights.report_by_segment, insights.REPORT_BY_SEGMENT_SQL, True),
+    ("sales_by_weekday", insights.sales_by_weekday, insights.SALES_BY_WEEKDAY_SQL, True),
 ]
 
 
