@@ -78,3 +78,14 @@ def test_breakdown_gaps_are_unknown_key_sales(spark):
     subcategories = reports.report_by_subcategory(spark, folder).collect()
     known = sum((r["total_sales"] or 0) for r in subcategories)
     assert gaps["report_by_subcategory"]["breakdown_total"] == known
+
+
+def test_top_products_limits_each_state_before_the_shuffle(spark):
+    text = plan_text(dashboard.top_products_by_state(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_statements_aggregate_by_key_before_joining_attributes(spark):
+    text = plan_text(reports.report_by_product(spark, data_dir("sf0.01")))
+    assert "Keys [1]: [productkey" in text
+    assert "Keys [2]: [productid" in text
