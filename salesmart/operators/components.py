@@ -1,16 +1,18 @@
 """Connected components of rows linked through shared values.
 
 Rows are linked when they share a link value (an id, a normalised name).
-The graph is bipartite, rows on one side and link values on the other, and
-components are found by alternating minimum-label propagation: each link
-value takes the smallest label among its rows, each row the smallest label
-among its link values and then the label of the row its label names, until
-no label changes.  The shortcut halves label chains, so long chains settle in
-about logarithmically many rounds.  Each round is a few aggregations and
-joins; a value shared by very many rows is reduced map-side, and the joins
-back to it are split by adaptive skew handling.  The
-labels are checkpointed every round, which keeps the plan short and lets a
-lost executor be recovered from the last round rather than the first.
+Every row points to a row of its component with a key no larger than its own.
+In each round a row looks at the rows its link values reach, and at what they
+point to in turn.  The smallest key found is taken over by the row itself and
+by the row it pointed to before, so whole trees of rows move at once, and
+chains of pointers are halved.  Rounds go on until nothing changes; their
+number grows with the logarithm of a component's length, whatever the order of
+its keys.
+
+A value shared by very many rows is reduced map-side, and the joins back to it
+are split by adaptive skew handling.  Pointers are checkpointed every round,
+which keeps the plan short and lets a lost executor be recovered from the last
+round rather than the first.
 """
 
 from __future__ import annotations
@@ -21,31 +23,30 @@ from pyspark.sql import functions as F
 from salesmart.session import checkpoint_dir
 
 
-def linked_components(links: DataFrame, rows: DataFrame, key: str, max_rounds: int = 200) -> DataFrame:
+def linked_components(links: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """`key` and `component` (the smallest key of its component) for every row.
 
     `links` holds (`key`, `link`) pairs; rows without links are components
     of their own.
     """
     checkpoint_dir(links.sparkSession)
-    labels = rows.select(key, F.col(key).alias("label")).distinct().checkpoint()
-    links = links.select(key, "link").where(F.col("link").isNotNull()).distinct().checkpoint()
-    for _ in range(max_rounds):
-        link_labels = links.join(labels, key).groupBy("link").agg(F.min("label").alias("link_label"))
-        row_labels = links.join(link_labels, "link").groupBy(key).agg(F.min("link_label").alias("candidate"))
-        stepped = labels.join(row_labels, key, "left").select(
-            key, F.least("label", F.coalesce("candidate", "label")).alias("label"), F.col("label").alias("old")
+    links = links.select(F.col(key).alias("row"), "link").dropna().distinct().checkpoint()
+    points = rows.select(F.col(key).alias("row"), F.col(key).alias("to")).distinct().checkpoint()
+    changed = not links.isEmpty()
+    while changed:
+        onward = points.select(F.col("row").alias("to"), F.col("to").alias("onward"))
+        seen = points.join(onward, "to", "left").select("row", "to", F.coalesce("onward", "to").alias("onward"))
+        reached = links.join(seen, "row").groupBy("link").agg(F.min("onward").alias("least"))
+        found = links.join(reached, "link").groupBy("row").agg(F.min("least").alias("least"))
+        offers = seen.join(found, "row", "left").select(
+            "row", "to", F.least("to", "onward", F.coalesce("least", "onward")).alias("least")
         )
-        # Shortcut: a row also takes the label of the row its label names, which
-        # halves label chains each round.
-        named = stepped.select(F.col(key).alias("label"), F.col("label").alias("named_label"))
-        updated = (
-            stepped.join(named, "label", "left")
-            .select(key, F.least("label", F.coalesce("named_label", "label")).alias("label"), "old")
+        passed_on = offers.where("least < to").groupBy(F.col("to").alias("row")).agg(F.min("least").alias("passed"))
+        moved = (
+            offers.join(passed_on, "row", "left")
+            .select("row", F.least("least", F.coalesce("passed", "least")).alias("to"), F.col("to").alias("before"))
             .checkpoint()
         )
-        changed = updated.where(F.col("label") != F.col("old")).count()
-        labels = updated.select(key, "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        changed = not moved.where("to < before").isEmpty()
+        points = moved.select("row", "to")
+    return points.select(F.col("row").alias(key), F.col("to").alias("component"))
