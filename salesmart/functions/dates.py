@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/four-digit year with one- or two-digit month and day, nothing around it.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def datekey(date: Column) -> Column:
@@ -22,7 +22,7 @@ def datekey_of(day: dt.date) -> int:
 
 def date_of_key(key: Column) -> Column:
     """The date a `yyyyMMdd` integer spells, or NULL when it is no real day."""
-    return F.try_to_date(F.lpad(key.cast("string"), 8, "0"), "yyyyMMdd")
+    return F.when(key.between(10_000_000, 99_999_999), F.try_to_date(key.cast("string"), "yyyyMMdd"))
 
 
 def month_start(date: Column) -> Column:

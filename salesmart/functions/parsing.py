@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from salesmart.schema import MONEY
 
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_money(text: Column) -> Column:

@@ -54,36 +54,40 @@ DIMENSION_KEY_DUPLICATES_SQL = "\nUNION ALL\n".join(
 
 
 def star_orphan_keys(spark: SparkSession, warehouse) -> DataFrame:
-    """Per fact key column: NULL rows, rows and values with no dimension row, and their sales."""
+    """Per fact key column: NULL rows, rows and values with no dimension row, and their sales.
+
+    One pass over the fact turns each line into one (column, key) pair per
+    key column, counted before they meet the dimensions' keys.
+    """
     star = as_star(spark, warehouse)
-    parts = []
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("value")) for c in FACT_KEY_DIMENSIONS]
+    )
+    per_value = (
+        star.fact.select(F.explode(pairs).alias("pair"), "sales")
+        .groupBy("pair.key_column", "pair.value")
+        .agg(F.count("*").alias("rows"), F.sum("sales").alias("sales"))
+    )
+    known = None
     for column, (table, key) in FACT_KEY_DIMENSIONS.items():
-        per_value = star.fact.groupBy(F.col(column).alias("value")).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("sales").alias("sales")
-        )
-        known = star.table(table).select(F.col(key).alias("value")).distinct()
-        orphans = per_value.where(F.col("value").isNotNull()).join(known, "value", "left_anti")
-        nulls = per_value.where(F.col("value").isNull()).select(F.col("rows").alias("n"))
-        summary = orphans.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_values"),
-            F.sum("sales").cast(TOTAL).alias("orphan_sales"),
+        keys = star.table(table).select(F.lit(column).alias("key_column"), F.col(key).cast("long").alias("value"))
+        known = keys if known is None else known.unionByName(keys)
+    known = known.distinct().withColumn("known", F.lit(True))
+    orphan = F.col("value").isNotNull() & F.col("known").isNull()
+    none = F.lit(0).cast("long")
+    found = (
+        per_value.join(known, ["key_column", "value"], "left")
+        .groupBy("key_column")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), none).alias("null_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("rows"))), none).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_values"),
+            F.sum(F.when(orphan, F.col("sales"))).cast(TOTAL).alias("orphan_sales"),
         )
-        null_rows = nulls.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("null_rows"))
-        parts.append(_one_row(column, null_rows, summary))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
-def _one_row(column: str, null_rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """Combine two one-row aggregates on a constant key."""
-    left = null_rows.withColumn("_k", F.lit(1))
-    right = summary.withColumn("_k", F.lit(1))
-    return left.join(right, "_k").select(
-        F.lit(column).alias("key_column"), "null_rows", "orphan_rows", "orphan_values", "orphan_sales"
     )
+    columns = spark.createDataFrame([(column,) for column in FACT_KEY_DIMENSIONS], "key_column string")
+    counts = [F.coalesce(name, none).alias(name) for name in ("null_rows", "orphan_rows", "orphan_values")]
+    return columns.join(found, "key_column", "left").select("key_column", *counts, "orphan_sales")
 
 
 STAR_ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
@@ -138,7 +142,7 @@ key_rows AS (SELECT datekey, COUNT(*) AS fact_rows FROM keys GROUP BY datekey)
 SELECT 'missing_day' AS kind, m.day, m.datekey, COALESCE(k.fact_rows, 0) AS fact_rows
 FROM missing m LEFT JOIN key_rows k ON m.datekey = k.datekey
 UNION ALL
-SELECT 'unknown_key', try_strptime(lpad(k.datekey::VARCHAR, 8, '0'), '%Y%m%d')::DATE, k.datekey, k.fact_rows
+SELECT 'unknown_key', CASE WHEN k.datekey BETWEEN 10000000 AND 99999999 THEN try_strptime(k.datekey::VARCHAR, '%Y%m%d')::DATE END, k.datekey, k.fact_rows
 FROM key_rows k WHERE k.datekey NOT IN (SELECT datekey FROM dim_period) AND k.datekey NOT IN (SELECT datekey FROM missing)
 """
 

@@ -27,6 +27,7 @@ from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.sources.star import (
     ORDER_YEAR,
     current_commit,
+    current_snapshot,
     fact_year_folders,
     publish_snapshot,
     publish_years,
@@ -49,10 +50,10 @@ def require_unique_keys(star: Star) -> None:
         raise LoadCheckFailed(f"dimension keys are not unique: {[tuple(r) for r in bad]}")
 
 
-def stage_loaded_lines(spark: SparkSession, raw: DataFrame, state_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed, version-ranked extract rows checkpointed once; returns (derived loaded lines, rejects)."""
+def stage_loaded_lines(spark: SparkSession, typed: DataFrame, state_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed extract rows ranked by version and checkpointed once; returns (derived loaded lines, rejects)."""
     checkpoint_dir(spark)
-    ranked = etl.ranked_versions(etl.typed_extract(raw)).checkpoint(eager=True)
+    ranked = etl.ranked_versions(typed).checkpoint(eager=True)
     lines = etl.derive_attributes(etl.loaded_lines(ranked), state_codes)
     return lines, etl.rejects(ranked)
 
@@ -66,17 +67,23 @@ def warehouse_load(spark: SparkSession, source, target: str | None = None) -> Da
     keys and commits.  Returns the row count of every written table.
     """
     target = target or scratch_path(spark, "warehouse")
-    raw = read_extract(spark, source)
-    codes = read_state_codes(spark, source)
-    lines, rejected = stage_loaded_lines(spark, raw, codes)
-    star = etl.build_star(lines)
-    extra = {"rejects": rejected, "state_codes": codes}
+    extra = {}
     try:
         # Map shapes travel with the load when the source has them.
         extra["state_boundaries"] = read_boundaries(spark, source)
     except AnalysisException:
         pass
-    folder = publish_snapshot(spark, star, target, extra=extra, check=require_unique_keys)
+    typed = etl.typed_extract(read_extract(spark, source))
+    return publish_lines(spark, typed, read_state_codes(spark, source), target, extra)
+
+
+def publish_lines(
+    spark: SparkSession, typed: DataFrame, state_codes: DataFrame, target: str, extra: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Builds the star from typed extract rows and makes it the current load of `target`; returns row counts."""
+    lines, rejected = stage_loaded_lines(spark, typed, state_codes)
+    extra = {"rejects": rejected, "state_codes": state_codes, **(extra or {})}
+    folder = publish_snapshot(spark, etl.build_star(lines), target, extra=extra, check=require_unique_keys)
     return table_counts(spark, folder, [*STAR_SCHEMAS, "rejects"])
 
 
@@ -137,8 +144,11 @@ def _merge_dimension(existing: DataFrame, lines: DataFrame, key: str, tuple_map:
 
 
 def _attach_key(lines: DataFrame, dim: DataFrame, key: str, tuple_map: dict[str, str]) -> DataFrame:
-    """Give each line the key of its member, matching the tuple with NULL equal to NULL."""
-    renamed = dim.select(F.col(key).alias(key), *[F.col(dst).alias(f"_m_{dst}") for dst in tuple_map])
+    """Give each line the key of its member, matching the tuple with NULL equal to NULL.
+
+    Several members may hold the same tuple; a line takes the smallest key.
+    """
+    renamed = dim.groupBy(*[F.col(dst).alias(f"_m_{dst}") for dst in tuple_map]).agg(F.min(key).alias(key))
     match = None
     for dst, src in tuple_map.items():
         cond = lines[src].eqNullSafe(renamed[f"_m_{dst}"])
@@ -262,9 +272,12 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
     extract_source = extract_source or source
     target = target or scratch_path(spark, "merged-warehouse")
     lines, rejected = stage_loaded_lines(
-        spark, read_extract(spark, extract_source), read_state_codes(spark, extract_source)
+        spark, etl.typed_extract(read_extract(spark, extract_source)), read_state_codes(spark, extract_source)
     )
     merged, fact = merge_extract(star, lines)
+    # Both the published tables and the returned rows come from one computation of the merge.
+    fact = fact.checkpoint()
+    merged = merged.with_tables(fact=fact.select(*FACT_COLUMNS))
     in_place = isinstance(source, str) and target == source
     if in_place and current_commit(spark, source) is None:
         raise ValueError(f"{source} holds plain tables, not committed loads; merge into another target")
@@ -303,7 +316,9 @@ def _publish_touched_years(
     appended = fact.where(F.col("origin") == "loaded").select(*FACT_COLUMNS, year.alias(ORDER_YEAR))
     rows = kept.select(*FACT_COLUMNS, ORDER_YEAR).unionByName(appended)
     commit = current_commit(spark, root)
-    previous = json.loads(commit["fact_years"]) if commit["fact_years"] else fact_year_folders(star.fact)
+    previous = json.loads(commit["fact_years"]) if commit["fact_years"] else fact_year_folders(
+        star.fact, table_path(current_snapshot(spark, root), "fct_sale")
+    )
     publish_years(spark, merged, root, rows, years, previous, extra=extra, check=require_unique_keys)
 
 

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import datekey
 from salesmart.schema import FACT_COLUMNS, STAR_SCHEMAS, Star
 from salesmart.session import in_parallel
 
@@ -61,15 +62,14 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return None if commit is None else f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
 
 
-def fact_year_folders(fact: DataFrame) -> dict[str, str]:
-    """For a year-partitioned fact read from files: year folder name -> the fact folder holding it."""
-    folders = {}
-    for path in fact.inputFiles():
-        parts = path.split("/")
-        for i, part in enumerate(parts):
-            if part.startswith(f"{ORDER_YEAR}="):
-                folders[part] = "/".join(parts[:i])
-    return folders
+def fact_year_folders(fact: DataFrame, folder: str) -> dict[str, str]:
+    """For a year-partitioned fact in one folder: year folder name -> that folder."""
+    years = [row[ORDER_YEAR] for row in fact.select(ORDER_YEAR).distinct().collect()]
+    return {year_folder(year): folder for year in years}
+
+
+def year_folder(year: int | None) -> str:
+    return f"{ORDER_YEAR}={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 
 
 def read_fact_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -98,18 +98,16 @@ def _read_tables(spark: SparkSession, folder: str, fact: DataFrame | None = None
     return frames
 
 
-def read_star(spark: SparkSession, root: str, datekeys_coded: bool = True) -> Star:
-    """The star stored under `root`, either a plain folder of tables or a committed warehouse.
+def read_star(spark: SparkSession, root: str) -> Star:
+    """The star stored under `root`, either a committed warehouse or a plain folder of tables.
 
-    A plain folder is read directly.  A warehouse root holds no tables itself,
-    only loads and their commits, and resolves to its newest committed load.
+    A folder with commits resolves to its newest load, also when it still
+    holds plain tables from before.
     """
-    try:
+    commit = current_commit(spark, root)
+    if commit is None:
         frames = _read_tables(spark, root)
-    except AnalysisException:
-        commit = current_commit(spark, root)
-        if commit is None:
-            raise
+    else:
         folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
         fact = read_fact_folders(spark, json.loads(commit["fact_years"])) if commit["fact_years"] else None
         frames = _read_tables(spark, folder, fact)
@@ -120,11 +118,17 @@ def read_star(spark: SparkSession, root: str, datekeys_coded: bool = True) -> St
         product=frames["dim_product"],
         region=frames["dim_region"],
         shipmode=frames["dim_shipmode"],
-        datekeys_coded=datekeys_coded,
+        datekeys_coded=has_coded_datekeys(frames["dim_period"]),
         year_partitioned=ORDER_YEAR in frames["fct_sale"].columns,
     )
 
 
+def has_coded_datekeys(period: DataFrame) -> bool:
+    """Whether every dated calendar row has the `yyyyMMdd` key of its date, so that keys can stand for dates."""
+    dated = period.where("date is not null")
+    return dated.where(~F.col("datekey").eqNullSafe(datekey(F.col("date")))).isEmpty()
+
+
 def as_star(spark: SparkSession, warehouse: "str | Star") -> Star:
     """Accept either a loaded `Star` or the folder of one."""
     return warehouse if isinstance(warehouse, Star) else read_star(spark, warehouse)
@@ -145,7 +149,8 @@ def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
     def write(name: str, df: DataFrame):
         def action():
             if name == "fct_sale":
-                with_order_year(df).write.mode(mode).partitionBy(ORDER_YEAR).parquet(table_path(root, name))
+                # Rows of a year are brought together, large years over several tasks, before files are written.
+                with_order_year(df).hint("rebalance", ORDER_YEAR).write.mode(mode).partitionBy(ORDER_YEAR).parquet(table_path(root, name))
             else:
                 df.write.mode(mode).parquet(table_path(root, name))
 
@@ -203,16 +208,16 @@ def publish_years(
     load_id = uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
     fact_folder = table_path(folder, "fct_sale")
-    fact_rows.select(*FACT_COLUMNS, ORDER_YEAR).write.mode("overwrite").partitionBy(ORDER_YEAR).parquet(fact_folder)
+    fact_rows.select(*FACT_COLUMNS, ORDER_YEAR).hint("rebalance", ORDER_YEAR).write.mode("overwrite").partitionBy(ORDER_YEAR).parquet(fact_folder)
     for name, df in star.tables().items():
         if name != "fct_sale":
             df.write.mode("overwrite").parquet(table_path(folder, name))
     for name, df in (extra or {}).items():
         df.write.mode("overwrite").parquet(table_path(folder, name))
-    touched = {f"{ORDER_YEAR}={'__HIVE_DEFAULT_PARTITION__' if y is None else y}" for y in years}
+    touched = {year_folder(year) for year in years}
     folders = {year: base for year, base in previous.items() if year not in touched}
     try:
-        folders.update(fact_year_folders(spark.read.parquet(fact_folder)))
+        folders.update(fact_year_folders(spark.read.parquet(fact_folder), fact_folder))
     except AnalysisException:
         # The touched years hold no rows any more: the folder has no data files.
         pass

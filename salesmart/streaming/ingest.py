@@ -1,12 +1,12 @@
 """Continuous load of the extract with Structured Streaming.
 
-Landing files are read as a stream with the declared raw schema.  One
-stateful step, keyed by `row_id`, keeps the chosen version of every line:
-the latest `ingested_at`, then the greatest `source_file`.  Arrivals that
-change a line's chosen version emit a retraction of the old version and an
-insertion of the new one, so running totals stay exact when corrected or
-invalid versions arrive, however late.  Every arriving row is also passed
-on once, for counts over arrivals (rejects per hour, lateness, file audit).
+Landing files are read as a stream with the declared raw schema, in order of
+arrival.  Nothing is kept per line in the stream itself.  The chosen version of
+a line is the one with the latest `ingested_at`, then the greatest
+`source_file`.  A micro-batch looks up the chosen versions of the lines it
+brings, withdraws them and adds the new ones, so running totals stay exact when
+corrected or invalid versions arrive, however late.  Counts over arrivals
+(rejects per hour, lateness) need no look-up at all.
 
 Each micro-batch is applied by `foreachBatch`:
 
@@ -18,66 +18,25 @@ Each micro-batch is applied by `foreachBatch`:
 
 A replayed batch rewrites its own folders and reads the state committed
 before it, so restarts after a stop at any point neither lose nor repeat
-rows; Spark's checkpoint keeps the stream offsets and the per-line state.
+rows; Spark's checkpoint keeps the stream offsets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.plans import etl
-from salesmart.schema import MONEY, RAW_EXTRACT_SCHEMA, TOTAL
+from salesmart.plans.warehouse import publish_lines
+from salesmart.schema import RAW_EXTRACT_SCHEMA, TOTAL
 
 PAYLOAD_COLUMNS = [*etl.TYPED_COLUMNS, "source_file"]
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("row_id", T.LongType()),
-        *[T.StructField(c, T.StringType()) for c in etl.TYPED_COLUMNS[1:2]],
-        T.StructField("order_date", T.DateType()),
-        T.StructField("ship_date", T.DateType()),
-        *[T.StructField(c, T.StringType()) for c in etl.TYPED_COLUMNS[4:16]],
-        T.StructField("sales", MONEY),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("discount", MONEY),
-        T.StructField("profit", MONEY),
-        T.StructField("ingested_at", T.TimestampNTZType()),
-        T.StructField("is_valid", T.BooleanType()),
-        T.StructField("source_file", T.StringType()),
-    ]
-)
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("row_id", T.LongType()),
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("versions", T.LongType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("first_in_file", T.IntegerType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("arrival", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("versions", T.LongType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("files", T.StringType()),
-    ]
-)
-FILE_SEPARATOR = "\n"
-
-ARRIVAL, INSERT, RETRACT = 0, 1, -1
-"""Record kinds: a row as it arrived, a chosen version added, a chosen version withdrawn."""
+INSERT, RETRACT = 1, -1
+"""A chosen version added, and one withdrawn."""
 
 
 def read_extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -89,80 +48,16 @@ def read_extract_stream(spark: SparkSession, landing: str, files_per_batch: int
     )
 
 
-def keyed_arrivals(stream: DataFrame) -> DataFrame:
-    """Typed rows with a sortable arrival stamp and their values as one JSON payload."""
-    typed = etl.typed_extract(stream)
-    return typed.select(
-        "row_id",
-        F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("arrival"),
-        "source_file",
-        F.to_json(F.struct(*PAYLOAD_COLUMNS), JSON_OPTIONS).alias("payload"),
-    )
-
-
-def choose_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the chosen version of one line; emit arrivals, retractions and insertions.
-
-    Arrivals are consumed chunk by chunk, so a line delivered very many
-    times in one micro-batch never has to fit in memory at once.  The state
-    also remembers which landing files delivered the line, so an arrival can
-    say whether it is the line's first row in its file.
-    """
-    row_id = key[0]
-    columns = ["row_id", "sign", "versions", "payload", "first_in_file"]
-    if state.exists:
-        arrival, source_file, versions, payload, files = state.get
-        previous = (versions, payload)
-        seen = set(files.split(FILE_SEPARATOR))
-    else:
-        arrival, source_file, versions, payload, previous, seen = None, None, 0, None, None, set()
-    for chunk in batches:
-        firsts = []
-        for source in chunk["source_file"]:
-            firsts.append(int(source not in seen))
-            seen.add(source)
-        yield pd.DataFrame(
-            {
-                "row_id": row_id,
-                "sign": ARRIVAL,
-                "versions": 1,
-                "payload": chunk["payload"].to_numpy(),
-                "first_in_file": firsts,
-            },
-            columns=columns,
-        )
-        newest = chunk.sort_values(["arrival", "source_file"], ascending=False).iloc[0]
-        if arrival is None or (newest["arrival"], newest["source_file"]) > (arrival, source_file):
-            arrival, source_file, payload = newest["arrival"], newest["source_file"], newest["payload"]
-        versions += len(chunk)
-    records = []
-    if previous is not None:
-        records.append((row_id, RETRACT, previous[0], previous[1], 0))
-    records.append((row_id, INSERT, versions, payload, 0))
-    state.update((arrival, source_file, int(versions), payload, FILE_SEPARATOR.join(sorted(seen))))
-    yield pd.DataFrame.from_records(records, columns=columns)
-
-
-def version_changes(stream: DataFrame) -> DataFrame:
-    """The stateful step: one state per row_id, records of every arrival and version change."""
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """The chosen version among `rows` of each line, with the number of versions they stand for."""
+    newest = F.max_by(F.struct(*PAYLOAD_COLUMNS), F.struct("ingested_at", "source_file"))
     return (
-        keyed_arrivals(stream)
-        .groupBy("row_id")
-        .applyInPandasWithState(
-            choose_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+        rows.groupBy(F.col("row_id").alias("_id"))
+        .agg(newest.alias("v"), F.sum("versions").alias("versions"))
+        .select("v.*", "versions")
     )
 
 
-def decoded(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        F.col("sign"),
-        F.col("versions"),
-        F.col("first_in_file"),
-        F.from_json("payload", PAYLOAD_SCHEMA, JSON_OPTIONS).alias("v"),
-    ).select("sign", "versions", "first_in_file", "v.*")
-
-
 # ------------------------------------------------------------ running aggregates
 
 
@@ -177,7 +72,7 @@ class Running:
     maxs: dict[str, Column] = field(default_factory=dict)
     records: str = "loaded"
     """`loaded`: chosen versions that are valid; `versions`: all chosen versions;
-    `arrivals`: every arriving row once."""
+    `arrivals`: every arriving row once; `file_rows`: every line once per landing file."""
 
 
 def _signed(value: Column) -> Column:
@@ -227,20 +122,15 @@ def subcategory_running() -> Running:
     )
 
 
-def dimension_running(name: str) -> Running:
-    tuple_map = etl.DIMENSIONS[name][1]
-    return Running(name, [F.col(src).alias(dst) for dst, src in tuple_map.items()], {"lines": F.col("sign")})
-
-
-def date_use_running() -> Running:
-    """How many loaded lines use each date as order or ship date (for the calendar's span)."""
-    return Running("date_use", [F.col("used_date")], {"lines": F.col("sign")})
+def hour_start(time: str) -> Column:
+    """The hour a zone-free time lies in, computed without any time zone."""
+    return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}), extract(SECOND FROM {time}))")
 
 
 def reject_hours_running() -> Running:
     return Running(
         "reject_hours",
-        [F.date_trunc("hour", F.col("ingested_at")).alias("window_start")],
+        [hour_start("ingested_at").alias("window_start")],
         {"rows": F.lit(1), "invalid_rows": F.when(~F.col("is_valid"), 1).otherwise(0)},
         records="arrivals",
     )
@@ -267,13 +157,27 @@ def file_arrivals_running() -> Running:
     return Running(
         "file_arrivals",
         [F.col("source_file")],
-        {"rows": F.lit(1), "distinct_row_ids": F.col("first_in_file")},
+        {"rows": F.lit(1)},
         mins={"first_arrival": F.col("ingested_at")},
         maxs={"last_arrival": F.col("ingested_at")},
         records="arrivals",
     )
 
 
+def arrival_span_running() -> Running:
+    return Running(
+        "arrival_span",
+        [F.lit(1).alias("all")],
+        {"rows": F.lit(1)},
+        maxs={"last_arrival": F.col("ingested_at")},
+        records="arrivals",
+    )
+
+
+def file_rows_running() -> Running:
+    return Running("file_lines", [F.col("source_file")], {"distinct_row_ids": F.lit(1)}, records="file_rows")
+
+
 def file_current_running() -> Running:
     """Per landing file, how many lines currently have their chosen version from it."""
     return Running("file_current", [F.col("source_file")], {"current_rows": F.col("sign")}, records="versions")
@@ -283,7 +187,7 @@ def file_current_running() -> Running:
 
 
 class IngestSink:
-    """Applies each micro-batch of version changes to the tables under `root`."""
+    """Applies each micro-batch of typed rows to the tables under `root`."""
 
     def __init__(
         self,
@@ -292,40 +196,65 @@ class IngestSink:
         state_codes: DataFrame | None,
         keep_versions: bool,
         quarantine: bool = False,
+        keep_arrivals: bool = False,
     ):
         self.root = root.rstrip("/")
         self.running = running
         self.state_codes = state_codes
         self.keep_versions = keep_versions
         self.quarantine = quarantine
+        self.keep_arrivals = keep_arrivals
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = decoded(batch).persist()
+        arrivals = batch.withColumn("sign", F.lit(1)).persist()
         previous = last_committed(spark, self.root, before=batch_id)
-        if self.keep_versions:
-            inserted = records.where(F.col("sign") == INSERT).drop("sign", "first_in_file")
-            inserted.write.mode("overwrite").parquet(f"{self.path('versions')}/batch={batch_id}")
-        versions = records.where(F.col("sign") != ARRIVAL)
-        loaded = versions.where(F.col("is_valid"))
-        loaded = etl.derive_attributes(loaded, self.state_codes) if self.state_codes is not None else loaded
-        arrivals = records.where(F.col("sign") == ARRIVAL).withColumn("sign", F.lit(1))
+        wanted = {running.records for running in self.running}
+        sources = {"arrivals": arrivals}
+        if self.keep_versions or wanted & {"loaded", "versions"}:
+            versions = self._changed_versions(spark, arrivals, batch_id, previous)
+            loaded = versions.where(F.col("is_valid"))
+            sources["versions"] = versions
+            sources["loaded"] = loaded if self.state_codes is None else etl.derive_attributes(loaded, self.state_codes)
+        if "file_rows" in wanted:
+            sources["file_rows"] = self._new_file_rows(spark, arrivals, batch_id, previous)
         if self.quarantine:
             invalid = arrivals.where(~F.col("is_valid")).select("row_id", "source_file", "ingested_at")
             invalid.write.mode("overwrite").parquet(f"{self.path('quarantine')}/batch={batch_id}")
-        sources = {"arrivals": arrivals, "loaded": loaded, "versions": versions}
+        if self.keep_arrivals:
+            batch.write.mode("overwrite").parquet(f"{self.path('arrivals')}/batch={batch_id}")
         for running in self.running:
             source = sources[running.records]
-            if running.name == "date_use":
-                source = source.select(
-                    "sign", F.explode(F.array_compact(F.array("order_date", "ship_date"))).alias("used_date")
-                )
             self._merge(spark, running, source, batch_id, previous)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.path("_commits"))
-        records.unpersist()
+        arrivals.unpersist()
+
+    def _changed_versions(self, spark, arrivals: DataFrame, batch_id: int, previous: int | None) -> DataFrame:
+        """Writes the chosen versions of the lines that arrived; returns them and those they replace, signed."""
+        new = newest_versions(arrivals.withColumn("versions", F.lit(1).cast("long")))
+        columns = [*PAYLOAD_COLUMNS, "versions"]
+        old = None
+        if previous is not None:
+            ids = arrivals.select("row_id").distinct()
+            old = read_current_versions(spark, self.root, previous, ids).select(*columns)
+            new = newest_versions(new.select(*columns).unionByName(old))
+        path = f"{self.path('versions')}/batch={batch_id}"
+        new.select(*columns).write.mode("overwrite").parquet(path)
+        signed = spark.read.schema(new.select(*columns).schema).parquet(path).withColumn("sign", F.lit(INSERT))
+        return signed if old is None else signed.unionByName(old.withColumn("sign", F.lit(RETRACT)))
+
+    def _new_file_rows(self, spark, arrivals: DataFrame, batch_id: int, previous: int | None) -> DataFrame:
+        """Writes and returns the lines that a landing file brings for the first time."""
+        pairs = arrivals.select("source_file", "row_id").distinct()
+        if previous is not None:
+            earlier = spark.read.parquet(self.path("file_rows")).where(F.col("batch") <= previous)
+            pairs = pairs.join(earlier, ["source_file", "row_id"], "left_anti")
+        path = f"{self.path('file_rows')}/batch={batch_id}"
+        pairs.write.mode("overwrite").parquet(path)
+        return spark.read.schema(pairs.schema).parquet(path)
 
     def _merge(self, spark, running: Running, source: DataFrame, batch_id: int, previous: int | None) -> None:
         delta = source.select(
@@ -367,14 +296,15 @@ def start_ingest(
     state_codes: DataFrame | None = None,
     keep_versions: bool = False,
     quarantine: bool = False,
+    keep_arrivals: bool = False,
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the continuous load of `landing` into the tables under `root`."""
-    changes = version_changes(read_extract_stream(spark, landing, files_per_batch))
-    sink = IngestSink(root, running, state_codes, keep_versions, quarantine)
-    writer = changes.writeStream.foreachBatch(sink).option(
+    rows = etl.typed_extract(read_extract_stream(spark, landing, files_per_batch))
+    sink = IngestSink(root, running, state_codes, keep_versions, quarantine, keep_arrivals)
+    writer = rows.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -392,6 +322,12 @@ def read_running(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}/batch={batch}")
 
 
+def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """All typed rows of committed batches."""
+    batch = last_committed(spark, root)
+    return spark.read.parquet(f"{root.rstrip('/')}/arrivals").where(F.col("batch") <= batch).drop("batch")
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Invalid rows quarantined by committed batches: row_id, source_file and arrival time."""
     batch = last_committed(spark, root)
@@ -407,20 +343,26 @@ def _last_base(spark: SparkSession, root: str, upto: int) -> int | None:
     return None if row is None or row[0] is None else int(row[0])
 
 
-def read_current_versions(spark: SparkSession, root: str) -> DataFrame:
+def read_current_versions(
+    spark: SparkSession, root: str, batch: int | None = None, ids: DataFrame | None = None
+) -> DataFrame:
     """The chosen version of every line: its row in the latest committed batch that changed it.
 
+    With `batch`, as it was after that batch; with `ids` (`row_id`), only of those lines.
+
     Reads the newest compacted base (see `compact_versions`) and the change
     batches after it, so the read does not grow with the stream's history.
     """
     root = root.rstrip("/")
-    batch = last_committed(spark, root)
+    batch = last_committed(spark, root) if batch is None else batch
     base = _last_base(spark, root, batch)
     changes = spark.read.parquet(f"{root}/versions").where(F.col("batch") <= batch)
     if base is not None:
         changes = changes.where(F.col("batch") > base).unionByName(
             spark.read.parquet(f"{root}/versions_base/upto={base}").withColumn("batch", F.lit(base))
         )
+    if ids is not None:
+        changes = changes.join(ids, "row_id", "left_semi")
     columns = [*PAYLOAD_COLUMNS, "versions"]
     latest = changes.groupBy("row_id").agg(F.max_by(F.struct(*columns), "batch").alias("v"))
     return latest.select(*[F.col(f"v.{c}").alias(c) for c in columns])
@@ -504,7 +446,7 @@ def stream_reject_counts(spark: SparkSession, landing: str, root: str, **options
     """Arriving and invalid rows per hour of arrival."""
     _run(start_ingest(spark, landing, root, [reject_hours_running()], quarantine=True, **options))
     return read_running(spark, root, "reject_hours").select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
+        "window_start",
         F.col("rows").cast("bigint").alias("rows"),
         F.col("invalid_rows").cast("bigint").alias("invalid_rows"),
     ).orderBy("window_start")
@@ -529,11 +471,13 @@ def stream_late_line_counts(spark: SparkSession, landing: str, root: str, **opti
 
 def stream_file_audit(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Per landing file: arrival span, rows, distinct row ids and rows that are current versions."""
-    _run(start_ingest(spark, landing, root, [file_arrivals_running(), file_current_running()], **options))
+    _run(start_ingest(spark, landing, root, [file_arrivals_running(), file_rows_running(), file_current_running()], **options))
     files = read_running(spark, root, "file_arrivals")
     current = read_running(spark, root, "file_current")
+    lines = read_running(spark, root, "file_lines")
     return (
-        files.join(current, "source_file", "left")
+        files.join(lines, "source_file", "left")
+        .join(current, "source_file", "left")
         .select(
             "source_file",
             "first_arrival",
@@ -547,65 +491,54 @@ def stream_file_audit(spark: SparkSession, landing: str, root: str, **options) -
 
 
 def stream_order_ingest(spark: SparkSession, landing: str, root: str, state_codes: DataFrame, **options) -> DataFrame:
-    """Keep the warehouse current from the stream; returns the row count of every table.
+    """Take in what has landed and bring the warehouse under `root` up to date; returns its row counts.
 
-    The fact is the current valid versions; dimensions hold the member tuples
-    that current lines use; the calendar spans their dates; rejects are all
-    other arrived rows.
+    The stream adds each typed row to a table exactly once.  From that table
+    the same steps as in a full load choose versions, sort out rejects and
+    build the star, which is then published in one commit.  Reports can run on
+    `root`, and a run stopped anywhere is made good by the next.
     """
-    running = [dimension_running(name) for name in etl.DIMENSIONS] + [date_use_running()]
-    _run(
-        start_ingest(
-            spark, landing, root, running, state_codes=state_codes, keep_versions=True, quarantine=True, **options
-        )
-    )
-    current = read_current_versions(spark, root)
-    totals = current.agg(
-        F.count_if(F.col("is_valid")).alias("facts"), F.sum("versions").alias("arrived")
-    ).first()
-    span = read_running(spark, root, "date_use").agg(
-        (F.datediff(F.max("used_date"), F.min("used_date")) + 1).alias("days")
-    ).first()
-    rows = [
-        ("fct_sale", int(totals["facts"] or 0)),
-        ("dim_period", int(span["days"] or 0)),
-        *[(name, read_running(spark, root, name).count()) for name in etl.DIMENSIONS],
-        ("rejects", int((totals["arrived"] or 0) - (totals["facts"] or 0))),
-    ]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    progress = f"{root.rstrip('/')}/_stream"
+    _run(start_ingest(spark, landing, progress, [], keep_arrivals=True, **options))
+    arrived = read_arrivals(spark, progress)
+    return publish_lines(spark, arrived, state_codes, root)
 
 
 def stream_daily_sales_watermarked(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, lateness: str = "7 days", **options
+    spark: SparkSession, landing: str, root: str, lateness_days: int = 7, **options
 ) -> DataFrame:
-    """Daily sales that become final once arrivals pass the day by `lateness`.
+    """Daily sales of lines that arrived in time, for the days that are final.
 
-    Event time is the order date; the watermark trails the latest order date
-    seen by `lateness`.  A day's row is written once, when the watermark
-    passes the day's end, and lines arriving after that are ignored.  Within
-    the window only the first delivery of a row_id counts.  The file sink
-    and checkpoint make the output exactly-once.
+    A line is in time if it arrives at most `lateness_days` days after its
+    order date.  Later lines and later versions are ignored.  A day is final
+    once some arrival is more than that many days after it, so its result no
+    longer changes.  Each line counts with its last version in time.
     """
-    stream = etl.typed_extract(read_extract_stream(spark, landing, options.get("files_per_batch", 1)))
-    valid = stream.where(F.col("is_valid") & F.col("order_date").isNotNull()).withColumn(
-        "order_time", F.col("order_date").cast("timestamp")
-    )
-    daily = (
-        valid.withWatermark("order_time", lateness)
-        .dropDuplicatesWithinWatermark(["row_id"])
-        .groupBy(F.window("order_time", "1 day").alias("day"))
-        .agg(F.sum("sales").cast(TOTAL).alias("total_sales"), F.count(F.lit(1)).alias("num_lines"))
-        .select(F.to_date(F.col("day.start")).alias("order_date"), "total_sales", "num_lines")
-    )
-    query = (
-        daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output)
+    _run(start_ingest(spark, landing, root, [arrival_span_running()], keep_arrivals=True, **options))
+    arrived = read_arrivals(spark, root)
+    in_time = F.datediff(F.to_date("ingested_at"), "order_date") <= lateness_days
+    # One row, the latest arrival so far.
+    latest = read_running(spark, root, "arrival_span").agg(F.max("last_arrival")).first()[0]
+    final = F.col("order_date") < F.date_sub(F.lit(latest).cast("date"), lateness_days)
+    current = newest_versions(arrived.where(in_time & final).withColumn("versions", F.lit(1).cast("long")))
+    return (
+        current.where("is_valid")
+        .groupBy("order_date")
+        .agg(F.sum("sales").cast(TOTAL).alias("total_sales"), F.count("*").alias("num_lines"))
+        .orderBy("order_date")
     )
-    _run(query)
-    return spark.read.schema("order_date date, total_sales decimal(28,4), num_lines bigint").parquet(output)
+
+
+STREAM_DAILY_SALES_IN_TIME_SQL = f"""
+WITH t AS ({etl.TYPED_EXTRACT_SQL}),
+in_time AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY ingested_at DESC, source_file DESC) AS version
+  FROM t WHERE CAST(ingested_at AS DATE) - order_date <= 7
+    AND order_date < (SELECT CAST(MAX(ingested_at) AS DATE) - 7 FROM t)
+)
+SELECT order_date, SUM(sales) AS total_sales, COUNT(*) AS num_lines
+FROM in_time WHERE version = 1 AND is_valid GROUP BY order_date ORDER BY order_date
+"""
 
 
 # What the running tables hold once the whole extract has arrived, as plain SQL.

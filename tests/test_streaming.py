@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import etl, warehouse
+from salesmart.plans import etl, reports, warehouse
 from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.streaming import ingest
 from tests.oracle import assert_same, data_dir, duckdb_rows
@@ -45,6 +45,9 @@ def test_order_ingest_counts_equal_full_load(spark, landing, tmp_path):
     streamed = ingest.stream_order_ingest(spark, landing, str(tmp_path / "out"), read_state_codes(spark, folder))
     loaded = warehouse.warehouse_load(spark, folder, str(tmp_path / "wh"))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, loaded.collect()))
+    # The stream leaves a warehouse that reports run on.
+    live, full = (reports.report_by_subcategory(spark, str(tmp_path / name)) for name in ("out", "wh"))
+    assert sorted(map(tuple, live.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
 
 
 def test_restart_loses_and_repeats_nothing(spark, tmp_path):
@@ -71,22 +74,42 @@ def test_invalid_rows_are_quarantined(spark, landing, tmp_path):
     assert quarantined == rows[0][0]
 
 
-def test_watermarked_days_count_only_timely_first_deliveries(spark, landing, tmp_path):
+def test_final_days_hold_all_lines_in_time(spark, landing, tmp_path):
     folder = data_dir("odd")
-    result = ingest.stream_daily_sales_watermarked(
-        spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"), lateness="30 days"
-    ).collect()
-    _, rows = duckdb_rows(
-        folder,
-        f"SELECT order_date, COUNT(DISTINCT row_id) FROM ({etl.TYPED_EXTRACT_SQL}) t "
-        "WHERE is_valid AND order_date IS NOT NULL GROUP BY 1",
-    )
-    available = dict(rows)
-    assert result, "some days become final"
-    for row in result:
-        assert row["order_date"] in available
-        assert 0 < row["num_lines"] <= available[row["order_date"]]
-    assert len({r["order_date"] for r in result}) == len(result)
+    for run in ("first", "second"):
+        result = ingest.stream_daily_sales_watermarked(spark, landing, str(tmp_path / run))
+        assert_same(result, folder, ingest.STREAM_DAILY_SALES_IN_TIME_SQL)
+
+
+def test_a_far_future_order_date_removes_no_other_day(spark, tmp_path):
+    extract = read_extract(spark, data_dir("odd"))
+    landing = str(tmp_path / "landing")
+    # Made-up line that claims an order date years after its arrival.
+    future = extract.limit(1).withColumn("row_id", F.lit(-1).cast("long")).withColumn("order_date", F.lit("1/1/2090"))
+    future.write.parquet(os.path.join(landing, "drop=0"))
+    extract.write.parquet(os.path.join(landing, "drop=1"))
+    result = ingest.stream_daily_sales_watermarked(spark, landing, str(tmp_path / "out"))
+    assert_same(result, data_dir("odd"), ingest.STREAM_DAILY_SALES_IN_TIME_SQL)
+
+
+def test_hours_do_not_follow_the_session_time_zone(spark, tmp_path):
+    extract = read_extract(spark, data_dir("odd")).limit(1)
+    # Made-up arrivals around the hour that a spring clock change skips.
+    times = [("2021-03-14 02:30:00", "early"), ("2021-03-14 03:10:00", "late")]
+    rows = None
+    for time, city in times:
+        row = extract.withColumns({"ingested_at": F.lit(time).cast("timestamp_ntz"), "city": F.lit(city)})
+        rows = row if rows is None else rows.unionByName(row)
+    landing = str(tmp_path / "landing")
+    rows.write.parquet(landing)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert ingest.stream_row_upsert(spark, landing, str(tmp_path / "a")).first()["city"] == "late"
+        hours = ingest.stream_reject_counts(spark, landing, str(tmp_path / "b")).collect()
+        assert [str(row["window_start"]) for row in hours] == ["2021-03-14 02:00:00", "2021-03-14 03:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_compaction_keeps_current_versions(spark, tmp_path):
