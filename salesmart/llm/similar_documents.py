@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.shingles import shingle_sets
-from salesmart.llm.staging import read_table, staged
+from salesmart.llm.staging import Temporary, read_table, staged
 from salesmart.operators.components import linked_components
 
 # The most frequent shingles that tasks are told about: 16 bytes each, whatever the size of the corpus.
 FREQUENT_SHINGLES = 200_000
-# Bits of the filter that tells which documents a comparison needs: one megabyte.
-FILTER_BITS = 1 << 23
+# Size of the filters that tell tasks which documents or shingles matter, as a power of two: four megabytes.
+FILTER_BITS = 25
 EARLIER_SHINGLES = 64
 
 
@@ -100,32 +100,59 @@ def signatures(documents: DataFrame, percent: int) -> DataFrame:
     return documents.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, matches int, prefix array<long>")
 
 
-def full_sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
-    """`id` and `shingles` of the documents in `needed` (`id`), and of few others.
+class Filter:
+    """A bit for each of a fixed number of hash ranges, set where one of the given hashes falls.
 
-    Tasks learn from a filter of fixed size which documents they need, so the
-    others are not shuffled.
+    Tasks use it to leave out most rows that a join would drop anyway, before
+    they are shuffled.  It never leaves out a row that is needed.  The more
+    hashes, the more rows it lets through.
     """
-    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    bits = needed.select(slot.alias("slot")).groupBy(F.shiftright("slot", 3).alias("byte")).agg(
-        F.bit_or(F.expr("shiftleft(1, cast(slot % 8 as int))")).alias("bits")
-    )
-    filled = bits.toArrow()
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    table[filled["byte"].to_numpy()] = filled["bits"].to_numpy()
-    wanted = documents.sparkSession.sparkContext.broadcast(table)
+
+    def __init__(self, hashes: DataFrame):
+        slot = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - FILTER_BITS)
+        words = hashes.select(F.shiftright(slot, 6).cast("int").alias("word"), (slot % 64).cast("int").alias("bit"))
+        filled = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+        table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        table[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+        self.table = hashes.sparkSession.sparkContext.broadcast(table)
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        slots = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        return self.table.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
+
+
+def full_sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    """`id` and `shingles` of the documents in `needed` (`id`), and of few others."""
+    wanted = Filter(needed.select(F.xxhash64("id")))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column("slot").to_numpy(zero_copy_only=False)
-            chosen = batch.filter(pa.array(wanted.value[slots >> 3] >> (slots & 7) & 1 == 1))
+            chosen = batch.filter(pa.array(wanted.has(batch.column("hash").to_numpy())))
             sets = [np.zeros(0, np.uint64), *shingle_sets(chosen.column("text").to_pylist())]
             offsets = np.cumsum([len(one) for one in sets])
             shingles = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(sets).view(np.int64))
             yield pa.RecordBatch.from_arrays([chosen.column("id"), shingles], ["id", "shingles"])
 
     given = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), "text")
-    return given.withColumn("slot", slot).mapInArrow(hashed, "id long, shingles array<long>")
+    return given.withColumn("hash", F.xxhash64("id")).mapInArrow(hashed, "id long, shingles array<long>")
+
+
+def prefix_shingles(signed: DataFrame, leaders: Filter, repeated: Filter | None = None) -> DataFrame:
+    """`id, token` for the prefix shingles of class leaders, or only of those that `repeated` lets through."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.filter(pa.array(leaders.has(batch.column("hash").to_numpy())))
+            prefixes = chosen.column("prefix")
+            tokens = prefixes.flatten().to_numpy()
+            ids = np.repeat(chosen.column("id").to_numpy(), prefixes.value_lengths().to_numpy())
+            if repeated:
+                some = repeated.has(tokens)
+                ids, tokens = ids[some], tokens[some]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(tokens)], ["id", "token"])
+
+    given = signed.where("doc_id is not null and n_shingles > 0").select(F.col("doc_id").alias("id"), "prefix")
+    return given.withColumn("hash", F.xxhash64("id")).mapInArrow(spread, "id long, token long")
 
 
 def _sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -150,10 +177,11 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, briefs: DataFrame, per
     promising = _sides(pairs, briefs).where(_sizes_allow(percent) & (common >= F.least("l.matches", "r.matches")))
     promising = staged(promising.select("left", "right"), "promising-pairs")
     needed = promising.select(F.col("left").alias("id")).union(promising.select("right")).distinct()
-    sets = staged(full_sets(documents, needed), "shingle-sets")
     both = F.size(F.array_intersect("l.shingles", "r.shingles")).cast("long")
     either = F.size("l.shingles") + F.size("r.shingles") - both
-    return staged(_sides(promising, sets).where(both * 100 >= either * percent).select("left", "right"), "similar-pairs")
+    with Temporary(full_sets(documents, needed), "shingle-sets") as sets:
+        similar = _sides(promising, sets).where(both * 100 >= either * percent)
+        return staged(similar.select("left", "right"), "similar-pairs")
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
@@ -177,20 +205,18 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     with nothing and have no `component_id` unless others share their text.
     """
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = staged(signatures(documents, percent), "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"),
-        F.first("n_shingles").alias("size"),
-        F.first("matches").alias("matches"),
-        F.first("prefix").alias("prefix"),
-    )
-    tokens = classes.where("id is not null").select("id", F.explode("prefix").alias("token"))
+    with Temporary(signatures(documents, percent), "signatures") as signed:
+        about = staged(signed.drop("prefix"), "documents-signed")
+        leaders = staged(about.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
+        leading = Filter(leaders.where("id is not null").select(F.xxhash64("id")))
+        # Most shingles occur once.  They are counted without their documents, and only the others are joined.
+        counted = prefix_shingles(signed, leading).groupBy("token").count().where("count > 1")
+        tokens = staged(prefix_shingles(signed, leading, Filter(counted.select("token"))), "repeated-shingles")
     lists = tokens.groupBy("token").agg(F.count("*").alias("classes"), F.min("id").alias("center"))
     shared = staged(tokens.join(lists.where("classes > 1").drop("classes"), "token"), "shared-shingles")
-    leaders = staged(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
-    about = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "matches")
+    sizes = about.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "matches")
     briefs = staged(
-        shared.groupBy("id").agg(F.collect_list("token").alias("tokens")).join(about, "id").dropDuplicates(["id"]),
+        shared.groupBy("id").agg(F.collect_list("token").alias("tokens")).join(sizes, "id").dropDuplicates(["id"]),
         "shared-by-class",
     )
 
@@ -226,7 +252,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     found = similar_pairs(documents, rest, briefs, percent)
     joined = _grouped(found.unionByName(groups.select(F.col("component").alias("left"), F.col("id").alias("right"))))
 
-    members = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
+    members = about.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
     return (
         members.join(leaders, "digest", "left")
         .join(joined, "id", "left")

@@ -11,12 +11,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """`df` written once as Parquet under the shared checkpoint folder and read back.
 
     Later steps then start from the files, also after an executor is lost.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = path or scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Temporary:
+    """A staged table that is removed when its block ends; nothing lazy may read it after that."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.df, self.path = df, scratch_path(df.sparkSession, name)
+
+    def __enter__(self) -> DataFrame:
+        return staged(self.df, "", self.path)
+
+    def __exit__(self, *_) -> None:
+        context = self.df.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
