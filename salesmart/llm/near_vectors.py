@@ -118,7 +118,12 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     else:
         placed = unit.withColumn("place", F.array(F.lit(0.0)))
     cells = F.transform("place", lambda x: F.floor(x / epsilon))
-    in_order = placed.withColumn("cells", cells).repartitionByRange("cells", "point").sortWithinPartitions("cells", "point")
+    parts = 1 + (count >> BLOCK_BITS)
+    in_order = (
+        placed.withColumn("cells", cells)
+        .repartitionByRange(parts, "cells", "point")
+        .sortWithinPartitions("cells", "point")
+    )
     # The running number counts from 0 in each partition, so a block never spans two.
     numbered = in_order.withColumn("position", F.monotonically_increasing_id())
     blocks = staged(numbered.withColumn("block", F.shiftright("position", BLOCK_BITS)).drop("cells"), "grid-order")
