@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.shingles import shingle_sets
@@ -30,7 +30,7 @@ from salesmart.operators.components import linked_components
 FREQUENT_SHINGLES = 200_000
 # Size of the filters that tell tasks which documents or shingles matter, as a power of two: four megabytes.
 FILTER_BITS = 25
-EARLIER_SHINGLES = 64
+EARLIER_SHINGLES = 12
 
 
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -138,21 +138,27 @@ def full_sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
 
 
 def prefix_shingles(signed: DataFrame, leaders: Filter, repeated: Filter | None = None) -> DataFrame:
-    """`id, token` for the prefix shingles of class leaders, or only of those that `repeated` lets through."""
+    """`id, token, place` for the prefix shingles of class leaders, or only those that `repeated` lets through.
+
+    `place` counts from 0 in the order of the prefix, rarest first.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = batch.filter(pa.array(leaders.has(batch.column("hash").to_numpy())))
             prefixes = chosen.column("prefix")
             tokens = prefixes.flatten().to_numpy()
-            ids = np.repeat(chosen.column("id").to_numpy(), prefixes.value_lengths().to_numpy())
+            lengths = prefixes.value_lengths().to_numpy()
+            ids = np.repeat(chosen.column("id").to_numpy(), lengths)
+            places = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             if repeated:
                 some = repeated.has(tokens)
-                ids, tokens = ids[some], tokens[some]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(tokens)], ["id", "token"])
+                ids, tokens, places = ids[some], tokens[some], places[some]
+            columns = [pa.array(ids), pa.array(tokens), pa.array(places, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "token", "place"])
 
     given = signed.where("doc_id is not null and n_shingles > 0").select(F.col("doc_id").alias("id"), "prefix")
-    return given.withColumn("hash", F.xxhash64("id")).mapInArrow(spread, "id long, token long")
+    return given.withColumn("hash", F.xxhash64("id")).mapInArrow(spread, "id long, token long, place int")
 
 
 def _sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -163,18 +169,29 @@ def _sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs.join(left, "left").join(right, "right")
 
 
-def _sizes_allow(percent: int):
+def _sizes_allow(percent: int) -> Column:
     return F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * percent
 
 
-def similar_pairs(documents: DataFrame, pairs: DataFrame, briefs: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs` whose full sets are similar.
+def _least_in_common(percent: int) -> Column:
+    """How many shingles a similar pair of these sizes has in common at least."""
+    return F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
+
 
-    Only pairs that share as many prefix shingles as the less demanding of
-    the two asks for are compared in full.
+def _enough_in_prefix(percent: int) -> Column:
+    """Whether a pair shares so many prefix shingles that its full sets can still be similar.
+
+    Of the two prefixes, one ends earlier in the order of shingles.  What the
+    pair has in common is in both prefixes or behind the end of that one.
     """
-    common = F.size(F.array_intersect("l.tokens", "r.tokens"))
-    promising = _sides(pairs, briefs).where(_sizes_allow(percent) & (common >= F.least("l.matches", "r.matches")))
+    shared = F.size(F.array_intersect("l.tokens", "r.tokens"))
+    behind = [F.ceil(F.col(f"{side}.size") * percent / 100) - F.col(f"{side}.matches") for side in "lr"]
+    return shared >= F.greatest(_least_in_common(percent) - F.greatest(*behind), F.least("l.matches", "r.matches"))
+
+
+def similar_pairs(documents: DataFrame, pairs: DataFrame, briefs: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs` whose full sets are similar; few others are compared in full."""
+    promising = _sides(pairs, briefs).where(_sizes_allow(percent) & _enough_in_prefix(percent))
     promising = staged(promising.select("left", "right"), "promising-pairs")
     needed = promising.select(F.col("left").alias("id")).union(promising.select("right")).distinct()
     both = F.size(F.array_intersect("l.shingles", "r.shingles")).cast("long")
@@ -225,22 +242,24 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     # What is left: classes that share a prefix shingle and are in different groups.
     labelled = shared.join(groups, "id", "left").select(
-        "token", "id", F.coalesce("component", "id").alias("group")
+        "token", "id", "place", F.coalesce("component", "id").alias("group")
     )
     open_lists = labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    before = Window.partitionBy("id").orderBy("token").rowsBetween(-EARLIER_SHINGLES, -1)
+    before = Window.partitionBy("id").orderBy("place").rowsBetween(-EARLIER_SHINGLES, -1)
     left_over = staged(
         labelled.join(open_lists.where("low < high").select("token"), "token")
         .withColumn("earlier", F.collect_list("token").over(before))
         .join(briefs.select("id", "size"), "id"),
         "open-shingles",
     )
-    sides = [left_over.select("token", F.struct("id", "group", "size", "earlier").alias(side)) for side in "lr"]
-    # A pair is taken at the first shingle it shares, not again at each later one.
+    sides = [left_over.select("token", F.struct("id", "group", "size", "place", "earlier").alias(side)) for side in "lr"]
+    # A pair is taken at the first shingle it shares, not again at each later one.  All it has in common
+    # comes from there on, so enough shingles have to be left in both sets.
+    left_in_both = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
     apart = (
         (F.col("l.id") < F.col("r.id"))
         & (F.col("l.group") != F.col("r.group"))
-        & _sizes_allow(percent)
+        & (left_in_both >= _least_in_common(percent))
         & ~F.arrays_overlap("l.earlier", "r.earlier")
     )
     left, right = sides[0].alias("a"), sides[1].alias("b")
@@ -249,7 +268,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         .select(F.col("l.id").alias("left"), F.col("r.id").alias("right"))
         .distinct()
     )
-    found = similar_pairs(documents, rest, briefs, percent)
+    found = similar_pairs(documents, staged(rest, "open-pairs"), briefs, percent)
     joined = _grouped(found.unionByName(groups.select(F.col("component").alias("left"), F.col("id").alias("right"))))
 
     members = about.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
