@@ -9,6 +9,10 @@ key account holding a tenth of all lines), and only one partial row per key
 meets the dimension.  Because dimension keys are unique this gives exactly
 the sums of joining first: lines with an unknown key drop out in the inner
 join, and attribute values, not keys, form the groups.
+
+A statement over two dimensions, such as product by state, would have nearly
+one group per line if it took both keys.  There the attributes of the second
+dimension are attached first, so the first aggregate already has few groups.
 """
 
 from __future__ import annotations
@@ -63,17 +67,17 @@ def attach_attributes(star: Star, df: DataFrame, attributes: list[str]) -> DataF
 
 def summarize_lines(star: Star, lines: DataFrame, by: list[str], measures: list[Measure]) -> DataFrame:
     """Aggregate period lines by report attributes, keys first and attributes second."""
-    keys: list[str] = []
-    for attribute in by:
-        key = ATTRIBUTE_SOURCES[attribute][1] if attribute in ATTRIBUTE_SOURCES else attribute
-        if key not in keys:
-            keys.append(key)
+    owners = {attribute: ATTRIBUTE_SOURCES[attribute][1] for attribute in by if attribute in ATTRIBUTE_SOURCES}
+    later = next(iter(owners.values()), None)
+    first = [attribute for attribute, key in owners.items() if key != later]
+    lines = attach_attributes(star, lines, first)
+    keys = list(dict.fromkeys(attribute if owners.get(attribute) != later or later is None else later for attribute in by))
     if keys == by:
         return lines.groupBy(*by).agg(*[m.partial for m in measures]).select(
             *by, *[m.direct for m in measures]
         )
     partial = lines.groupBy(*keys).agg(*[m.partial for m in measures])
-    joined = attach_attributes(star, partial, by)
+    joined = attach_attributes(star, partial, [attribute for attribute in by if attribute not in first])
     return joined.groupBy(*by).agg(*[m.final for m in measures])
 
 

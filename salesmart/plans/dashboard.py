@@ -22,7 +22,7 @@ from salesmart.operators.period import as_date, calendar_role, in_period
 from salesmart.operators.summarize import sorted_nulls_last, summarize, summarize_lines
 from salesmart.plans import reports
 from salesmart.schema import TOTAL, Star
-from salesmart.session import in_parallel, scratch_path
+from salesmart.session import checkpoint_dir, in_parallel, scratch_path
 from salesmart.sources.boundaries import read_boundaries
 from salesmart.sources.star import as_star
 
@@ -302,30 +302,36 @@ UNION ALL SELECT 'profit', cp, pp, cp - pp FROM t
 def breakdown_reconciliation(spark: SparkSession, warehouse, start=None, end=None) -> DataFrame:
     """How far each breakdown falls short of the period totals because of unknown keys.
 
-    One pass: the period's lines are summed per (region, customer, product)
-    key triple, each triple is flagged by whether its keys have dimension rows,
-    and one aggregate gives the totals and the four breakdown totals.
+    Each line is counted under each of its three keys, in one pass.  Only the
+    sums per key meet the dimensions' keys.
     """
     star = as_star(spark, warehouse)
-    lines = in_period(star, start, end)
-    partial = lines.groupBy("regionkey", "customerkey", "productkey").agg(
-        F.sum("sales").alias("s"), F.sum("cost").alias("c")
+    tables = {"regionkey": star.region, "customerkey": star.customer, "productkey": star.product}
+    pairs = F.array(*[F.struct(F.lit(key).alias("name"), F.col(key).cast("long").alias("value")) for key in tables])
+    per_key = (
+        in_period(star, start, end)
+        .select(F.explode(pairs).alias("key"), "sales", "cost")
+        .groupBy("key.name", "key.value")
+        .agg(F.sum("sales").alias("s"), F.sum("cost").alias("c"))
     )
-    for key, table in (("regionkey", star.region), ("customerkey", star.customer), ("productkey", star.product)):
-        known = table.select(key, F.lit(True).alias(f"known_{key}"))
-        partial = partial.join(known, key, "left")
+    members = None
+    for key, table in tables.items():
+        own = table.select(F.lit(key).alias("name"), F.col(key).cast("long").alias("value"))
+        members = own if members is None else members.unionByName(own)
+    known = members.distinct().withColumn("known", F.lit(True))
     zero = F.lit(0).cast(TOTAL)
 
-    def total(expr):
-        return F.coalesce(F.sum(expr).cast(TOTAL), zero)
-
-    sums = partial.agg(
-        total(F.col("s")).alias("sales"),
-        total(F.col("c")).alias("cost"),
-        total(F.when(F.col("known_regionkey"), F.col("s"))).alias("sales_by_state"),
-        total(F.when(F.col("known_customerkey"), F.col("s"))).alias("sales_by_customersegment"),
-        total(F.when(F.col("known_productkey"), F.col("s"))).alias("report_by_subcategory"),
-        total(F.when(F.col("known_productkey"), F.col("c"))).alias("cost_by_category"),
+    def total(key: str, measure: str, only_known: bool = True):
+        wanted = (F.col("name") == key) & (F.col("known") if only_known else F.lit(True))
+        return F.coalesce(F.sum(F.when(wanted, F.col(measure))).cast(TOTAL), zero)
+
+    sums = per_key.join(known, ["name", "value"], "left").agg(
+        total("regionkey", "s", False).alias("sales"),
+        total("regionkey", "c", False).alias("cost"),
+        total("regionkey", "s").alias("sales_by_state"),
+        total("customerkey", "s").alias("sales_by_customersegment"),
+        total("productkey", "s").alias("report_by_subcategory"),
+        total("productkey", "c").alias("cost_by_category"),
     )
     rows = [
         ("sales_by_state", "sales"),
@@ -513,8 +519,9 @@ def report_pack_by_year(spark: SparkSession, warehouse, target: str | None = Non
     yearly_totals = years.join(
         _money_totals(in_period(star).withColumn("year", F.year("order_date")), "year"), "year", "left"
     )
-    # One row per calendar year: a small, bounded table.
-    good_years = F.broadcast(yearly_totals.where(_guard()).select("year"))
+    # One row per calendar year: a small, bounded table, computed once for all reports.
+    checkpoint_dir(spark)
+    good_years = F.broadcast(yearly_totals.where(_guard()).select("year").checkpoint())
 
     def publish(name: str, df: DataFrame):
         def action():

@@ -140,3 +140,93 @@ SALES_BY_WEEKDAY_SQL = f"""
 SELECT isodow(p.date)::INTEGER AS weekday, SUM(f.sales) AS total_sales, COUNT(*) AS lines
 FROM {PERIOD_LINES_SQL} GROUP BY 1 ORDER BY 1
 """
+
+
+def customer_retention(spark: SparkSession, warehouse) -> DataFrame:
+    """How many customers order again, per month since their first order and by month of that order.
+
+    Customers are natural ids.  Lines are reduced to one row per customer and
+    month before anything is compared.
+    """
+    star = as_star(spark, warehouse)
+    lines = in_period(star).groupBy("customerkey", F.trunc("order_date", "month").alias("month")).agg(F.lit(1))
+    known = star.customer.where(F.col("customerid").isNotNull()).select("customerkey", "customerid")
+    active = lines.join(known, "customerkey").select("customerid", "month").distinct()
+    first = active.groupBy("customerid").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = (
+        active.join(first, "customerid")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count("*").alias("customers"))
+    )
+    # One row per month and month since then: the calendar bounds its size.
+    sizes = counts.where("months_since = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return (
+        counts.join(sizes, "cohort_month")
+        .select(
+            "cohort_month",
+            "months_since",
+            "cohort_size",
+            "customers",
+            (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT c.customerid, date_trunc('month', p.date)::DATE AS month
+  FROM fct_sale f JOIN dim_period p ON f.orderdatekey = p.datekey AND p.date IS NOT NULL
+  JOIN dim_customer c ON f.customerkey = c.customerkey AND c.customerid IS NOT NULL
+),
+b AS (SELECT customerid, MIN(month) AS cohort_month FROM a GROUP BY customerid),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM b GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, cohort_size,
+       COUNT(*) AS customers, COUNT(*) / cohort_size AS retention
+FROM a JOIN b USING (customerid) JOIN s USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size ORDER BY cohort_month, months_since
+"""
+
+
+def products_bought_together(spark: SparkSession, warehouse) -> DataFrame:
+    """Pairs of products found in the same order, and how much more often than chance."""
+    star = as_star(spark, warehouse)
+    known = star.product.where(F.col("productid").isNotNull()).select("productkey", "productid")
+    lines = star.fact.where(F.col("orderid").isNotNull()).select("orderid", "productkey").distinct()
+    baskets = lines.join(known, "productkey").select("orderid", "productid").distinct()
+    orders = baskets.agg(F.count_distinct("orderid").alias("all_orders"))
+    popular = baskets.groupBy("productid").agg(F.count("*").alias("orders"))
+    left = baskets.select("orderid", F.col("productid").alias("product_a"))
+    right = baskets.select("orderid", F.col("productid").alias("product_b"))
+    pairs = (
+        left.join(right, "orderid")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_both"))
+    )
+    lift = F.col("orders_both").cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (
+        pairs.join(popular.select(F.col("productid").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(popular.select(F.col("productid").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        # The number of all orders is one row.
+        .join(F.broadcast(orders))
+        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT f.orderid, p.productid FROM fct_sale f
+  JOIN dim_product p ON f.productkey = p.productkey AND p.productid IS NOT NULL WHERE f.orderid IS NOT NULL
+),
+o AS (SELECT productid, COUNT(*) AS orders FROM b GROUP BY productid),
+n AS (SELECT COUNT(DISTINCT orderid) AS n FROM b),
+t AS (
+  SELECT x.productid AS product_a, y.productid AS product_b, COUNT(*) AS orders_both
+  FROM b x JOIN b y ON x.orderid = y.orderid AND x.productid < y.productid GROUP BY ALL
+)
+SELECT product_a, product_b, orders_both, a.orders AS orders_a, c.orders AS orders_b,
+       orders_both::DOUBLE * n / (a.orders::DOUBLE * c.orders) AS lift
+FROM t JOIN o a ON a.productid = product_a JOIN o c ON c.productid = product_b, n
+"""

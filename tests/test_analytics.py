@@ -8,7 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import analytics, reports
+from salesmart.operators.components import linked_components
+from salesmart.plans import analytics, etl, reports
+from salesmart.sources.star import read_star
 from tests.oracle import data_dir, duckdb_rows
 
 
@@ -144,11 +146,24 @@ def test_clusters_assign_every_customer(spark):
     assert result.select("cluster").distinct().count() <= 4
 
 
-def test_classifier_beats_chance_on_held_out_lines(spark):
-    folder = data_dir("sf0.01")
-    metrics = {r["metric"]: r["value"] for r in analytics.loss_line_classifier(spark, folder).collect()}
-    assert metrics["held_out_auc"] > 0.6
-    assert metrics["held_out_accuracy"] >= max(metrics["held_out_loss_share"], 1 - metrics["held_out_loss_share"]) - 0.02
+def test_classifier_beats_a_constant_guess_on_held_out_lines(spark):
+    lines = analytics.loss_line_classifier(spark, data_dir("sf0.01")).collect()
+    share = sum(r["is_loss"] for r in lines) / len(lines)
+    error = sum((r["loss_probability"] - r["is_loss"]) ** 2 for r in lines) / len(lines)
+    assert error <= 0.8 * share * (1 - share)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_extract_lines_get_loss_risks_from_the_saved_model(spark, tmp_path, scale):
+    folder = data_dir(scale)
+    scores = analytics.loss_risk_scores(spark, folder, model_path=str(tmp_path / "model")).collect()
+    _, lines = duckdb_rows(folder, f"SELECT row_id, profit FROM ({etl.LOADED_LINES_SQL}) l")
+    assert sorted(r["row_id"] for r in scores) == sorted(row_id for row_id, _ in lines)
+    risk = {r["row_id"]: r["loss_probability"] for r in scores}
+    known = [(risk[row_id], profit < 0) for row_id, profit in lines if profit is not None]
+    share = sum(loss for _, loss in known) / len(known)
+    assert sum((p - loss) ** 2 for p, loss in known) / len(known) <= 0.8 * share * (1 - share)
+    assert (tmp_path / "model").exists()
 
 
 def test_forecast_holds_up_on_held_out_days(spark):
@@ -169,14 +184,32 @@ def test_sample_does_not_depend_on_shuffle_partitions(spark):
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
 
 
-def test_long_chains_settle_in_few_rounds(spark):
-    from salesmart.operators.components import linked_components
-
-    # A chain made up for the test: row i shares one link with row i - 1 and one with row i + 1.
-    n = 200
-    rows = spark.createDataFrame([(i,) for i in range(n)], "key long")
-    links = spark.createDataFrame(
-        [(i, f"l{i}") for i in range(n)] + [(i, f"l{i + 1}") for i in range(n)], "key long, link string"
-    )
-    result = linked_components(links, rows, "key", max_rounds=24).collect()
+@pytest.mark.parametrize("order", ["rising", "falling after the first"])
+def test_long_chains_form_one_group(spark, order):
+    # A chain made up for the test: each row shares one link with the row before it.
+    n = 500
+    keys = list(range(n)) if order == "rising" else [0, *range(n - 1, 0, -1)]
+    rows = spark.createDataFrame([(key,) for key in keys], "key long")
+    links = [(key, f"l{place + step}") for place, key in enumerate(keys) for step in (0, 1)]
+    result = linked_components(spark.createDataFrame(links, "key long, link string"), rows, "key").collect()
     assert len(result) == n and {r["component"] for r in result} == {0}
+
+
+def test_empty_order_ids_are_counted(spark):
+    star = read_star(spark, data_dir("odd"))
+    fact = star.fact.limit(3).withColumn("orderdatekey", F.lit(20210105))
+    ids = spark.createDataFrame([("",), ("a",), ("b",)], "orderid string")
+    named = fact.limit(1).drop("orderid").crossJoin(ids)
+    counted = analytics.approx_distinct_orders_by_month(spark, star.with_tables(fact=named)).first()
+    assert (counted["lines"], counted["orders"]) == (3, 3)
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    folder = data_dir("sf0.01")
+    sample = lambda: sorted(map(repr, analytics.sample_sales_lines(spark, folder, fraction=0.2, seed=9).collect()))
+    whole = sample()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sample() == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans import insights
+from salesmart.sources.star import read_star
 from tests.oracle import assert_same, data_dir
 
 CASES = [
@@ -13,6 +15,8 @@ CASES = [
     ("discount_band_statement", insights.discount_band_statement, insights.DISCOUNT_BAND_STATEMENT_SQL, True),
     ("new_customers_by_month", insights.new_customers_by_month, insights.NEW_CUSTOMERS_BY_MONTH_SQL, True),
     ("report_by_segment", insights.report_by_segment, insights.REPORT_BY_SEGMENT_SQL, True),
+    ("customer_retention", insights.customer_retention, insights.CUSTOMER_RETENTION_SQL, True),
+    ("products_bought_together", insights.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     ("sales_by_weekday", insights.sales_by_weekday, insights.SALES_BY_WEEKDAY_SQL, True),
 ]
 
@@ -22,3 +26,17 @@ CASES = [
 def test_insight_matches_sql(spark, scale, name, job, sql, ordered):
     folder = data_dir(scale)
     assert_same(job(spark, folder), folder, sql, ordered=ordered)
+
+
+def test_retention_of_three_made_up_customers(spark, tmp_path):
+    star = read_star(spark, data_dir("odd"))
+    days = [(20210105, "2021-01-05"), (20210220, "2021-02-20"), (20210301, "2021-03-01")]
+    # a orders in January and March under two keys, b in January only, c first in February.
+    lines = [(1, 20210105), (2, 20210301), (3, 20210105), (4, 20210220), (4, 20210220), (9, 20210301)]
+    small = star.with_tables(
+        fact=spark.createDataFrame(lines, "customerkey long, orderdatekey int"),
+        period=spark.createDataFrame(days, "datekey int, date string").withColumn("date", F.to_date("date")),
+        customer=spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, None)], "customerkey long, customerid string"),
+    )
+    found = [(str(r[0]), *tuple(r)[1:]) for r in insights.customer_retention(spark, small).collect()]
+    assert found == [("2021-01-01", 0, 2, 2, 1.0), ("2021-01-01", 2, 2, 1, 0.5), ("2021-02-01", 0, 1, 1, 1.0)]

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from salesmart.plans import etl, warehouse
-from salesmart.sources.star import read_star
+from salesmart.plans import etl, reports, warehouse
+from salesmart.sources.star import (
+    current_commit,
+    current_snapshot,
+    fact_year_folders,
+    has_coded_datekeys,
+    read_star,
+    table_path,
+    write_star,
+)
 from tests.oracle import data_dir, duckdb_rows
 
 
@@ -66,9 +75,7 @@ def test_merge_in_place_rewrites_only_touched_years(spark, tmp_path):
     root = str(tmp_path / "wh")
     warehouse.warehouse_load(spark, folder, root)
     before = read_star(spark, root)
-    from salesmart.sources.star import current_commit, fact_year_folders
-
-    old_folders = fact_year_folders(before.fact)
+    old_folders = fact_year_folders(before.fact, table_path(current_snapshot(spark, root), "fct_sale"))
     # Re-send every order of one year, made up for the test from the loaded lines themselves.
     lines = etl.derived_lines(spark, folder)
     year = lines.where(F.col("order_date").isNotNull()).select(F.year("order_date").alias("y")).first()["y"]
@@ -95,3 +102,40 @@ def test_map_reads_shapes_from_the_loaded_warehouse(spark, tmp_path):
     warehouse.warehouse_load(spark, folder, root)
     mapped = dashboard.state_map(spark, root)
     assert mapped.count() > 0 and mapped.where(F.col("geometry").isNotNull()).count() > 0
+
+
+def test_a_load_replaces_plain_tables_in_its_target(spark, tmp_path):
+    folder, target = data_dir("odd"), str(tmp_path / "used")
+    star = read_star(spark, folder)
+    write_star(star.with_tables(fact=star.fact.limit(10)), target)
+    rows = warehouse.warehouse_parquet_roundtrip(spark, folder, target).collect()
+    assert all(row["rows_written"] == row["rows_read"] for row in rows)
+    assert read_star(spark, target).fact.count() == star.fact.count()
+
+
+def test_merge_gives_a_line_one_member_where_tuples_repeat(spark, tmp_path):
+    folder = data_dir("odd")
+    star = read_star(spark, folder)
+    # Made-up second copy of every customer under a new key.
+    again = star.customer.withColumn("customerkey", F.col("customerkey") + 10**15)
+    doubled = star.with_tables(customer=star.customer.unionByName(again))
+    merge = lambda given, name: warehouse.warehouse_incremental_merge(
+        spark, given, str(tmp_path / name), extract_source=folder
+    ).count()
+    assert merge(doubled, "doubled") == merge(star, "single")
+
+
+def test_periods_do_not_need_keys_that_spell_dates(spark):
+    star = read_star(spark, data_dir("odd"))
+    # The same calendar with plain numbers as keys.
+    numbers = star.period.select(F.col("datekey").alias("old"), F.datediff("date", F.lit("2000-01-01")).alias("new"), "date")
+    renamed = star.fact.join(numbers.select("old", "new"), F.col("orderdatekey") == F.col("old"))
+    other = star.with_tables(
+        fact=renamed.withColumn("orderdatekey", F.col("new")).drop("old", "new"),
+        period=numbers.select(F.col("new").alias("datekey"), "date"),
+    )
+    assert has_coded_datekeys(star.period) and not has_coded_datekeys(other.period)
+    other = replace(other, datekeys_coded=has_coded_datekeys(other.period))
+    period = ("2020-01-01", "2020-12-31")
+    assert reports.totals(spark, other, *period).collect() == reports.totals(spark, star, *period).collect()
+    assert reports.totals(spark, star, *period).first()["total_sales"] is not None
