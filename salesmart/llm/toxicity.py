@@ -29,6 +29,8 @@ MOST_TRAINING_ROWS = 20_000
 LEXICON_SIZE = 1000
 # How far, in standard errors, a term's use in toxic documents must exceed its use in others.
 LEXICON_DEVIATIONS = 3.0
+# Least share of toxic documents among those with a lexicon term.
+LEXICON_PURITY = 0.8
 STEM_LENGTHS = (4, 5)
 SECOND_PERSON = frozenset(
     "you your yours u ur tu te toi vous votre vos ton ta tes du dich dir dein deine ihr euch tú usted ustedes tus".split()
@@ -70,7 +72,7 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str) -> list[str]:
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
         .withColumn("deviations", odds / F.sqrt(1 / in_toxic + 1 / in_clean))
-        .where(F.col("deviations") >= LEXICON_DEVIATIONS)
+        .where((F.col("deviations") >= LEXICON_DEVIATIONS) & (F.col("toxic") >= LEXICON_PURITY * F.col("rows")))
     )
     return [row["term"] for row in terms.orderBy(F.desc("deviations"), "term").limit(LEXICON_SIZE).collect()]
 
