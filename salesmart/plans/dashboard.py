@@ -133,6 +133,13 @@ def _with_geometry(spark: SparkSession, df: DataFrame, boundaries: DataFrame) ->
     return df.join(F.broadcast(shapes), "stateabbreviation", "left")
 
 
+def _shapes(spark: SparkSession, warehouse, boundaries: DataFrame | None) -> DataFrame:
+    """The given map shapes, or those stored with the warehouse."""
+    if boundaries is None and isinstance(warehouse, Star):
+        raise ValueError("a loaded star has no map shapes: pass them as `boundaries`")
+    return read_boundaries(spark, warehouse) if boundaries is None else boundaries
+
+
 def state_map(spark: SparkSession, warehouse, start=None, end=None, boundaries: DataFrame | None = None) -> DataFrame:
     """State totals with their boundary shape and a 0-1 intensity, the choropleth's data.
 
@@ -140,8 +147,7 @@ def state_map(spark: SparkSession, warehouse, start=None, end=None, boundaries:
     keeps its row with NULL geometry, and shapes without sales give no row.
     """
     star = as_star(spark, warehouse)
-    if boundaries is None:
-        boundaries = read_boundaries(spark, warehouse)
+    boundaries = _shapes(spark, warehouse, boundaries)
     by_state = summarize(star, ["state", "stateabbreviation"], [total_sales()], start, end)
     mapped = _with_geometry(spark, _scaled(by_state, []), boundaries)
     return sorted_nulls_last(
@@ -164,8 +170,7 @@ FROM s CROSS JOIN b LEFT JOIN state_boundaries g ON g.feature_id = s.stateabbrev
 def state_map_by_year(spark: SparkSession, warehouse, boundaries: DataFrame | None = None) -> DataFrame:
     """The map dataset for every calendar year, scaled within each year."""
     star = as_star(spark, warehouse)
-    if boundaries is None:
-        boundaries = read_boundaries(spark, warehouse)
+    boundaries = _shapes(spark, warehouse, boundaries)
     lines = in_period(star).withColumn("year", F.year("order_date"))
     by_state = summarize_lines(star, lines, ["year", "state", "stateabbreviation"], [total_sales()])
     mapped = _with_geometry(spark, _scaled(by_state, ["year"]), boundaries)

@@ -22,11 +22,24 @@ WHERE dp.date BETWEEN :start AND :end
 
 
 def run_sql(spark: SparkSession, warehouse, text: str, params: dict | None = None) -> DataFrame:
-    """Run `text` over the star's tables with named parameters bound as values."""
-    star = as_star(spark, warehouse)
-    for name, df in star.tables().items():
+    """Run `text` over the star's tables with named parameters bound as values.
+
+    The tables are temporary views only while the text is resolved.  Views
+    that the caller has under these names are put back.
+    """
+    tables = as_star(spark, warehouse).tables()
+    views = {table.name for table in spark.catalog.listTables() if table.isTemporary}
+    own = {name: spark.table(name) for name in tables if name in views}
+    for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text, args=params or {})
+    try:
+        return spark.sql(text, args=params or {})
+    finally:
+        for name in tables:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def parameterized_sql(spark: SparkSession, warehouse, start=None, end=None, text: str = TOTALS_STATEMENT) -> DataFrame:

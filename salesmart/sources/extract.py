@@ -36,9 +36,10 @@ def read_extract_csv(
     `header_map` maps the file's header names to extract field names, e.g.
     `{"Order ID": "order_id", "Sub-Category": "sub_category"}`.  Quoted fields
     may hold commas and doubled quotes.  Every column is read as text, empty
-    fields included, so typing rules stay in one place.  Rows get their line
-    number within the file as `row_id`, the file name as `source_file` unless
-    given, and the read time as `ingested_at`.
+    fields included, so typing rules stay in one place.  Rows get a
+    number made from the file's name and their place in it as `row_id`, so rows
+    of different files can be put together.  `source_file` is the file's name
+    unless given, and `ingested_at` the time of reading.
     """
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header_map])
     raw = (
@@ -51,8 +52,8 @@ def read_extract_csv(
         .csv(path)
     )
     renamed = raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in header_map.items()])
-    numbered = renamed.withColumn("row_id", F.monotonically_increasing_id())
     file_name = F.lit(source_file) if source_file else F.element_at(F.split(F.input_file_name(), "/"), -1)
+    numbered = renamed.withColumn("row_id", F.xxhash64(file_name, F.monotonically_increasing_id()))
     columns = []
     for field in RAW_EXTRACT_SCHEMA.fields:
         if field.name in numbered.columns:

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from salesmart.plans import dashboard, reports
+from salesmart.plans.sql import run_sql
+from salesmart.sources.star import read_star
 from tests.oracle import assert_same, data_dir, duckdb_rows
 
 CASES = [
@@ -78,3 +80,19 @@ def test_geojson_boundaries_read_as_features(spark, tmp_path):
     assert set(rows) == {"IL", "HI"}
     assert rows["IL"]["geometry_type"] == "Polygon" and rows["HI"]["geometry_type"] == "MultiPolygon"
     assert rows["IL"]["name"] == "Illinois" and '"coordinates"' in rows["HI"]["geometry"]
+
+
+def test_maps_of_a_loaded_star_ask_for_shapes(spark):
+    star = read_star(spark, data_dir("odd"))
+    with pytest.raises(ValueError, match="boundaries"):
+        dashboard.state_map(spark, star)
+
+
+def test_sql_leaves_the_callers_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("fct_sale")
+    try:
+        assert run_sql(spark, data_dir("odd"), "SELECT COUNT(*) AS n FROM fct_sale").first()["n"] > 3
+        assert spark.table("fct_sale").count() == 3
+    finally:
+        spark.catalog.dropTempView("fct_sale")
+    assert "dim_period" not in {table.name for table in spark.catalog.listTables()}
