@@ -232,11 +232,11 @@ def fit_toxicity(
         seed=7,
     )
     model.trees = learner.fit(vectors.where("not held"))
-    judged = model.trees.transform(vectors.where("held")).select(
+    unseen = model.trees.transform(vectors.where("held")).select(
         "label", vector_to_array("probability").getItem(1).alias("_raw")
     )
-    if judged.select("label").distinct().count() == 2:
-        model.calibration = IsotonicRegression(featuresCol="_raw", labelCol="label").fit(judged)
+    if unseen.select("label").distinct().count() == 2:
+        model.calibration = IsotonicRegression(featuresCol="_raw", labelCol="label").fit(unseen)
     return model
 
 
