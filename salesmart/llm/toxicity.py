@@ -87,7 +87,7 @@ class _Lexicon(dict):
     def __missing__(self, word: str) -> int:
         known = word in self.terms or any(word[:n] + "*" in self.terms for n in STEM_LENGTHS if len(word) > n)
         kind = 1 if known else 2 if word in SECOND_PERSON else 0
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = kind
         return kind

@@ -20,7 +20,7 @@ LETTERS, DIGITS = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
 WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\s{LETTERS}{DIGITS}]+")
 # Most stretches: one word and the marks behind it.
 MARKED_WORD = re.compile(r"([a-zß-öø-ÿ]+)([,.;:!?|]*)")
-REMEMBERED = 300_000
+REMEMBERED = 75_000
 LONGEST_REMEMBERED = 64
 
 
