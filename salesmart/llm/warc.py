@@ -118,20 +118,26 @@ def url_key(url: str) -> str:
 
 
 def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record, from the stretches between record ends.
+    """Header fields and block of each record, from the stretches between carriage returns.
 
-    A block may hold the record end itself, so stretches are put together
-    until the block has the length its header gives.
+    A block may hold anything, also record ends, so stretches are put together
+    until the block has the length its header gives.  The stretches of a
+    record end hold no field and are passed over.
     """
-    for header in pieces:
-        lines = header.decode("utf-8", "replace").split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-        length, block = int(fields["Content-Length"]), [next(pieces)]
-        size = len(block[0])
-        while size < length:
-            block.append(next(pieces))
-            size += len(RECORD_END) + len(block[-1])
-        yield fields, RECORD_END.encode().join(block)
+    fields: dict[str, str] = {}
+    for piece in pieces:
+        if piece != b"\n":
+            name, separator, value = piece[1:].decode("utf-8", "replace").partition(": ")
+            if separator:
+                fields[name] = value
+        elif fields:
+            length, block = int(fields["Content-Length"]), [next(pieces)[1:]]
+            size = len(block[0])
+            while size < length:
+                block.append(next(pieces))
+                size += 1 + len(block[-1])
+            yield fields, b"\r".join(block)
+            fields = {}
 
 
 def _entry(fields: dict[str, str], block: bytes) -> tuple:
@@ -174,7 +180,8 @@ def read_runs(spark: SparkSession, folder: str) -> DataFrame:
         if run:
             yield finished()
 
-    lines = spark.read.text(folder, lineSep=RECORD_END).select(F.col("value").cast("binary").alias("piece"))
+    # A payload may end in part of a record end.  Only a separator of one byte is found at the same places whatever is around it.
+    lines = spark.read.text(folder, lineSep="\r").select(F.col("value").cast("binary").alias("piece"))
     return lines.mapInArrow(sorted_runs, f"{ENTRY}, run string")
 
 

@@ -47,6 +47,14 @@ def test_made_up_pages_that_look_like_records(spark):
     check(spark, [])
 
 
+def test_payloads_that_run_into_the_record_end(spark):
+    # Made-up payloads that end in parts of a record end, or hold many of them.
+    ends = ["\r\n", "\r\n\r\n", "\r\n\r\n\r\n", "\r", "\n", "\r\n\r", "\n\r\n"]
+    rows = [(n, "http://b.example/x", start + end) for n, (start, end) in enumerate((s, e) for s in ("", "text") for e in ends)]
+    check(spark, rows)
+    check(spark, [(1, "http://b.example/x", "\r\r\n\r\n" * 80_000), (2, "http://b.example/y", "text")])
+
+
 def test_pages_with_missing_values(spark, odd):
     check(spark, [tuple(row) for row in spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "url", "html").collect()])
 
