@@ -25,9 +25,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all documents without near copies."""
-    copies = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(staged(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, that with the smallest id, and all documents without near copies.
+
+    Ids may be missing or repeat, so rows are compared under numbers of their
+    own.  Documents without words are copies only if they share their id or
+    have none.
+    """
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(numbered, key="_row").withColumnRenamed("doc_id", "_row")
+    wordless = F.col("n_shingles") == 0
+    first = (
+        numbered.select("_row", "doc_id")
+        .join(groups, "_row")
+        .groupBy(wordless, F.when(wordless, F.col("doc_id")), F.when(~wordless, F.col("component_id")))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    copies = staged(numbered.select("_row").join(first, "_row", "left_anti"), "near-copies")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,3 +22,14 @@ def test_an_empty_table_passes_through(spark, odd):
     for _, stage in corpus_pipeline.STAGES:
         docs = staged(stage(spark, docs, odd), "test-empty")
         assert docs.count() == 0
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    # Made-up rows: delivered twice, without an id, with one id for two texts, and without words.
+    rows = [(2, "a b c d e f"), (2, "a b c d e f"), (1, "A b c d e f"), (None, "a b c d e f")]
+    rows += [(None, "only here and without id"), (None, "only here and without id"), (3, "one text of the id"), (3, "another")]
+    rows += [(4, ""), (4, ""), (5, None), (None, " "), (None, " ")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    expected = [(1, "A b c d e f"), (None, "only here and without id"), (3, "one text of the id"), (3, "another")]
+    expected += [(4, ""), (5, None), (None, " ")]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
