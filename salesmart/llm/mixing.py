@@ -1,10 +1,10 @@
 """Mixing document sources at tempered weights.
 
 A source's weight is its share of tokens raised to an exponent between 0
-(all sources alike) and 1 (as they come).  The exponent is bisected to the
-flattest mixture that keeps within a limit of repetitions, or to a target
+(all sources alike) and 1 (as they come).  The exponent is bisected to a target
 entropy.  The mixture's budget is the smallest that uses every document, so
-large sources are read once and small ones again and again.
+large sources are read once and small ones again and again, each up to a limit
+of passes.
 
 Each source is dealt into blocks by hash.  Every pass over a source is a new
 permutation of its blocks, and the last, partial pass takes blocks until the
@@ -22,6 +22,9 @@ from salesmart.llm.staging import read_table, staged
 
 BLOCKS = 1024
 BISECTIONS = 30
+MAX_EPOCHS = 1.5
+# Share of the greatest possible entropy that weights reach at least, before passes are limited.
+ENTROPY = 0.95
 
 
 def _unit(*parts: Column | str | int) -> Column:
@@ -30,12 +33,11 @@ def _unit(*parts: Column | str | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def tempered_exponent(sources: DataFrame, max_epochs: float, entropy: float | None = None) -> float:
+def tempered_exponent(sources: DataFrame, max_epochs: float | None, entropy: float) -> float:
     """The exponent for `sources` (`tokens`, one row each), found by bisection.
 
-    With `entropy`, a share of the greatest possible one, it is the largest
-    exponent whose weights reach that entropy.  Without, it is the smallest
-    that repeats no source more than `max_epochs` times.
+    It is the largest whose weights reach `entropy`, a share of the greatest
+    possible one, and give the smallest source `max_epochs` passes, if given.
     """
     largest, count = sources.agg(F.max("tokens"), F.count("*")).first()
     if not count or count == 1:
@@ -44,14 +46,12 @@ def tempered_exponent(sources: DataFrame, max_epochs: float, entropy: float | No
     for _ in range(BISECTIONS):
         middle = (low + high) / 2
         weight = F.pow(F.col("tokens") / largest, F.lit(middle))
-        if entropy is None:
-            epochs = sources.agg(F.max(weight * largest / F.col("tokens"))).first()[0]
-            flatten = epochs <= max_epochs
-        else:
-            total, weighted = sources.agg(F.sum(weight), F.sum(weight * F.ln(weight))).first()
-            flatten = (math.log(total) - weighted / total) < entropy * math.log(count)
+        total, weighted, epochs = sources.agg(
+            F.sum(weight), F.sum(weight * F.ln(weight)), F.max(weight * largest / F.col("tokens"))
+        ).first()
+        flatten = (math.log(total) - weighted / total) < entropy * math.log(count) or epochs < (max_epochs or 1)
         low, high = (low, middle) if flatten else (middle, high)
-    return high if entropy is None else low
+    return low
 
 
 def mix_sources(
@@ -59,7 +59,7 @@ def mix_sources(
     source: str = "source",
     key: str = "doc_id",
     text: str = "text",
-    max_epochs: float = 1.5,
+    max_epochs: float | None = None,
     entropy: float | None = None,
     seed: int = 17,
 ) -> DataFrame:
@@ -70,7 +70,13 @@ def mix_sources(
     source's tokens are counted as its words, at least one for each row; rows
     with a NULL source form a source.  Repeated rows are mixed as they are.
     Columns named `epoch` or `mix_position` are replaced.
+
+    No source is read more than `max_epochs` times, which is 1.5 unless
+    `entropy` is given.  The limit holds for each source by itself, so a tiny
+    source does not keep the others at their raw shares.
     """
+    if entropy is None:
+        max_epochs, entropy = max_epochs or MAX_EPOCHS, ENTROPY
     words = F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1))
     block = F.floor(_unit(F.col(key), seed) * BLOCKS)
     blocks = staged(
@@ -82,9 +88,8 @@ def mix_sources(
     sources = staged(blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")), "sources")
     exponent = tempered_exponent(sources, max_epochs, entropy)
     largest = sources.agg(F.max("tokens")).first()[0] or 1
-    passes = sources.select(
-        F.col("source").alias("of"), F.pow(F.lit(largest) / F.col("tokens"), F.lit(1 - exponent)).alias("passes")
-    )
+    wanted = F.pow(F.lit(largest) / F.col("tokens"), F.lit(1 - exponent))
+    passes = sources.select(F.col("source").alias("of"), F.least(wanted, F.lit(max_epochs)).alias("passes"))
     # The last pass takes blocks in its own order while that brings the source closer to its budget.
     order = Window.partitionBy("source").orderBy(_unit(F.col("block"), F.floor("passes"), seed), "block")
     taken = F.sum("tokens").over(order) - F.col("tokens") / 2

@@ -23,6 +23,13 @@ def test_small_sources_repeat_up_to_the_limit(spark):
         assert abs(stretch["large"] / 2000 - counts["large"] / len(mixed)) < 0.06
 
 
+def test_a_tiny_source_does_not_hold_back_others(spark):
+    sizes = {"large": 20_000, "small": 2000, "tiny": 2}
+    rows = [(n, source, "two words", 9) for source, size in sizes.items() for n in range(size)]
+    counts = Counter(row.source for row in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert counts["large"] == 20_000 and abs(counts["small"] / 2000 - 1.5) < 0.02 and 2 <= counts["tiny"] <= 4
+
+
 def test_target_entropy(spark):
     documents = spark.createDataFrame([(n, "ab"[n % 10 == 0], "w", 0) for n in range(5000)], SCHEMA)
     counts = Counter(row.source for row in mix_sources(documents, entropy=1.0).collect())
