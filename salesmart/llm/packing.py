@@ -82,11 +82,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple]:
     return places
 
 
-def padding_share(counts: dict[int, int], places: list[tuple], capacity: int) -> float:
-    """Share of padding in the planned sequences."""
-    tokens = sum(length * count for length, count in counts.items())
-    sequences = max((first + (end - begin) // copies for _, begin, end, copies, first, _ in places), default=0)
-    return 1 - tokens / (sequences * capacity) if sequences else 0.0
+def sequences_planned(places: list[tuple]) -> int:
+    return max((first + (end - begin) // copies for _, begin, end, copies, first, _ in places), default=0)
 
 
 def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, longest: int, end_id: int) -> DataFrame:
@@ -125,18 +122,24 @@ def pack_documents(
     """One row per piece: where it lies in its document and in which sequence it goes.
 
     Returns `doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
-    offset`.  Remainders are cut further only if more than a share of
-    `padding` would be left otherwise.  NULL and empty texts consist of `end_id` alone; repeated rows
-    are packed once each; an empty table gives an empty result.
+    offset`.  Remainders are cut further only if that saves sequences and more
+    than a share of `padding` of them could be saved.  NULL and empty texts
+    consist of `end_id` alone; repeated rows are packed once each; an empty
+    table gives an empty result.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     # Whole remainders keep documents together.  Where their lengths do not combine well, shorter cuts do.
+    sequences = None
     for longest in (capacity, capacity // 4, capacity // 16):
-        pieces = staged(cut_pieces(texts, vocabulary, capacity, longest, end_id), "pieces")
-        counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-        plan = plan_sequences(counts, capacity)
-        if padding_share(counts, plan, capacity) <= padding:
+        cut = staged(cut_pieces(texts, vocabulary, capacity, longest, end_id), "pieces")
+        found = {row["length"]: row["count"] for row in cut.groupBy("length").count().collect()}
+        planned = plan_sequences(found, capacity)
+        if sequences is None or sequences_planned(planned) < sequences:
+            pieces, counts, plan, sequences = cut, found, planned, sequences_planned(planned)
+        # The last sequence may stay partly filled, however the others are packed.
+        least = -(-sum(length * count for length, count in found.items()) // capacity)
+        if sequences - least <= padding * sequences:
             break
     places = spark.createDataFrame(plan, PLACES)
 

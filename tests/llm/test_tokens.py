@@ -80,3 +80,10 @@ def test_packing_places_every_id_once(spark, library, texts):
     assert all(length <= 2048 for length in filled.values())
     if len(texts) == 60:
         assert sum(filled.values()) > 0.95 * 2048 * len(filled)
+
+
+def test_documents_are_cut_only_where_that_saves_sequences(spark):
+    # Two documents fill most of one sequence each, and no cut makes do with fewer than two.
+    for texts in (["the quick brown fox " * 275], ["the quick brown fox " * 400] * 2):
+        documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+        assert pack_documents(documents, default_vocabulary()).count() == len(texts)
