@@ -52,13 +52,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources up to one and a half times."""
-    return mix_sources(docs).select(*docs.columns)
+    """All documents, those of small sources up to one and a half times, in mixed order."""
+    return mix_sources(docs).orderBy("mix_position").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their places in sequences of at most 2048 tokens."""
-    return pack_documents(docs, default_vocabulary())
+    """Pieces of documents with their places in sequences of at most 2048 tokens, in the order of the written table."""
+    # Written files are numbered in order, and a large one is read in blocks.
+    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
+    part = F.shiftleft(F.coalesce(file, F.lit(0)), 40) + F.greatest(F.input_file_block_start(), F.lit(0))
+    return pack_documents(docs, default_vocabulary(), part=part)
 
 
 STAGES = [

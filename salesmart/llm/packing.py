@@ -15,15 +15,14 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.staging import read_table, staged
 from salesmart.llm.word_encoder import default_vocabulary, word_encoder
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part long, arrival long"
 PLACES = "length long, first_rank long, last_rank long, copies long, first_sequence long, first_offset long"
-ROWS_PER_SLICE = 200_000
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -94,18 +93,19 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, longest: in
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            doc_ids, parts, arrivals = (batch.column(n).to_pylist() for n in (0, 2, 3))
+            for doc_id, text, part, arrival in zip(doc_ids, batch.column(1), parts, arrivals):
                 ids = memoryview(encoder.encode(text.as_py()) + end)
                 total = len(ids) // 4
                 full = total - total % capacity
                 starts = [*range(0, full, capacity), *range(full, total, longest)]
                 for start, stop in zip(starts, [*starts[1:], total]):
                     piece = ids[4 * start : 4 * stop]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
-            columns = zip(*rows) if rows else [[]] * 5
+                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, part, arrival))
+            columns = zip(*rows) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, pa.int64()) for column in columns],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "arrival"],
             )
 
     return documents.mapInArrow(cut, PIECES)
@@ -118,6 +118,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 1,
     padding: float = 0.01,
+    part: Column | None = None,
 ) -> DataFrame:
     """One row per piece: where it lies in its document and in which sequence it goes.
 
@@ -126,9 +127,18 @@ def pack_documents(
     than a share of `padding` of them could be saved.  NULL and empty texts
     consist of `end_id` alone; repeated rows are packed once each; an empty
     table gives an empty result.
+
+    Pieces of equal length fill sequences in the order in which their rows
+    arrive.  Where that is not the order of the table, as tasks may read its
+    files in any order, the number `part` says which rows come first.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col(text).alias("text"),
+        (F.lit(0) if part is None else part).cast("long").alias("part"),
+        F.monotonically_increasing_id().alias("arrival"),
+    )
     # Whole remainders keep documents together.  Where their lengths do not combine well, shorter cuts do.
     sequences = None
     for longest in (capacity, capacity // 4, capacity // 16):
@@ -143,19 +153,18 @@ def pack_documents(
             break
     places = spark.createDataFrame(plan, PLACES)
 
-    # Pieces of one length may be a large share of all, so they are ranked in slices of bounded size.
-    slices = 1 + sum(counts.values()) // ROWS_PER_SLICE
-    sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(slices)))
-    earlier = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Pieces of one length may be a large share of all, so they are ranked within what one task read of one part.
+    sliced = pieces.withColumn("task", F.shiftright("arrival", 33))
+    earlier = Window.partitionBy("length").orderBy("part", "task").rowsBetween(Window.unboundedPreceding, -1)
     before = (
-        sliced.groupBy("length", "slice")
+        sliced.groupBy("length", "part", "task")
         .count()
-        .select("length", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+        .select("length", "part", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     )
-    within = Window.partitionBy("length", "slice").orderBy("doc_id", "start", "ids_crc32")
+    within = Window.partitionBy("length", "part", "task").orderBy("arrival", "start")
     ranked = (
         sliced.withColumn("position", F.row_number().over(within) - 1)
-        .join(before, ["length", "slice"])
+        .join(before, ["length", "part", "task"])
         .withColumn("rank", F.col("before") + F.col("position"))
     )
     # At most a few places for each possible length: a fixed size, whatever the number of documents.

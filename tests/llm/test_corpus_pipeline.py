@@ -1,6 +1,7 @@
 """The corpus pipeline stage by stage."""
 
 import corpus_pipeline
+from salesmart.llm.mixing import mix_sources
 from salesmart.llm.staging import read_table, staged
 
 
@@ -33,3 +34,16 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     expected = [(1, "A b c d e f"), (None, "only here and without id"), (3, "one text of the id"), (3, "another")]
     expected += [(4, ""), (5, None), (None, " ")]
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
+def test_sequences_follow_the_mixed_order(spark):
+    rows = [(n, "ab"[n % 5 == 0], "one two three") for n in range(3000)]
+    docs = staged(spark.createDataFrame(rows, "doc_id long, source string, text string"), "test-documents")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = staged(corpus_pipeline.repeat_small_sources(spark, docs, ""), "test-mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mixed.inputFiles()) > 1
+    packed = corpus_pipeline.pack(spark, mixed, "").orderBy("sequence_id", "offset").collect()
+    assert [row.doc_id for row in packed] == [row.doc_id for row in mix_sources(docs).orderBy("mix_position").collect()]
