@@ -10,16 +10,16 @@ own folder and return what was written, row counts only.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from salesmart.functions.dates import month_start
 from salesmart.functions.formatting import money_text
-from salesmart.functions.measures import STATEMENT_COLUMNS, statement_measures, total_sales
-from salesmart.operators.period import as_date, calendar_role, in_period
-from salesmart.operators.summarize import sorted_nulls_last, summarize, summarize_lines
+from salesmart.functions.measures import STATEMENT_COLUMNS, Measure, statement_measures, total_sales
+from salesmart.operators.period import as_date, in_period
+from salesmart.operators.summarize import attach_attributes, sorted_nulls_last, summarize, summarize_lines
 from salesmart.plans import reports
 from salesmart.schema import TOTAL, Star
 from salesmart.session import checkpoint_dir, in_parallel, scratch_path
@@ -45,7 +45,11 @@ PACK_REPORTS = [
 
 def totals_formatted(spark: SparkSession, warehouse, start=None, end=None) -> DataFrame:
     """The three period totals as display text, e.g. `1,234,567.50`; NULL stays NULL."""
-    return reports.totals(spark, warehouse, start, end).select(
+    return formatted_totals(reports.totals(spark, warehouse, start, end))
+
+
+def formatted_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
         money_text(F.col("total_sales")).alias("sales_text"),
         money_text(F.col("total_cost")).alias("cost_text"),
         money_text(F.col("total_profit")).alias("profit_text"),
@@ -420,10 +424,60 @@ FROM r WHERE rank <= 10
 # ---------------------------------------------------------------- report packs
 
 
-def period_reports(spark: SparkSession, warehouse, start=None, end=None) -> dict[str, DataFrame]:
-    """The twelve reports of one dashboard page as lazy DataFrames, all planned on one star."""
-    star = as_star(spark, warehouse)
-    return {name: getattr(reports, name)(spark, star, start, end) for name in PACK_REPORTS}
+# What the shared sums of a pack are grouped by, and Spark's number for each grouping: a bit for every key left out.
+PACK_KEYS = ["order_date", "customerkey", "productkey", "regionkey"]
+PACK_GROUPINGS = {0b0111: ["order_date"], 0b1011: ["customerkey"], 0b1100: ["productkey", "regionkey"]}
+
+
+def shared_sums(lines: DataFrame, by: list[str]) -> DataFrame:
+    """The statement measures of `lines` per order date, per customer, and per product and location.
+
+    One pass over the lines gives all three, stored once; `grouping` tells
+    them apart.  Sums are combined map-side and have one row per key at most.
+    """
+    sums = lines.groupingSets([[*by, *keys] for keys in PACK_GROUPINGS.values()], *by, *PACK_KEYS).agg(
+        F.grouping_id().cast("int").alias("grouping"), *[m.partial for m in statement_measures()]
+    )
+    path = scratch_path(lines.sparkSession, "report-sums")
+    sums.write.partitionBy("grouping").parquet(path)
+    return lines.sparkSession.read.schema(sums.schema).parquet(path)
+
+
+def period_reports(star: Star, start=None, end=None, by: dict[str, Column] | None = None) -> dict[str, DataFrame]:
+    """The twelve reports of one dashboard page, planned on one star.
+
+    The fact is read twice, however many reports there are: once for the sums
+    that the grouped reports share, and once by the detailed lines.  `by` adds
+    group keys made from the order date, such as the year, in front of each
+    report's own.
+    """
+    extra = list(by or {})
+    sums = shared_sums(in_period(star, start, end).withColumns(by or {}), extra)
+    sales, number, discount, profit, cost = statement_measures()
+    statement = [sales, number, discount, profit, cost]
+
+    def report(attributes: list[str], measures: list[Measure], grouping: int = 0b1100) -> DataFrame:
+        joined = attach_attributes(star, sums.where(F.col("grouping") == grouping), attributes)
+        keys = [*extra, *attributes]
+        return sorted_nulls_last(joined.groupBy(*keys).agg(*[m.final for m in measures]), keys)
+
+    segments = report(["segment"], [sales], 0b1011)
+    return {
+        "totals": sums.where(F.col("grouping") == 0b0111).groupBy(*extra).agg(*[m.final for m in (sales, cost, profit)]),
+        "sales_by_date": report(["order_date"], [sales], 0b0111),
+        "sales_by_state": report(["state", "stateabbreviation"], [sales]),
+        "sales_by_customersegment": segments.select(*extra, "total_sales", F.col("segment").alias("customer_segment")),
+        "sales_by_category": report(["category"], [number]),
+        "cost_by_category": report(["category"], [cost]),
+        "detailed_sales": reports.detailed_lines(star, start, end).withColumns(by or {}),
+        "report_by_subcategory": report(["subcategory"], statement),
+        "report_by_product": report(["productid", "productname"], statement).orderBy(
+            *[F.col(key).asc_nulls_last() for key in (*extra, "productname", "productid")]
+        ),
+        "report_by_product_city": report(["productid", "productname", "city", "state"], statement),
+        "report_by_product_state": report(["productid", "productname", "state", "stateabbreviation"], statement),
+        "report_by_product_region": report(["productid", "productname", "region"], statement),
+    }
 
 
 def _publish(reports_by_name: dict[str, DataFrame], target: str) -> list[tuple[str, int]]:
@@ -449,18 +503,14 @@ PACK_SCHEMA = "report string, row_count bigint"
 def dashboard_report_pack(spark: SparkSession, warehouse, start=None, end=None, target: str | None = None) -> DataFrame:
     """Publish the twelve period reports, or nothing when the period has no sales.
 
-    The guard runs first.  All reports are planned on one `Star`, whose file
-    listing is fixed when it is read, so they describe the same load.
-    Each report reads only the columns it needs; the fact is not cached, as a
-    long period can be far larger than executor memory.
+    The guard comes first, on the totals that the reports share.  All reports
+    are planned on one `Star`, whose file listing is fixed when it is read, so
+    they describe the same load.
     """
-    star = as_star(spark, warehouse)
-    status = reports.period_status(spark, star, start, end).first()
-    if not status["has_data"]:
+    pack = period_reports(as_star(spark, warehouse), start, end)
+    if not pack["totals"].where(_guard()).count():
         return spark.createDataFrame([], PACK_SCHEMA)
-    target = target or scratch_path(spark, "report-pack")
-    counts = _publish(period_reports(spark, star, start, end), target)
-    return spark.createDataFrame(counts, PACK_SCHEMA)
+    return spark.createDataFrame(_publish(pack, target or scratch_path(spark, "report-pack")), PACK_SCHEMA)
 
 
 def dashboard_default_page(spark: SparkSession, warehouse, target: str | None = None) -> DataFrame:
@@ -470,85 +520,44 @@ def dashboard_default_page(spark: SparkSession, warehouse, target: str | None =
     bounds = reports.max_min_date(spark, star)
     rows = _publish({"max_min_date": bounds}, target)
     start, end = bounds.first()
-    status = reports.period_status(spark, star, start, end).first()
-    if not status["has_data"]:
+    pack = period_reports(star, start, end)
+    if not pack["totals"].where(_guard()).count():
         rows.append(("period_status", 1))
         return spark.createDataFrame(rows, PACK_SCHEMA)
-    rows += _publish({"totals_formatted": totals_formatted(spark, star, start, end)}, target)
-    rows += _publish(period_reports(spark, star, start, end), target)
+    rows += _publish({"totals_formatted": formatted_totals(pack["totals"]), **pack}, target)
     return spark.createDataFrame(rows, PACK_SCHEMA)
 
 
-def _yearly_reports(spark: SparkSession, star: Star) -> dict[str, DataFrame]:
-    """The twelve pack reports for every calendar year at once, keyed by `year` first."""
-    lines = in_period(star).withColumn("year", F.year("order_date"))
-    statement = statement_measures()
-
-    def by(attributes, measures):
-        return summarize_lines(star, lines, ["year", *attributes], measures)
-
-    detailed = (
-        lines.join(calendar_role(star, "ship"), "shipdatekey")
-        .join(star.customer, "customerkey")
-        .join(star.product, "productkey")
-        .join(star.region, "regionkey")
-        .join(star.shipmode, "shipmodekey")
-        .select("year", *reports.DETAILED_COLUMNS)
-    )
-    return {
-        "totals": _money_totals(lines, "year"),
-        "sales_by_date": by(["order_date"], [total_sales()]),
-        "sales_by_state": by(["state", "stateabbreviation"], [total_sales()]),
-        "sales_by_customersegment": by(["segment"], [total_sales()]),
-        "sales_by_category": by(["category"], [statement[1]]),
-        "cost_by_category": by(["category"], [statement[4]]),
-        "detailed_sales": detailed,
-        "report_by_subcategory": by(["subcategory"], statement),
-        "report_by_product": by(["productid", "productname"], statement),
-        "report_by_product_city": by(["productid", "productname", "city", "state"], statement),
-        "report_by_product_state": by(["productid", "productname", "state", "stateabbreviation"], statement),
-        "report_by_product_region": by(["productid", "productname", "region"], statement),
-    }
-
-
 def report_pack_by_year(spark: SparkSession, warehouse, target: str | None = None) -> DataFrame:
     """The report pack of every calendar year, each year published to its own folder.
 
     Each report is computed once for all years with `year` as an extra group
     key and written partitioned by year, so the number of Spark jobs does not
-    grow with the number of years.  Years failing the guard are left out.
+    grow with the number of years.  Years failing the guard are left out; a
+    report without rows in another year counts 0.
     """
     star = as_star(spark, warehouse)
     target = target or scratch_path(spark, "report-pack-by-year")
-    years = star.period.where(F.col("date").isNotNull()).select(F.year("date").alias("year")).distinct()
-    yearly_totals = years.join(
-        _money_totals(in_period(star).withColumn("year", F.year("order_date")), "year"), "year", "left"
-    )
+    pack = period_reports(star, by={"year": F.year("order_date")})
     # One row per calendar year: a small, bounded table, computed once for all reports.
     checkpoint_dir(spark)
-    good_years = F.broadcast(yearly_totals.where(_guard()).select("year").checkpoint())
+    good_years = F.broadcast(pack["totals"].where(_guard()).select("year").checkpoint())
 
     def publish(name: str, df: DataFrame):
         def action():
             path = f"{target.rstrip('/')}/{name}"
-            df.join(good_years, "year").write.mode("overwrite").partitionBy("year").parquet(path)
-            try:
-                written = spark.read.parquet(path).groupBy("year").count()
-            except AnalysisException:
-                # No year passed the guard, so the report folder holds no data files.
-                return None
-            return written.select(
-                F.col("year").cast("int"), F.lit(name).alias("report"), F.col("count").alias("row_count")
-            )
+            kept = df.join(good_years, "year")
+            kept.write.mode("overwrite").partitionBy("year").parquet(path)
+            # The declared schema reads a folder without data files too.
+            written = spark.read.schema(kept.schema).parquet(path).groupBy("year").count()
+            return written.select("year", F.lit(name).alias("report"), "count")
 
         return action
 
-    counts = [
-        c for c in in_parallel([publish(n, df) for n, df in _yearly_reports(spark, star).items()]) if c is not None
-    ]
-    if not counts:
-        return spark.createDataFrame([], "year int, report string, row_count bigint")
-    result = counts[0]
-    for df in counts[1:]:
-        result = result.unionByName(df)
-    return result.orderBy("year", "report")
+    written = functools.reduce(DataFrame.unionByName, in_parallel([publish(n, df) for n, df in pack.items()]))
+    expected = good_years.select("year", F.explode(F.array(*map(F.lit, PACK_REPORTS))).alias("report"))
+    return (
+        expected.join(written, ["year", "report"], "left")
+        .select("year", "report", F.coalesce("count", F.lit(0)).alias("row_count"))
+        .orderBy("year", "report")
+    )

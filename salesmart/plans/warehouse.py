@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import datekey
@@ -182,13 +182,41 @@ def _extend_calendar(period: DataFrame, lines: DataFrame) -> DataFrame:
     return period.unionByName(missing)
 
 
+def _without_replaced(existing: DataFrame, loaded: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """`existing` fact rows less one for each equal row of `loaded`, equal in values and dimension attributes.
+
+    Members with the same attributes count as one, known by their smallest key,
+    which is the key that loaded rows have.  Equal rows are counted before they
+    meet, so very common ones stay few.
+    """
+    keys = [key for key, _ in etl.DIMENSIONS.values()]
+    counted = existing.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("rows"))
+    for name, (key, tuple_map) in etl.DIMENSIONS.items():
+        same = dims[name].groupBy(*tuple_map).agg(F.min(key).alias(f"same_{key}"), F.collect_set(key).alias(key))
+        same = same.where(F.size(key) > 1).select(F.explode(key).alias(key), f"same_{key}")
+        counted = counted.join(same, key, "left").withColumn(f"same_{key}", F.coalesce(f"same_{key}", key))
+    loaded = loaded.groupBy(*FACT_COLUMNS).agg((-F.count("*")).alias("rows"))
+    loaded = loaded.select(
+        *[F.lit(None).cast("long").alias(name) if name in keys else F.col(name) for name in FACT_COLUMNS],
+        "rows",
+        *[F.col(key).alias(f"same_{key}") for key in keys],
+    )
+    values = [f"same_{name}" if name in keys else name for name in FACT_COLUMNS]
+    # Loaded rows come first with a negative count; what they leave over is what stays.
+    in_turn = Window.partitionBy(*values).orderBy("rows", *keys).rowsBetween(Window.unboundedPreceding, 0)
+    left = F.greatest(F.least(F.sum("rows").over(in_turn), "rows"), F.lit(0)).cast("int")
+    remaining = counted.unionByName(loaded).withColumn("left", left).where("left > 0")
+    return remaining.select(*FACT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("left"))).alias("copy")).drop("copy")
+
+
 def merge_extract(star: Star, lines: DataFrame) -> tuple[Star, DataFrame]:
     """Upsert loaded lines into a star; returns the merged star and its fact with `origin`.
 
-    A loaded order id replaces every existing fact row with that id; other
-    rows stay, NULL ids and duplicates included.  Loaded lines without an
-    order id are added unless identical rows already hold them, so merging
-    the same lines again changes nothing more.
+    A loaded order id replaces every existing fact row with that id.  A loaded
+    line without an order id replaces one existing row without one that has
+    the same dates, dimension attributes and measures, if there is any left.
+    All other rows stay, duplicates included.  Merging the same lines again
+    therefore changes nothing.
     """
     dims = {}
     keyed = lines
@@ -210,14 +238,13 @@ def merge_extract(star: Star, lines: DataFrame) -> tuple[Star, DataFrame]:
         "cost",
     )
     resent = lines.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("orderid")).distinct()
-    kept = star.fact.select(*FACT_COLUMNS).join(resent, "orderid", "left_anti")
-    # A line without an order id cannot replace anything by id; it is added
-    # only as far as an identical row is not already there, so merging the
-    # same extract again adds nothing.
-    anonymous = loaded.where(F.col("orderid").isNull())
-    anonymous_new = anonymous.exceptAll(kept.where(F.col("orderid").isNull()))
-    appended = loaded.where(F.col("orderid").isNotNull()).unionByName(anonymous_new)
-    fact = kept.withColumn("origin", F.lit("kept")).unionByName(appended.withColumn("origin", F.lit("loaded")))
+    existing = star.fact.select(*FACT_COLUMNS)
+    named = existing.where(F.col("orderid").isNotNull()).join(resent, "orderid", "left_anti")
+    nameless = _without_replaced(
+        existing.where(F.col("orderid").isNull()), loaded.where(F.col("orderid").isNull()), dims
+    )
+    kept = named.unionByName(nameless)
+    fact = kept.withColumn("origin", F.lit("kept")).unionByName(loaded.withColumn("origin", F.lit("loaded")))
     merged = Star(
         fact=fact.select(*FACT_COLUMNS),
         period=_extend_calendar(star.period, lines),
@@ -308,13 +335,11 @@ def _publish_touched_years(
     year = F.floor(F.col("orderdatekey") / 10000).cast("int")
     resent = lines.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("orderid")).distinct()
     replaced_years = star.fact.join(resent, "orderid", "left_semi").select(F.col(ORDER_YEAR).alias("y"))
+    # A row without an order id has the dates of the loaded one that replaces it.
     loaded_years = fact.where(F.col("origin") == "loaded").select(year.alias("y"))
     years = [r["y"] for r in replaced_years.unionByName(loaded_years).distinct().collect()]
-    kept = star.fact.where(F.col(ORDER_YEAR).isin([y for y in years if y is not None]) | (
-        F.col(ORDER_YEAR).isNull() & F.lit(None in years)
-    )).join(resent, "orderid", "left_anti")
-    appended = fact.where(F.col("origin") == "loaded").select(*FACT_COLUMNS, year.alias(ORDER_YEAR))
-    rows = kept.select(*FACT_COLUMNS, ORDER_YEAR).unionByName(appended)
+    touched = F.col(ORDER_YEAR).isin([y for y in years if y is not None]) | (F.col(ORDER_YEAR).isNull() & F.lit(None in years))
+    rows = fact.select(*FACT_COLUMNS, year.alias(ORDER_YEAR)).where(touched)
     commit = current_commit(spark, root)
     previous = json.loads(commit["fact_years"]) if commit["fact_years"] else fact_year_folders(
         star.fact, table_path(current_snapshot(spark, root), "fct_sale")

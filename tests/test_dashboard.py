@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from salesmart.plans import dashboard, reports
 from salesmart.plans.sql import run_sql
 from salesmart.sources.star import read_star
-from tests.oracle import assert_same, data_dir, duckdb_rows
+from tests.oracle import assert_same, data_dir, duckdb_rows, normalized
 
 CASES = [
     ("totals_formatted", dashboard.totals_formatted, dashboard.TOTALS_FORMATTED_SQL),
@@ -37,8 +35,34 @@ def test_report_pack_counts_match_reports(spark, tmp_path):
     pack = {r["report"]: r["row_count"] for r in dashboard.dashboard_report_pack(spark, folder, target=str(tmp_path)).collect()}
     assert set(pack) == set(dashboard.PACK_REPORTS)
     for name in dashboard.PACK_REPORTS:
-        assert pack[name] == getattr(reports, name)(spark, folder).count(), name
-        assert os.path.isdir(tmp_path / name)
+        report = getattr(reports, name)(spark, folder)
+        published = spark.read.parquet(str(tmp_path / name))
+        assert published.columns == report.columns, name
+        rows = normalized(map(tuple, report.collect()))
+        assert pack[name] == len(rows) and normalized(map(tuple, published.collect())) == rows, name
+
+
+def test_a_pack_reads_the_fact_twice(spark):
+    pack = dashboard.period_reports(read_star(spark, data_dir("odd")), "2020-01-01", "2021-12-31")
+    readers = [name for name, df in pack.items() if "fct_sale" in "".join(df.inputFiles())]
+    # The shared sums were one pass; only the detailed lines start from the fact again.
+    assert readers == ["detailed_sales"]
+
+
+def test_reports_without_rows_count_zero_in_each_year(spark, tmp_path):
+    star = read_star(spark, data_dir("odd"))
+    star = star.with_tables(shipmode=star.shipmode.where("false"))
+    counts = dashboard.report_pack_by_year(spark, star, str(tmp_path / "years")).where("year = 2021").collect()
+    single = dashboard.dashboard_report_pack(spark, star, "2021-01-01", "2021-12-31", str(tmp_path / "single")).collect()
+    assert {row.report: row.row_count for row in counts} == {row.report: row.row_count for row in single}
+    assert len(counts) == 12 and ("detailed_sales", 0) in {(row.report, row.row_count) for row in counts}
+
+
+def test_a_year_that_nets_to_zero_has_no_pack(spark):
+    star = read_star(spark, data_dir("odd"))
+    empty = star.with_tables(fact=star.fact.where("false"))
+    assert dashboard.report_pack_by_year(spark, empty).count() == 0
+    assert dashboard.dashboard_report_pack(spark, empty).count() == 0
 
 
 def test_report_pack_by_year_matches_single_years(spark, tmp_path):

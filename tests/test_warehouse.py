@@ -58,7 +58,7 @@ def test_merge_replaces_resent_orders_and_is_idempotent(spark, tmp_path):
     merged = read_star(spark, str(tmp_path / "m1"))
     twice = warehouse.warehouse_incremental_merge(spark, str(tmp_path / "m1"), str(tmp_path / "m2"), extract_source=folder)
     assert once.count() == twice.count()
-    assert once.drop("origin").exceptAll(twice.drop("origin")).count() == 0
+    assert once.exceptAll(twice).count() == 0
     loaded_ids = once.where(F.col("origin") == "loaded").select("orderid").where(F.col("orderid").isNotNull()).distinct()
     kept_with_loaded_id = once.where(F.col("origin") == "kept").join(loaded_ids, "orderid").count()
     assert kept_with_loaded_id == 0
@@ -70,6 +70,27 @@ def test_merge_replaces_resent_orders_and_is_idempotent(spark, tmp_path):
         assert after.select(key).distinct().count() == after.count(), name
 
 
+def test_a_line_without_order_id_replaces_one_equal_row(spark, tmp_path):
+    folder = str(tmp_path / "extract")
+    raw = spark.read.parquet(f"{data_dir('odd')}/order_lines.parquet")
+    # Made-up deliveries in which every line has lost its order id.
+    raw.withColumn("order_id", F.lit(None).cast("string")).write.parquet(f"{folder}/order_lines.parquet")
+    spark.read.parquet(f"{data_dir('odd')}/state_codes.parquet").write.parquet(f"{folder}/state_codes.parquet")
+    star = read_star(spark, data_dir("odd"))
+    lines = etl.derived_lines(spark, folder)
+    merge = lambda given: warehouse.merge_extract(given, lines)[1].groupBy("origin").count().collect()
+    loaded, before = lines.count(), star.fact.count()
+    merged, _ = warehouse.merge_extract(star, lines)
+    # Two more copies of each loaded row, under other keys with the same attributes.
+    again = merged.customer.withColumn("customerkey", F.col("customerkey") + 10**15)
+    copies = warehouse.merge_extract(star.with_tables(fact=star.fact.where("false")), lines)[0].fact
+    moved = copies.withColumn("customerkey", F.col("customerkey") + 10**15)
+    crowded = merged.with_tables(fact=merged.fact.unionByName(copies).unionByName(moved), customer=merged.customer.unionByName(again))
+    assert dict(merge(star)) == {"kept": before, "loaded": loaded}
+    assert dict(merge(merged)) == {"kept": before, "loaded": loaded}
+    assert dict(merge(crowded)) == {"kept": before + 2 * loaded, "loaded": loaded}
+
+
 def test_merge_in_place_rewrites_only_touched_years(spark, tmp_path):
     folder = data_dir("odd")
     root = str(tmp_path / "wh")
