@@ -281,8 +281,11 @@ def build_dimension(lines: DataFrame, key: str, tuple_map: dict[str, str]) -> Da
     return members.select(member_key(*tuple_map).alias(key), *tuple_map)
 
 
-def build_fact(lines: DataFrame) -> DataFrame:
-    """Each loaded line with its six keys and measures; identical lines are all kept."""
+def build_fact(lines: DataFrame, **given: Column) -> DataFrame:
+    """Each loaded line with its six keys and measures; identical lines are all kept.
+
+    Keys are those of `build_dimension`, except for the `given` ones.
+    """
     keyed = lines.select(
         F.col("order_id").alias("orderid"),
         datekey(F.col("order_date")).alias("orderdatekey"),
@@ -296,9 +299,11 @@ def build_fact(lines: DataFrame) -> DataFrame:
         "discount",
         "profit",
         "cost",
+        *[column.alias(f"_given_{key}") for key, column in given.items()],
     )
     keys = [
-        F.xxhash64(F.to_json(F.col(f"_{key}"))).alias(key) for key, _ in DIMENSIONS.values()
+        (F.col(f"_given_{key}") if key in given else F.xxhash64(F.to_json(F.col(f"_{key}")))).alias(key)
+        for key, _ in DIMENSIONS.values()
     ]
     return keyed.select(
         "orderid",

@@ -7,13 +7,20 @@ when nothing is summed) and aggregate by key before joining attributes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import month_start
 from salesmart.functions.measures import STATEMENT_COLUMNS, Measure, line_count, statement_measures
 from salesmart.operators.period import calendar_role, in_period
 from salesmart.operators.summarize import sorted_nulls_last, summarize, summarize_lines
+from salesmart.plans import etl
+from salesmart.plans.dashboard import resolve_period
 from salesmart.plans.reports import PERIOD_LINES_SQL, STATEMENT_SQL, _statement_sql
+from salesmart.schema import TOTAL
+from salesmart.sources.extract import read_extract
 from salesmart.sources.star import as_star
 
 
@@ -230,3 +237,93 @@ SELECT product_a, product_b, orders_both, a.orders AS orders_a, c.orders AS orde
        orders_both::DOUBLE * n / (a.orders::DOUBLE * c.orders) AS lift
 FROM t JOIN o a ON a.productid = product_a JOIN o c ON c.productid = product_b, n
 """
+
+
+def month_close_restatement(spark: SparkSession, source, close_after_days: int = 7) -> DataFrame:
+    """How each order month's sales changed after the month was closed, through late, corrected and withdrawn lines.
+
+    A month closes at the end of the `close_after_days`th day after its last
+    day.  A version of a line is the chosen one from its own arrival until the
+    next version's, so one look at the next arrival tells whether it counted
+    when its month closed; no cut-off needs a pass of its own.  Copies are
+    dropped before the versions of a line meet.
+    """
+    raw = source if isinstance(source, DataFrame) else read_extract(spark, source)
+    typed = etl.typed_extract(raw)
+    versions = typed.groupBy("row_id", "ingested_at", "source_file").agg(
+        *[F.any_value(name).alias(name) for name in ("order_date", "sales", "is_valid")]
+    )
+    following = F.lead(F.to_date("ingested_at")).over(Window.partitionBy("row_id").orderBy("ingested_at", "source_file"))
+    closing = F.date_add(F.last_day("order_date"), close_after_days)
+    dated = versions.withColumn("following", following).where(F.col("is_valid") & F.col("order_date").isNotNull())
+    amount = F.coalesce("sales", F.lit(0)).cast(TOTAL)
+    in_time = (F.to_date("ingested_at") <= closing) & (F.col("following").isNull() | (F.col("following") > closing))
+    lines = (
+        dated.groupBy("row_id", month_start(F.col("order_date")).alias("month"))
+        .agg(F.sum(F.when(in_time, amount)).alias("closed"), F.sum(F.when(F.col("following").isNull(), amount)).alias("current"))
+        .where("closed is not null or current is not null")
+    )
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL).alias(name)
+    return (
+        lines.groupBy("month")
+        .agg(
+            total(F.col("closed"), "closed_sales"),
+            total(F.when(F.col("closed").isNull(), F.col("current")), "added_sales"),
+            total(F.when(F.col("current").isNull(), F.col("closed")), "removed_sales"),
+            total(F.col("current") - F.col("closed"), "corrected_sales"),
+            total(F.col("current"), "current_sales"),
+        )
+        .orderBy("month")
+    )
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH t AS ({etl.TYPED_EXTRACT_SQL}),
+m AS (SELECT DISTINCT date_trunc('month', order_date)::DATE AS month FROM t WHERE order_date IS NOT NULL),
+c AS (SELECT m.month, t.*, row_number() OVER (PARTITION BY m.month, row_id ORDER BY ingested_at DESC, source_file DESC) AS version
+      FROM m JOIN t ON t.ingested_at < m.month + INTERVAL 1 MONTH + INTERVAL 7 DAY),
+a AS (SELECT month, row_id, COALESCE(sales, 0) AS sales FROM c
+      WHERE version = 1 AND is_valid AND date_trunc('month', order_date) = month),
+b AS (SELECT date_trunc('month', order_date)::DATE AS month, row_id, COALESCE(sales, 0) AS sales
+      FROM ({etl.LOADED_LINES_SQL}) l WHERE order_date IS NOT NULL)
+SELECT month, COALESCE(SUM(a.sales), 0) AS closed_sales,
+       COALESCE(SUM(b.sales) FILTER (WHERE a.row_id IS NULL), 0) AS added_sales,
+       COALESCE(SUM(a.sales) FILTER (WHERE b.row_id IS NULL), 0) AS removed_sales,
+       COALESCE(SUM(b.sales - a.sales), 0) AS corrected_sales, COALESCE(SUM(b.sales), 0) AS current_sales
+FROM a FULL JOIN b USING (month, row_id) GROUP BY month ORDER BY month
+"""
+
+
+def sales_change_drivers(spark: SparkSession, warehouse, start=None, end=None) -> DataFrame:
+    """Why each product's sales changed against the preceding period of equal length: units, price or range.
+
+    More or fewer units count at the earlier price per unit; what is left is a
+    change of price.  Where a product was not sold in one of the periods, the
+    whole change is one of the range.  Lines without sales, quantity or a known
+    product id take no part.
+    """
+    star = as_star(spark, warehouse)
+    start, end = resolve_period(star, start, end)
+    # Without a calendar there is no period, and no line lies in one.
+    before = start - dt.timedelta(days=(end - start).days + 1) if start and end else None
+    lines = in_period(star, before, end).where(F.col("sales").isNotNull() & F.col("quantity").isNotNull())
+    current = F.col("order_date") >= F.lit(start)
+    sides = {"previous": ~current, "current": current}
+    by_key = lines.groupBy("productkey").agg(
+        *[F.sum(F.when(when, F.col("sales"))).alias(f"{side}_sales") for side, when in sides.items()],
+        *[F.sum(F.when(when, F.col("quantity"))).alias(f"{side}_units") for side, when in sides.items()],
+    )
+    known = star.product.where(F.col("productid").isNotNull()).select("productkey", "productid")
+    total = lambda name, kind: F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+    products = by_key.join(known, "productkey").groupBy("productid").agg(
+        total("previous_sales", TOTAL), total("current_sales", TOTAL), total("previous_units", "long"), total("current_units", "long")
+    )
+    change = (F.col("current_sales") - F.col("previous_sales")).cast("double")
+    both = (F.col("previous_units") > 0) & (F.col("current_units") > 0)
+    price = F.try_divide(F.col("previous_sales").cast("double"), "previous_units")
+    volume = F.when(both, (F.col("current_units") - F.col("previous_units")) * price).otherwise(0.0)
+    return products.withColumn("volume_change", volume).select(
+        "*",
+        F.when(both, change - F.col("volume_change")).otherwise(0.0).alias("price_change"),
+        F.when(both, 0.0).otherwise(change).alias("range_change"),
+    )
