@@ -497,6 +497,12 @@ def _publish(reports_by_name: dict[str, DataFrame], target: str) -> list[tuple[s
     return in_parallel([publish(name, df) for name, df in reports_by_name.items()])
 
 
+def publish_pack(star: Star, target: str) -> list[tuple[str, int]]:
+    """Publish the reports of the whole calendar, or none without sales; returns their row counts."""
+    pack = period_reports(star)
+    return _publish(pack, target) if pack["totals"].where(_guard()).count() else []
+
+
 PACK_SCHEMA = "report string, row_count bigint"
 
 

@@ -281,10 +281,11 @@ def build_dimension(lines: DataFrame, key: str, tuple_map: dict[str, str]) -> Da
     return members.select(member_key(*tuple_map).alias(key), *tuple_map)
 
 
-def build_fact(lines: DataFrame, **given: Column) -> DataFrame:
+def build_fact(lines: DataFrame, carried: tuple[str, ...] = (), **given: Column) -> DataFrame:
     """Each loaded line with its six keys and measures; identical lines are all kept.
 
     Keys are those of `build_dimension`, except for the `given` ones.
+    `carried` names further columns of the lines to keep.
     """
     keyed = lines.select(
         F.col("order_id").alias("orderid"),
@@ -299,6 +300,7 @@ def build_fact(lines: DataFrame, **given: Column) -> DataFrame:
         "discount",
         "profit",
         "cost",
+        *carried,
         *[column.alias(f"_given_{key}") for key, column in given.items()],
     )
     keys = [
@@ -315,6 +317,7 @@ def build_fact(lines: DataFrame, **given: Column) -> DataFrame:
         "discount",
         "profit",
         "cost",
+        *carried,
     )
 
 

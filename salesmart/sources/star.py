@@ -15,6 +15,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesmart.functions.dates import datekey
 from salesmart.schema import FACT_COLUMNS, STAR_SCHEMAS, Star
@@ -72,14 +73,17 @@ def year_folder(year: int | None) -> str:
     return f"{ORDER_YEAR}={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 
 
-def read_fact_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """The fact assembled from year folders that may live in different loads."""
+def read_fact_folders(spark: SparkSession, folders: dict[str, str], carried: tuple[str, ...] = ()) -> DataFrame:
+    """The fact assembled from year folders that may live in different loads.
+
+    `carried` names whole-number columns that the files hold beside the fact's own.
+    """
     by_base: dict[str, list[str]] = {}
     for year, base in folders.items():
         by_base.setdefault(base, []).append(f"{base}/{year}")
-    schema = STAR_SCHEMAS["fct_sale"]
+    schema = StructType([*STAR_SCHEMAS["fct_sale"].fields, *[StructField(name, LongType()) for name in carried]])
     parts = [
-        spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*FACT_COLUMNS, ORDER_YEAR)
+        spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*FACT_COLUMNS, *carried, ORDER_YEAR)
         for base, paths in sorted(by_base.items())
     ]
     if not parts:
@@ -208,7 +212,7 @@ def publish_years(
     load_id = uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
     fact_folder = table_path(folder, "fct_sale")
-    fact_rows.select(*FACT_COLUMNS, ORDER_YEAR).hint("rebalance", ORDER_YEAR).write.mode("overwrite").partitionBy(ORDER_YEAR).parquet(fact_folder)
+    fact_rows.hint("rebalance", ORDER_YEAR).write.mode("overwrite").partitionBy(ORDER_YEAR).parquet(fact_folder)
     for name, df in star.tables().items():
         if name != "fct_sale":
             df.write.mode("overwrite").parquet(table_path(folder, name))

@@ -23,6 +23,8 @@ rows; Spark's checkpoint keeps the stream offsets.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -31,10 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.plans import etl
-from salesmart.plans.warehouse import publish_lines
 from salesmart.schema import RAW_EXTRACT_SCHEMA, TOTAL
+from salesmart.session import in_parallel
 
 PAYLOAD_COLUMNS = [*etl.TYPED_COLUMNS, "source_file"]
+ROWS_PER_RANGE = 1_000_000
 INSERT, RETRACT = 1, -1
 """A chosen version added, and one withdrawn."""
 
@@ -197,6 +200,7 @@ class IngestSink:
         keep_versions: bool,
         quarantine: bool = False,
         keep_arrivals: bool = False,
+        then: Callable[[int, DataFrame, DataFrame], None] | None = None,
     ):
         self.root = root.rstrip("/")
         self.running = running
@@ -204,6 +208,7 @@ class IngestSink:
         self.keep_versions = keep_versions
         self.quarantine = quarantine
         self.keep_arrivals = keep_arrivals
+        self.then = then
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -226,9 +231,12 @@ class IngestSink:
             invalid.write.mode("overwrite").parquet(f"{self.path('quarantine')}/batch={batch_id}")
         if self.keep_arrivals:
             batch.write.mode("overwrite").parquet(f"{self.path('arrivals')}/batch={batch_id}")
-        for running in self.running:
-            source = sources[running.records]
-            self._merge(spark, running, source, batch_id, previous)
+        in_parallel(
+            functools.partial(self._merge, spark, running, sources[running.records], batch_id, previous)
+            for running in self.running
+        )
+        if self.then is not None:
+            self.then(batch_id, arrivals, sources["versions"])
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.path("_commits"))
         arrivals.unpersist()
 
@@ -239,11 +247,14 @@ class IngestSink:
         old = None
         if previous is not None:
             ids = arrivals.select("row_id").distinct()
-            old = read_current_versions(spark, self.root, previous, ids).select(*columns)
+            replaced = f"{self.path('replaced')}/batch={batch_id}"
+            found = read_current_versions(spark, self.root, previous, ids).select(*columns)
+            found.write.mode("overwrite").parquet(replaced)
+            old = spark.read.schema(found.schema).parquet(replaced)
             new = newest_versions(new.select(*columns).unionByName(old))
         path = f"{self.path('versions')}/batch={batch_id}"
-        new.select(*columns).write.mode("overwrite").parquet(path)
-        signed = spark.read.schema(new.select(*columns).schema).parquet(path).withColumn("sign", F.lit(INSERT))
+        write_by_range(new.select(*columns), path)
+        signed = spark.read.schema(new.select(*columns).schema).parquet(path).select(*columns, F.lit(INSERT).alias("sign"))
         return signed if old is None else signed.unionByName(old.withColumn("sign", F.lit(RETRACT)))
 
     def _new_file_rows(self, spark, arrivals: DataFrame, batch_id: int, previous: int | None) -> DataFrame:
@@ -276,6 +287,17 @@ class IngestSink:
         merged.write.mode("overwrite").parquet(f"{self.path(running.name)}/batch={batch_id}")
 
 
+def row_range() -> Column:
+    """Lines that were numbered together in the source: those that mostly arrive and change together."""
+    return F.floor(F.col("row_id") / ROWS_PER_RANGE)
+
+
+def write_by_range(versions: DataFrame, path: str) -> None:
+    """Writes versions split by the range of their `row_id`, so that a batch reads only the ranges it touches."""
+    split = versions.withColumn("row_range", row_range()).hint("rebalance", "row_range")
+    split.write.mode("overwrite").partitionBy("row_range").parquet(path)
+
+
 def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The newest batch committed under `root` (before batch `before`, if given)."""
     try:
@@ -297,13 +319,18 @@ def start_ingest(
     keep_versions: bool = False,
     quarantine: bool = False,
     keep_arrivals: bool = False,
+    then: Callable[[int, DataFrame, DataFrame], None] | None = None,
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the continuous load of `landing` into the tables under `root`."""
+    """Start the continuous load of `landing` into the tables under `root`.
+
+    `then` is called for each batch before it counts as complete, with its
+    number, its arrivals and the changed versions, and again if it is replayed.
+    """
     rows = etl.typed_extract(read_extract_stream(spark, landing, files_per_batch))
-    sink = IngestSink(root, running, state_codes, keep_versions, quarantine, keep_arrivals)
+    sink = IngestSink(root, running, state_codes, keep_versions, quarantine, keep_arrivals, then)
     writer = rows.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint"
     )
@@ -362,7 +389,9 @@ def read_current_versions(
             spark.read.parquet(f"{root}/versions_base/upto={base}").withColumn("batch", F.lit(base))
         )
     if ids is not None:
-        changes = changes.join(ids, "row_id", "left_semi")
+        # A short list: one number for each million lines that the ids come from.
+        ranges = [row["range"] for row in ids.select(row_range().alias("range")).distinct().collect()]
+        changes = changes.where(F.col("row_range").isin(ranges)).join(ids, "row_id", "left_semi")
     columns = [*PAYLOAD_COLUMNS, "versions"]
     latest = changes.groupBy("row_id").agg(F.max_by(F.struct(*columns), "batch").alias("v"))
     return latest.select(*[F.col(f"v.{c}").alias(c) for c in columns])
@@ -378,7 +407,7 @@ def compact_versions(spark: SparkSession, root: str) -> int | None:
     batch = last_committed(spark, root)
     if batch is None:
         return None
-    read_current_versions(spark, root).write.mode("overwrite").parquet(f"{root}/versions_base/upto={batch}")
+    write_by_range(read_current_versions(spark, root), f"{root}/versions_base/upto={batch}")
     spark.createDataFrame([(batch,)], "upto long").write.mode("append").parquet(f"{root}/_bases")
     return batch
 
@@ -390,7 +419,7 @@ def _total(prefix: str, name: str) -> Column:
 # ------------------------------------------------------------------- jobs
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -398,13 +427,13 @@ def _run(query: StreamingQuery) -> None:
 
 def stream_row_upsert(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Keep the current version of every extract line; returns the current table."""
-    _run(start_ingest(spark, landing, root, [], keep_versions=True, **options))
+    run_to_end(start_ingest(spark, landing, root, [], keep_versions=True, **options))
     return read_current_versions(spark, root)
 
 
 def stream_daily_sales(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Running daily sales of loaded lines; corrected and invalid versions retract their old day."""
-    _run(start_ingest(spark, landing, root, [daily_sales_running()], **options))
+    run_to_end(start_ingest(spark, landing, root, [daily_sales_running()], **options))
     daily = read_running(spark, root, "daily_sales").where(F.col("order_date").isNotNull())
     return daily.select("order_date", _total("sales", "total_sales"), F.col("lines").alias("num_lines")).orderBy(
         "order_date"
@@ -413,7 +442,7 @@ def stream_daily_sales(spark: SparkSession, landing: str, root: str, **options)
 
 def stream_state_totals(spark: SparkSession, landing: str, root: str, state_codes: DataFrame, **options) -> DataFrame:
     """Running sales per state and derived abbreviation, the live bar chart and map."""
-    _run(start_ingest(spark, landing, root, [state_running()], state_codes=state_codes, **options))
+    run_to_end(start_ingest(spark, landing, root, [state_running()], state_codes=state_codes, **options))
     return read_running(spark, root, "state_totals").select(
         "state", "stateabbreviation", _total("sales", "total_sales"), "lines"
     )
@@ -421,7 +450,7 @@ def stream_state_totals(spark: SparkSession, landing: str, root: str, state_code
 
 def stream_segment_totals(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Running sales per customer segment."""
-    _run(start_ingest(spark, landing, root, [segment_running()], **options))
+    run_to_end(start_ingest(spark, landing, root, [segment_running()], **options))
     return read_running(spark, root, "segment_totals").select(
         F.col("segment").alias("customer_segment"), _total("sales", "total_sales"), "lines"
     )
@@ -431,7 +460,7 @@ def stream_subcategory_statement(
     spark: SparkSession, landing: str, root: str, state_codes: DataFrame, **options
 ) -> DataFrame:
     """Running subcategory statement with the five standard measures; cost is sales minus profit."""
-    _run(start_ingest(spark, landing, root, [subcategory_running()], state_codes=state_codes, **options))
+    run_to_end(start_ingest(spark, landing, root, [subcategory_running()], state_codes=state_codes, **options))
     return read_running(spark, root, "subcategory_statement").select(
         F.col("sub_category").alias("subcategory"),
         _total("sales", "total_sales"),
@@ -444,7 +473,7 @@ def stream_subcategory_statement(
 
 def stream_reject_counts(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Arriving and invalid rows per hour of arrival."""
-    _run(start_ingest(spark, landing, root, [reject_hours_running()], quarantine=True, **options))
+    run_to_end(start_ingest(spark, landing, root, [reject_hours_running()], quarantine=True, **options))
     return read_running(spark, root, "reject_hours").select(
         "window_start",
         F.col("rows").cast("bigint").alias("rows"),
@@ -454,7 +483,7 @@ def stream_reject_counts(spark: SparkSession, landing: str, root: str, **options
 
 def stream_late_line_counts(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Per order month: arriving rows, rows more than a week late, the longest delay and late sales."""
-    _run(start_ingest(spark, landing, root, [late_months_running()], **options))
+    run_to_end(start_ingest(spark, landing, root, [late_months_running()], **options))
     return (
         read_running(spark, root, "late_months")
         .where(F.col("month").isNotNull())
@@ -471,7 +500,7 @@ def stream_late_line_counts(spark: SparkSession, landing: str, root: str, **opti
 
 def stream_file_audit(spark: SparkSession, landing: str, root: str, **options) -> DataFrame:
     """Per landing file: arrival span, rows, distinct row ids and rows that are current versions."""
-    _run(start_ingest(spark, landing, root, [file_arrivals_running(), file_rows_running(), file_current_running()], **options))
+    run_to_end(start_ingest(spark, landing, root, [file_arrivals_running(), file_rows_running(), file_current_running()], **options))
     files = read_running(spark, root, "file_arrivals")
     current = read_running(spark, root, "file_current")
     lines = read_running(spark, root, "file_lines")
@@ -490,20 +519,6 @@ def stream_file_audit(spark: SparkSession, landing: str, root: str, **options) -
     )
 
 
-def stream_order_ingest(spark: SparkSession, landing: str, root: str, state_codes: DataFrame, **options) -> DataFrame:
-    """Take in what has landed and bring the warehouse under `root` up to date; returns its row counts.
-
-    The stream adds each typed row to a table exactly once.  From that table
-    the same steps as in a full load choose versions, sort out rejects and
-    build the star, which is then published in one commit.  Reports can run on
-    `root`, and a run stopped anywhere is made good by the next.
-    """
-    progress = f"{root.rstrip('/')}/_stream"
-    _run(start_ingest(spark, landing, progress, [], keep_arrivals=True, **options))
-    arrived = read_arrivals(spark, progress)
-    return publish_lines(spark, arrived, state_codes, root)
-
-
 def stream_daily_sales_watermarked(
     spark: SparkSession, landing: str, root: str, lateness_days: int = 7, **options
 ) -> DataFrame:
@@ -514,7 +529,7 @@ def stream_daily_sales_watermarked(
     once some arrival is more than that many days after it, so its result no
     longer changes.  Each line counts with its last version in time.
     """
-    _run(start_ingest(spark, landing, root, [arrival_span_running()], keep_arrivals=True, **options))
+    run_to_end(start_ingest(spark, landing, root, [arrival_span_running()], keep_arrivals=True, **options))
     arrived = read_arrivals(spark, root)
     in_time = F.datediff(F.to_date("ingested_at"), "order_date") <= lateness_days
     # One row, the latest arrival so far.

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import etl, reports, warehouse
+from salesmart.plans.dashboard import PACK_REPORTS
 from salesmart.sources.extract import read_extract, read_state_codes
-from salesmart.streaming import ingest
+from salesmart.sources.star import current_snapshot, read_star, table_path
+from salesmart.streaming import ingest, live_star
 from tests.oracle import assert_same, data_dir, duckdb_rows
 
 
@@ -40,14 +42,39 @@ def test_stream_matches_batch(spark, landing, tmp_path, name, job, sql):
     assert_same(result, folder, sql)
 
 
-def test_order_ingest_counts_equal_full_load(spark, landing, tmp_path):
-    folder = data_dir("odd")
-    streamed = ingest.stream_order_ingest(spark, landing, str(tmp_path / "out"), read_state_codes(spark, folder))
-    loaded = warehouse.warehouse_load(spark, folder, str(tmp_path / "wh"))
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, loaded.collect()))
-    # The stream leaves a warehouse that reports run on.
-    live, full = (reports.report_by_subcategory(spark, str(tmp_path / name)) for name in ("out", "wh"))
-    assert sorted(map(tuple, live.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+def _totals(report, name):
+    column = live_star.TOTAL_OF.get(name, "total_sales")
+    return tuple(report.agg(F.lit(name), F.count("*"), F.sum(column)).first())
+
+
+def test_live_star_and_reports_equal_a_full_load(spark, tmp_path):
+    folder, root, full = data_dir("odd"), str(tmp_path / "live"), str(tmp_path / "full")
+    codes = read_state_codes(spark, folder)
+    extract = read_extract(spark, folder).withColumn("part", F.floor(F.rand(5) * 3))
+    landing, states = str(tmp_path / "landing"), []
+    for part in range(3):
+        extract.where(F.col("part") == part).drop("part").write.parquet(os.path.join(landing, f"drop={part}"))
+        if part == 1:
+            # The first run stops while a batch has changed the star but is not complete.
+            def fails(root, batch_id, arrivals, versions, apply=live_star.LiveStar.__call__):
+                apply(root, batch_id, arrivals, versions)
+                states.append(read_star(spark, root.root).fact.count())
+                raise RuntimeError("stopped for the test")
+
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+                patch.setattr(live_star.LiveStar, "__call__", fails)
+                live_star.stream_order_ingest(spark, landing, root, codes)
+    assert states[0] > 0, "the warehouse is current while the stream runs"
+    refreshed = sorted(map(tuple, live_star.stream_dashboard_refresh(spark, landing, root, codes, files_per_batch=100).collect()))
+    counts = live_star.stream_order_ingest(spark, landing, root, codes)
+    loaded = warehouse.warehouse_load(spark, folder, full)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, loaded.collect()))
+    live, star = read_star(spark, root), read_star(spark, full)
+    for name, table in star.tables().items():
+        assert table.exceptAll(live.tables()[name]).count() == 0, name
+    rejects = spark.read.parquet(table_path(current_snapshot(spark, full), "rejects"))
+    assert rejects.exceptAll(live_star.read_rejects(spark, root).select(*rejects.columns)).count() == 0
+    assert refreshed == sorted(_totals(getattr(reports, name)(spark, star), name) for name in PACK_REPORTS)
 
 
 def test_restart_loses_and_repeats_nothing(spark, tmp_path):
