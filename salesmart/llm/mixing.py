@@ -1,8 +1,9 @@
 """Mixing document sources at tempered weights.
 
 A source's weight is its share of tokens raised to an exponent between 0
-(all sources alike) and 1 (as they come).  The exponent is bisected to a target
-entropy.  The mixture's budget is the smallest that uses every document, so
+(all sources alike) and 1 (as they come).  The exponent is bisected to the
+largest that reaches a target entropy, so sources that are balanced already
+stay as they are.  The mixture's budget is the smallest that uses every document, so
 large sources are read once and small ones again and again, each up to a limit
 of passes.
 
@@ -23,7 +24,7 @@ from salesmart.llm.staging import read_table, staged
 BLOCKS = 1024
 BISECTIONS = 30
 MAX_EPOCHS = 1.5
-# Share of the greatest possible entropy that weights reach at least, before passes are limited.
+# Share of the greatest possible entropy that weights reach, before passes are limited.
 ENTROPY = 0.95
 
 
@@ -33,24 +34,26 @@ def _unit(*parts: Column | str | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def tempered_exponent(sources: DataFrame, max_epochs: float | None, entropy: float) -> float:
-    """The exponent for `sources` (`tokens`, one row each), found by bisection.
+def tempered_exponent(sources: DataFrame, entropy: float) -> float:
+    """The largest exponent at which the weights of `sources` (`tokens`, one row each) reach `entropy`.
 
-    It is the largest whose weights reach `entropy`, a share of the greatest
-    possible one, and give the smallest source `max_epochs` passes, if given.
+    `entropy` is a share of the greatest possible one.
     """
     largest, count = sources.agg(F.max("tokens"), F.count("*")).first()
     if not count or count == 1:
         return 1.0
+
+    def reached(exponent: float) -> bool:
+        weight = F.pow(F.col("tokens") / largest, F.lit(exponent))
+        total, weighted = sources.agg(F.sum(weight), F.sum(weight * F.ln(weight))).first()
+        return math.log(total) - weighted / total >= entropy * math.log(count)
+
+    if reached(1.0):
+        return 1.0
     low, high = 0.0, 1.0
     for _ in range(BISECTIONS):
         middle = (low + high) / 2
-        weight = F.pow(F.col("tokens") / largest, F.lit(middle))
-        total, weighted, epochs = sources.agg(
-            F.sum(weight), F.sum(weight * F.ln(weight)), F.max(weight * largest / F.col("tokens"))
-        ).first()
-        flatten = (math.log(total) - weighted / total) < entropy * math.log(count) or epochs < (max_epochs or 1)
-        low, high = (low, middle) if flatten else (middle, high)
+        low, high = (middle, high) if reached(middle) else (low, middle)
     return low
 
 
@@ -71,9 +74,10 @@ def mix_sources(
     with a NULL source form a source.  Repeated rows are mixed as they are.
     Columns named `epoch` or `mix_position` are replaced.
 
-    No source is read more than `max_epochs` times, which is 1.5 unless
-    `entropy` is given.  The limit holds for each source by itself, so a tiny
-    source does not keep the others at their raw shares.
+    Weights reach `entropy`, 0.95 unless given, except where a source would be
+    read more than `max_epochs` times for that.  This limit is 1.5 if neither is
+    given.  It holds for each source by itself, so a tiny source does not keep
+    the others at their raw shares.
     """
     if entropy is None:
         max_epochs, entropy = max_epochs or MAX_EPOCHS, ENTROPY
@@ -86,7 +90,7 @@ def mix_sources(
         "source-blocks",
     )
     sources = staged(blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")), "sources")
-    exponent = tempered_exponent(sources, max_epochs, entropy)
+    exponent = tempered_exponent(sources, entropy)
     largest = sources.agg(F.max("tokens")).first()[0] or 1
     wanted = F.pow(F.lit(largest) / F.col("tokens"), F.lit(1 - exponent))
     passes = sources.select(F.col("source").alias("of"), F.least(wanted, F.lit(max_epochs)).alias("passes"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.shingles import shingle_sets
+from salesmart.llm.shingles import shingle_sets, text_slices
 from salesmart.llm.staging import Temporary, read_table, staged
 from salesmart.operators.components import linked_components
 
@@ -31,6 +31,7 @@ FREQUENT_SHINGLES = 200_000
 # Size of the filters that tell tasks which documents or shingles matter, as a power of two: four megabytes.
 FILTER_BITS = 25
 EARLIER_SHINGLES = 12
+LOOKUPS = 4
 
 
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +43,9 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [*shingle_sets(batch.column("text").to_pylist()), np.zeros(0, np.uint64)]
+            sets = [np.zeros(0, np.uint64)]
+            for some in text_slices(iter([batch])):
+                sets += shingle_sets(some.column("text").to_pylist())
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts > 1
             yield pa.RecordBatch.from_arrays(
@@ -63,24 +66,38 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], top["count"].to_numpy()[order]
 
 
+def matches_worth_asking(counts: np.ndarray, length: int) -> int:
+    """How many shared prefix shingles to ask for, given how many documents hold each shingle, rarest first.
+
+    A prefix for `n` matches has `length + n - 1` shingles.  Of the documents
+    that share one of them, at most an `n`th part of their summed counts can
+    share `n`.  Comparing one of those costs about as much as looking up
+    `LOOKUPS` shingles.
+    """
+    held = np.cumsum(counts)[length - 1 :]
+    matches = np.arange(1, len(held) + 1)
+    return int(np.argmin(held / matches + matches * LOOKUPS)) + 1
+
+
 def signatures(documents: DataFrame, percent: int) -> DataFrame:
     """Size, digest and prefix of each document's shingle set, and how many prefix shingles a partner must share."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_counts = frequent.value
-        for batch in batches:
+        for batch in text_slices(batches):
             sizes, digests, matches, prefixes = [], [], [], [np.zeros(0, np.uint64)]
             for shingles in shingle_sets(batch.column("text").to_pylist()):
                 size = len(shingles)
-                counts = np.zeros(size, np.int64)
+                # Shingles that are not among the most frequent count as one document's own.
+                counts = np.ones(size, np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                    counts = np.where(known[at] == shingles, known_counts[at], 0)
+                    counts = np.where(known[at] == shingles, known_counts[at], 1)
                 rarest = np.lexsort((shingles, counts))
                 overlap = -(-size * percent // 100)
                 length = size - overlap + 1 if size else 0
-                needed = min(1 + int((counts[rarest[:length]] > 0).sum()) // 2, max(overlap, 1))
+                needed = matches_worth_asking(counts[rarest], length) if size else 1
                 sizes.append(size)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 matches.append(needed)
@@ -126,7 +143,7 @@ def full_sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
     wanted = Filter(needed.select(F.xxhash64("id")))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             chosen = batch.filter(pa.array(wanted.has(batch.column("hash").to_numpy())))
             sets = [np.zeros(0, np.uint64), *shingle_sets(chosen.column("text").to_pylist())]
             offsets = np.cumsum([len(one) for one in sets])

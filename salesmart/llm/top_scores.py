@@ -23,7 +23,12 @@ from salesmart.llm.vectors import is_finite_vector, matrix
 
 CANDIDATES_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
-LEAF = 128
+# Rows of a leaf; two leaves are compared as one small matrix product.
+LEAF = 256
+# Queries lie much less densely than candidates, so few of them are near each other.
+QUERY_LEAF = 16
+# A node whose leaves would on average be wider than this share of it gains nothing from them, and stays whole.
+SEPARATED = 0.6
 MOST_CHILDREN = 16
 # Whole numbers up to here are exact as doubles.
 EXACT = 2.0**53
@@ -38,40 +43,48 @@ class Node:
     radius: float
     length: float
     children: list[Node] = field(default_factory=list)
+    # Mean radius of the leaves, weighted by rows.
+    reach: float = field(init=False)
 
+    def __post_init__(self):
+        self.reach = self.radius
 
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, center: np.ndarray | None = None) -> Node:
-    """A tree over `rows` of `points`; children cover at most half their parent's radius.
 
-    The next child is centered on the row furthest from the centers so far.
-    Rows left over after `MOST_CHILDREN` stay together in a node that is not
-    divided further.
+def cover_tree(
+    points: np.ndarray, leaf: int = LEAF, rows: np.ndarray | None = None, center: np.ndarray | None = None
+) -> Node:
+    """A tree over `rows` of `points`, divided until a node has at most `leaf` rows or division does not separate them.
+
+    The centers of the children are far apart: each is the row furthest from
+    those before it.  Every row goes to its nearest center, and a child's radius
+    is the distance of its furthest row.
     """
     rows = np.arange(len(points)) if rows is None else rows
     center = points[rows[0]] if center is None else center
     distance = np.sqrt(((points[rows] - center) ** 2).sum(1))
     node = Node(rows, center, float(distance.max()), float(np.sqrt(center @ center)))
-    if len(rows) <= LEAF or node.radius == 0:
+    if len(rows) <= leaf or node.radius == 0:
         return node
-    left, middle, away = rows, center, distance
-    while len(left) and len(node.children) < MOST_CHILDREN:
-        inside = away <= node.radius / 2
-        if inside.any():
-            node.children.append(cover_tree(points, left[inside], middle))
-        left, distance = left[~inside], distance[~inside]
-        if len(left):
-            middle = points[left[distance.argmax()]]
-            away = np.sqrt(((points[left] - middle) ** 2).sum(1))
-            distance = np.minimum(distance, away)
-    if len(left):
-        far = float(np.sqrt(((points[left] - center) ** 2).sum(1)).max())
-        node.children.append(Node(left, center, far, node.length))
+    nearest = np.zeros(len(rows), np.int64)
+    centers = [center]
+    while len(centers) < MOST_CHILDREN and distance.max() > 0:
+        centers.append(points[rows[distance.argmax()]])
+        away = np.sqrt(((points[rows] - centers[-1]) ** 2).sum(1))
+        nearest[away < distance] = len(centers) - 1
+        distance = np.minimum(distance, away)
+    members = [rows[nearest == child] for child in range(len(centers))]
+    children = [cover_tree(points, leaf, some, middle) for some, middle in zip(members, centers) if len(some)]
+    reach = sum(child.reach * len(child.rows) for child in children) / len(rows)
+    if reach < SEPARATED * node.radius:
+        node.children, node.reach = children, reach
     return node
 
 
 def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple:
     """The `k` best (scores, ids) of each query among `points`, other rows than itself; ties go to smaller ids.
 
+    `ids` are in ascending order.
+
     Places that stay empty hold a score of minus infinity.
     """
     scores = np.full((len(queries), k), -np.inf)
@@ -81,7 +94,7 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
         return float(q.center @ p.center) + q.length * p.radius + p.length * q.radius + q.radius * p.radius
 
     turn = count()
-    start = (cover_tree(queries), cover_tree(points))
+    start = (cover_tree(queries, QUERY_LEAF), cover_tree(points))
     waiting = [(-bound(*start), next(turn), *start)]
     while waiting:
         best, _, q, p = heapq.heappop(waiting)
@@ -95,16 +108,26 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
             for pair in pairs:
                 heapq.heappush(waiting, (-bound(*pair), next(turn), *pair))
             continue
-        rows = p.rows[np.argsort(ids[p.rows], kind="stable")]
-        new = queries[q.rows] @ points[rows].T
-        new[query_ids[q.rows][:, None] == ids[rows]] = -np.inf
+        # A leaf that could not be divided can have any size.
+        for first in range(0, len(p.rows), LEAF):
+            _improve(scores, found, queries, query_ids, q.rows, points, ids, np.sort(p.rows[first : first + LEAF]), k)
+    return scores, found
+
+
+def _improve(scores, found, queries, query_ids, asked, points, ids, rows, k) -> None:
+    """Enters the candidates `rows` into the best scores of the queries `asked`."""
+    for first in range(0, len(asked), LEAF):
+        some = asked[first : first + LEAF]
+        new = queries[some] @ points[rows].T
+        new[query_ids[some][:, None] == ids[rows]] = -np.inf
+        better = (new >= scores[some, -1:]).any(1)
+        some, new = some[better], new[better]
         top = np.argsort(-new, axis=1, kind="stable")[:, :k]
-        all_scores = np.concatenate((scores[q.rows], np.take_along_axis(new, top, 1)), axis=1)
-        all_ids = np.concatenate((found[q.rows], ids[rows][top]), axis=1)
+        all_scores = np.concatenate((scores[some], np.take_along_axis(new, top, 1)), axis=1)
+        all_ids = np.concatenate((found[some], ids[rows][top]), axis=1)
         order = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-        scores[q.rows] = np.take_along_axis(all_scores, order, 1)
-        found[q.rows] = np.take_along_axis(all_ids, order, 1)
-    return scores, found
+        scores[some] = np.take_along_axis(all_scores, order, 1)
+        found[some] = np.take_along_axis(all_ids, order, 1)
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -141,6 +164,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec
     )
 
     def search(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
         asks = group["asks"].to_numpy()
         sides = [group.filter(pa.array(asks)), group.filter(pa.array(~asks))]
         asked, given = [matrix(side["vector"], width) for side in sides]

@@ -1,5 +1,6 @@
 """Mixture weights on small made-up sources."""
 
+import math
 from collections import Counter
 
 from salesmart.llm.mixing import mix_sources
@@ -36,6 +37,19 @@ def test_target_entropy(spark):
     assert abs(counts["a"] - counts["b"]) < 100
 
 
+def test_exponent_reaches_the_entropy_and_no_more(spark):
+    documents = spark.createDataFrame([(n, "abbbcccccccccccc"[n % 16], "w", 0) for n in range(16_000)], SCHEMA)
+    counts = Counter(row.source for row in mix_sources(documents, entropy=0.9).collect())
+    shares = [count / sum(counts.values()) for count in counts.values()]
+    assert abs(-sum(share * math.log(share) for share in shares) - 0.9 * math.log(3)) < 0.01
+
+
+def test_balanced_sources_stay_as_they_are(spark):
+    rows = [(n, "abc"[n % 3], "w", 0) for n in range(3000)] + [(n, "c", "w", 0) for n in range(300)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((row.doc_id, row.source) for row in mixed) == sorted(row[:2] for row in rows)
+
+
 def test_odd_tables(spark):
     rows = [(1, None, None, 0), (1, None, None, 0), (None, "a", "", 0), (2, "a", "x " * 100_000, 0)]
     documents = spark.createDataFrame(rows, SCHEMA)

@@ -2,7 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+
+from salesmart.llm import shingles
 from salesmart.llm.shingles import shingle_sets
 from salesmart.llm.similar_documents import similar_documents
 
@@ -72,3 +76,24 @@ def test_odd_tables(spark):
     found = sorted((tuple(row) for row in similar_documents(documents).collect()), key=str)
     assert found == sorted([(None, 3, 5), (5, 3, 5), (5, 3, 5), (None, 1, None), (7, 0, 7)], key=str)
     assert similar_documents(documents.limit(0)).count() == 0
+
+
+def test_pieces_of_long_texts_change_no_hash(monkeypatch):
+    chance = np.random.default_rng(2)
+    letters = np.array(list("ab É\n\t.Z"))
+    texts = ["".join(chance.choice(letters, chance.integers(0, 90))) for _ in range(200)] + ["x" * 100, "x" * 99 + " y", None]
+    whole = [found.tolist() for found in shingles.shingle_sets(texts)]
+    monkeypatch.setattr(shingles, "BYTES_AT_ONCE", 16)
+    assert [found.tolist() for found in shingles.shingle_sets(texts)] == whole
+
+
+def test_a_very_long_text_takes_little_memory():
+    text = " ".join(map(str, range(2_700_000)))
+    assert len(text) > 20_000_000
+    tracemalloc.start()
+    try:
+        (found,) = shingles.shingle_sets([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 2_700_000 - 4 and peak < 150_000_000

@@ -1,9 +1,12 @@
 """Vector operators against comparisons of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import top_scores as top_scores_module
 from salesmart.llm.near_vectors import near_vectors
 from salesmart.llm.top_scores import top_scores
 
@@ -70,3 +73,33 @@ def test_top_scores_equal_all_pairs(spark):
             expected += [(key, rank, name, -score) for rank, (score, name) in enumerate(scores, 1)]
     found = top_scores(table(spark, rows), F.col("vec_id") % 7 == 0).collect()
     assert sorted(tuple(row) for row in found) == expected
+
+
+def test_most_node_pairs_of_clustered_vectors_are_skipped(monkeypatch):
+    random = np.random.default_rng(6)
+    centers = random.normal(size=(64, 32))
+    points = (np.repeat(centers, 256, 0) + random.normal(size=(64 * 256, 32)) * 0.02) * 256 // 1
+    ids, queries = np.arange(len(points)), points[::50]
+    compared = []
+    improve = top_scores_module._improve
+    monkeypatch.setattr(top_scores_module, "_improve", lambda *given: (compared.append(len(given[4]) * len(given[7])), improve(*given)))
+    scores, found = top_scores_module.best_scores(queries, ids[::50], points, ids, 5)
+    assert sum(compared) < 0.2 * len(queries) * len(points)
+    for at in range(0, len(queries), 20):
+        others = queries[at] @ points.T
+        others[at * 50] = -np.inf
+        order = np.lexsort((ids, -others))[:5]
+        assert found[at].tolist() == ids[order].tolist() and scores[at].tolist() == others[order].tolist()
+
+
+def test_full_blocks_take_little_memory():
+    random = np.random.default_rng(7)
+    points = np.floor(random.normal(size=(top_scores_module.CANDIDATES_PER_BLOCK, 64)) * 32)
+    queries = points[: top_scores_module.QUERIES_PER_BLOCK]
+    ids = np.arange(len(points))
+    tracemalloc.start()
+    try:
+        top_scores_module.best_scores(queries, ids[: len(queries)], points, ids, 5)
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
