@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -141,11 +141,13 @@ def text_features(text: str | None, lexicon: _Lexicon) -> list[float]:
 def feature_columns(terms: list[str]):
     """A column function giving the struct of `FEATURES` of a text."""
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
-    def features(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(", ".join(f"{name} double" for name in FEATURES))
+    def features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = _Lexicon(terms)
         for batch in texts:
-            yield pd.DataFrame([text_features(text, lexicon) for text in batch], columns=FEATURES, dtype="float64")
+            # One text at a time is a Python object; only its values stay.
+            rows = np.array([text_features(text.as_py(), lexicon) for text in batch]).reshape(-1, len(FEATURES))
+            yield pa.StructArray.from_arrays([pa.array(column) for column in rows.T], FEATURES)
 
     return features
 
