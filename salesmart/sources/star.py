@@ -142,6 +142,16 @@ def with_order_year(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, F.floor(F.col("orderdatekey") / 10000).cast("int").alias(ORDER_YEAR))
 
 
+def write_fact(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Writes fact rows (with `order_year`) into year folders, each file in order of date.
+
+    Rows of a year are brought together first, large years over several tasks.
+    A report on a short period then skips the parts of a file with other dates.
+    """
+    together = rows.hint("rebalance", ORDER_YEAR).sortWithinPartitions(ORDER_YEAR, "orderdatekey")
+    together.write.mode(mode).partitionBy(ORDER_YEAR).parquet(path)
+
+
 def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
     """Write the six tables under `root`, the fact partitioned by order year.
 
@@ -153,8 +163,7 @@ def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
     def write(name: str, df: DataFrame):
         def action():
             if name == "fct_sale":
-                # Rows of a year are brought together, large years over several tasks, before files are written.
-                with_order_year(df).hint("rebalance", ORDER_YEAR).write.mode(mode).partitionBy(ORDER_YEAR).parquet(table_path(root, name))
+                write_fact(with_order_year(df), table_path(root, name), mode)
             else:
                 df.write.mode(mode).parquet(table_path(root, name))
 
@@ -212,7 +221,7 @@ def publish_years(
     load_id = uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
     fact_folder = table_path(folder, "fct_sale")
-    fact_rows.hint("rebalance", ORDER_YEAR).write.mode("overwrite").partitionBy(ORDER_YEAR).parquet(fact_folder)
+    write_fact(fact_rows, fact_folder)
     for name, df in star.tables().items():
         if name != "fct_sale":
             df.write.mode("overwrite").parquet(table_path(folder, name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from salesmart.plans import etl, reports, warehouse
@@ -160,3 +161,23 @@ def test_periods_do_not_need_keys_that_spell_dates(spark):
     period = ("2020-01-01", "2020-12-31")
     assert reports.totals(spark, other, *period).collect() == reports.totals(spark, star, *period).collect()
     assert reports.totals(spark, star, *period).first()["total_sales"] is not None
+
+
+def test_fact_files_are_in_order_of_date(spark, tmp_path):
+    star = read_star(spark, data_dir("sf0.01"))
+    block = "parquet.block.row.count.limit"
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    configuration.set(block, "200")
+    try:
+        write_star(star, str(tmp_path / "star"))
+    finally:
+        configuration.unset(block)
+    ranges = []
+    for file in (tmp_path / "star" / "fct_sale.parquet").glob("order_year=2021/*.parquet"):
+        about = pq.ParquetFile(file).metadata
+        for group in range(about.num_row_groups):
+            dates = about.row_group(group).column(about.schema.names.index("orderdatekey")).statistics
+            ranges.append((file.name, dates.min, dates.max))
+    assert len(ranges) > 5
+    # Parts of one file share at most the day on which one ends and the next begins.
+    assert all(a[0] != b[0] or a[2] <= b[1] for a, b in zip(sorted(ranges), sorted(ranges)[1:]))
