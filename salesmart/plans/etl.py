@@ -26,7 +26,7 @@ from salesmart.functions.keys import member_key
 from salesmart.functions.parsing import empty_to_null, parse_int, parse_money
 from salesmart.schema import MONEY, TOTAL, Star
 from salesmart.session import scratch_path
-from salesmart.sources.extract import read_extract, read_state_codes
+from salesmart.sources.extract import RECORD, read_extract, read_extract_records, read_state_codes
 
 TEXT_FIELDS = [
     "order_id",
@@ -142,6 +142,25 @@ def etl_extract(spark: SparkSession, source) -> DataFrame:
     return typed_extract(raw).select(*TYPED_COLUMNS)
 
 
+def extract_from_text_files(spark: SparkSession, path: str, quarantine: str | None = None, line_breaks: bool = True) -> DataFrame:
+    """The typed extract from delimited files, with broken records set aside instead of lost.
+
+    One row per record.  Broken ones have their exact text in `record`, are not
+    valid, and are also written to the table `quarantine`, or to a fresh folder
+    under the session's checkpoint folder.  See `read_extract_records` for the
+    files.
+    """
+    raw = read_extract_records(spark, path, line_breaks)
+    staged = scratch_path(spark, "text-extract")
+    raw.write.parquet(staged)
+    raw = spark.read.schema(raw.schema).parquet(staged)
+    broken = raw.where(F.col(RECORD).isNotNull())
+    broken.select("source_file", RECORD).write.mode("overwrite").parquet(quarantine or scratch_path(spark, "broken-records"))
+    whole = typed_extract(raw.where(F.col(RECORD).isNull())).withColumn(RECORD, F.lit(None).cast("string"))
+    set_aside = broken.select("source_file", RECORD, F.lit(False).alias("is_valid"))
+    return whole.select("source_file", RECORD, *TYPED_COLUMNS).unionByName(set_aside, allowMissingColumns=True)
+
+
 def ranked_versions(typed: DataFrame) -> DataFrame:
     """Each row with `version_rank` (1 = the current version of its row_id, else 2) and `versions`.
 

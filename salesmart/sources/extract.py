@@ -30,6 +30,7 @@ def read_extract_csv(
     path: str,
     header_map: dict[str, str],
     source_file: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """A delimited export as raw extract rows.
 
@@ -39,13 +40,14 @@ def read_extract_csv(
     fields included, so typing rules stay in one place.  Rows get a
     number made from the file's name and their place in it as `row_id`, so rows
     of different files can be put together.  `source_file` is the file's name
-    unless given, and `ingested_at` the time of reading.
+    unless given, and `ingested_at` the time of reading.  Without `line_breaks`
+    within fields, a large file is read by many tasks.
     """
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header_map])
     raw = (
         spark.read.option("header", "true")
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("emptyValue", "")
         .option("enforceSchema", "false")
         .schema(schema)
@@ -65,3 +67,35 @@ def read_extract_csv(
         else:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
     return numbered.select(*columns)
+
+
+LANDING_FILE, RECORD = "landing_file", "record"
+
+
+def read_extract_records(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Delimited deliveries under `path`, one folder `landing_file=<name>` each, as raw extract rows.
+
+    The files have a header with the extract's own column names.  A record with
+    more or fewer fields than that is broken: `record` holds its exact text and
+    the extract's columns are NULL, but for `source_file`, which comes from the
+    folder.  For all other records `record` is NULL.
+
+    Fields may hold line breaks, for which a file has to be read by one task.
+    Without `line_breaks`, large files are split over many.
+    """
+    fields = [T.StructField(field.name, T.StringType()) for field in RAW_EXTRACT_SCHEMA.fields]
+    schema = T.StructType([*fields, T.StructField(RECORD, T.StringType()), T.StructField(LANDING_FILE, T.StringType())])
+    read = (
+        spark.read.schema(schema)
+        .options(header=True, escape='"', multiLine=line_breaks, lineSep="\n", mode="PERMISSIVE")
+        .option("columnNameOfCorruptRecord", RECORD)
+        .csv(path)
+    )
+    whole = F.col(RECORD).isNull()
+    columns = [
+        F.when(whole, F.col(field.name).try_cast(field.dataType)).alias(field.name)
+        for field in RAW_EXTRACT_SCHEMA.fields
+        if field.name != "source_file"
+    ]
+    text = F.regexp_replace(RECORD, r"\n\z", "")
+    return read.select(*columns, F.col(LANDING_FILE).alias("source_file"), text.alias(RECORD))

@@ -128,3 +128,20 @@ def test_csv_extract_to_loaded_lines(spark, tmp_path):
     assert rows["R1"]["cost"] == decimal.Decimal("130.75") and rows["R1"]["stateabbreviation"] == "MA"
     assert rows["R2"]["cost"] == decimal.Decimal("5.99") and rows["R2"]["postal_code"] is None
     assert rows["R2"]["stateabbreviation"] is None
+
+
+def test_broken_records_of_text_files_are_set_aside(spark, tmp_path):
+    # Made-up deliveries: fields with commas, quotes, backslashes and line breaks, and two broken records.
+    names = [field.name for field in RAW_EXTRACT_SCHEMA.fields]
+    record = lambda row_id, name: ",".join({"row_id": row_id, "product_name": name, "sales": "1.5"}.get(n, "") for n in names)
+    odd_name = '" a, ""b"" \\ \n c\r\n"'
+    folder = tmp_path / "in" / "landing_file=monday.csv"
+    folder.mkdir(parents=True)
+    lines = [",".join(names), record("1", odd_name), 'short,"x, ""y"""', record("2", "plain") + ",more", record("3", "\\")]
+    (folder / "part.txt").write_bytes("\n".join(lines).encode() + b"\n")
+    found = etl.extract_from_text_files(spark, str(tmp_path / "in"), str(tmp_path / "broken")).collect()
+    assert {row.row_id: row.product_name for row in found if row.is_valid} == {1: ' a, "b" \\ \n c\r\n', 3: "\\"}
+    assert all(row.sales == 1.5 for row in found if row.is_valid)
+    aside = {(row.source_file, row.record) for row in spark.read.parquet(str(tmp_path / "broken")).collect()}
+    assert aside == {("monday.csv", lines[2]), ("monday.csv", lines[3])}
+    assert aside == {(row.source_file, row.record) for row in found if not row.is_valid}
