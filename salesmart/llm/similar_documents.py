@@ -46,11 +46,12 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             sets = [np.zeros(0, np.uint64)]
             for some in text_slices(iter([batch])):
                 sets += shingle_sets(some.column("text").to_pylist())
-            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "count"]
-            )
+            # Sorted in place, so that a batch takes little more than its hashes.
+            hashes = np.concatenate(sets)
+            del sets
+            hashes.sort()
+            shingles, repeats = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(repeats + 1)], ["shingle", "count"])
 
     counted = documents.select("text").mapInArrow(repeated, "shingle long, count long")
     top = (
