@@ -27,8 +27,8 @@ from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.sources.star import (
     ORDER_YEAR,
     current_commit,
-    current_snapshot,
     fact_year_folders,
+    load_folder,
     publish_snapshot,
     publish_years,
     read_star,
@@ -293,8 +293,11 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
     orders replace their fact lines, dimension members are reused or added
     without touching existing keys and the calendar is extended; the merged
     star is committed as one snapshot.  Returns the merged fact rows with
-    their origin and attributes.
+    their origin and attributes.  A merge in place fails with `WarehouseChanged`
+    if another load was published while it ran, instead of undoing that load.
     """
+    # Taken before the star is read, so that a load published in between is noticed too.
+    commit = current_commit(spark, source) if isinstance(source, str) and target == source else None
     star = read_star(spark, source) if isinstance(source, str) else source
     extract_source = extract_source or source
     target = target or scratch_path(spark, "merged-warehouse")
@@ -306,7 +309,7 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
     fact = fact.checkpoint()
     merged = merged.with_tables(fact=fact.select(*FACT_COLUMNS))
     in_place = isinstance(source, str) and target == source
-    if in_place and current_commit(spark, source) is None:
+    if in_place and commit is None:
         raise ValueError(f"{source} holds plain tables, not committed loads; merge into another target")
     extra = {"rejects": rejected, "state_codes": read_state_codes(spark, extract_source)}
     if isinstance(source, str):
@@ -316,14 +319,15 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
         except AnalysisException:
             pass
     if in_place and star.year_partitioned:
-        _publish_touched_years(spark, star, merged, fact, lines, target, extra)
+        _publish_touched_years(spark, star, merged, fact, lines, target, extra, commit)
     else:
-        publish_snapshot(spark, merged, target, extra=extra, check=require_unique_keys)
+        based_on = commit["load_id"] if commit else None
+        publish_snapshot(spark, merged, target, extra=extra, check=require_unique_keys, based_on=based_on)
     return described_fact(merged, fact)
 
 
 def _publish_touched_years(
-    spark, star: Star, merged: Star, fact: DataFrame, lines: DataFrame, root: str, extra: dict[str, DataFrame]
+    spark, star: Star, merged: Star, fact: DataFrame, lines: DataFrame, root: str, extra: dict[str, DataFrame], commit
 ) -> None:
     """Publish a merge into our own warehouse by rewriting only the order years it touches.
 
@@ -340,11 +344,12 @@ def _publish_touched_years(
     years = [r["y"] for r in replaced_years.unionByName(loaded_years).distinct().collect()]
     touched = F.col(ORDER_YEAR).isin([y for y in years if y is not None]) | (F.col(ORDER_YEAR).isNull() & F.lit(None in years))
     rows = fact.select(*FACT_COLUMNS, year.alias(ORDER_YEAR)).where(touched)
-    commit = current_commit(spark, root)
     previous = json.loads(commit["fact_years"]) if commit["fact_years"] else fact_year_folders(
-        star.fact, table_path(current_snapshot(spark, root), "fct_sale")
+        star.fact, table_path(load_folder(root, commit["load_id"]), "fct_sale")
+    )
+    publish_years(
+        spark, merged, root, rows, years, previous, extra=extra, check=require_unique_keys, based_on=commit["load_id"]
     )
-    publish_years(spark, merged, root, rows, years, previous, extra=extra, check=require_unique_keys)
 
 
 # ------------------------------------------------------------------- JDBC

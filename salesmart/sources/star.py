@@ -42,6 +42,10 @@ fact year folder (`order_year=2021`) the fact folder that holds it, so a merge c
 publish a new load that rewrites only the years it touched."""
 
 
+class WarehouseChanged(RuntimeError):
+    """A load was written but not published, because another was published since its input was read."""
+
+
 def current_commit(spark: SparkSession, root: str):
     """The newest commit row under `root`, or None for a plain folder."""
     try:
@@ -51,6 +55,10 @@ def current_commit(spark: SparkSession, root: str):
     return commits.orderBy(F.col("committed_at").desc(), F.col("load_id").desc()).first()
 
 
+def load_folder(root: str, load_id: str) -> str:
+    return f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """The folder of the last committed load under `root`, or None for a plain folder.
 
@@ -60,7 +68,7 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     on the returned star reads the same load even while a new one is written.
     """
     commit = current_commit(spark, root)
-    return None if commit is None else f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
+    return None if commit is None else load_folder(root, commit["load_id"])
 
 
 def fact_year_folders(fact: DataFrame, folder: str) -> dict[str, str]:
@@ -112,7 +120,7 @@ def read_star(spark: SparkSession, root: str) -> Star:
     if commit is None:
         frames = _read_tables(spark, root)
     else:
-        folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{commit['load_id']}"
+        folder = load_folder(root, commit["load_id"])
         fact = read_fact_folders(spark, json.loads(commit["fact_years"])) if commit["fact_years"] else None
         frames = _read_tables(spark, folder, fact)
     return Star(
@@ -172,7 +180,16 @@ def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
     in_parallel([write(name, df) for name, df in star.tables().items()])
 
 
-def _commit(spark: SparkSession, root: str, load_id: str, fact_years: dict[str, str] | None) -> None:
+def _commit(
+    spark: SparkSession, root: str, load_id: str, fact_years: dict[str, str] | None, based_on: str | None = None
+) -> None:
+    """Makes a written load current, unless it is `based_on` one that is no longer current.
+
+    Files offer no lock, so two jobs that commit within the same moment can
+    still miss each other.
+    """
+    if based_on is not None and current_commit(spark, root)["load_id"] != based_on:
+        raise WarehouseChanged(f"{root} has a newer load than {based_on}; run the job again")
     row = [(load_id, json.dumps(fact_years, sort_keys=True) if fact_years is not None else None)]
     commit = spark.createDataFrame(row, "load_id string, fact_years string").select(
         "load_id", F.current_timestamp().alias("committed_at"), "fact_years"
@@ -181,23 +198,30 @@ def _commit(spark: SparkSession, root: str, load_id: str, fact_years: dict[str,
 
 
 def publish_snapshot(
-    spark: SparkSession, star: Star, root: str, extra: dict[str, DataFrame] | None = None, check=None
+    spark: SparkSession,
+    star: Star,
+    root: str,
+    extra: dict[str, DataFrame] | None = None,
+    check=None,
+    based_on: str | None = None,
 ) -> str:
     """Write the star (and `extra` tables) as a new load under `root`, then commit it.
 
     The load goes to a folder of its own; only after every table is written
     (and `check`, if given, accepts the written star) is one commit row
     appended.  A run stopped at any point leaves the previous load current,
-    and a rerun simply writes and commits a complete new load.
+    and a rerun simply writes and commits a complete new load.  A star made
+    from the current load names it in `based_on`; if another load was published
+    since, nothing is committed and `WarehouseChanged` is raised.
     """
     load_id = uuid.uuid4().hex
-    folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
+    folder = load_folder(root, load_id)
     write_star(star, folder)
     for name, df in (extra or {}).items():
         df.write.mode("overwrite").parquet(table_path(folder, name))
     if check is not None:
         check(read_star(spark, folder))
-    _commit(spark, root, load_id, None)
+    _commit(spark, root, load_id, None, based_on)
     return folder
 
 
@@ -210,16 +234,18 @@ def publish_years(
     previous: dict[str, str],
     extra: dict[str, DataFrame] | None = None,
     check=None,
+    based_on: str | None = None,
 ) -> str:
     """Publish a load that rewrites only the fact years in `years`.
 
     `fact_rows` holds the complete new rows of those years (with
     `order_year`); every other year keeps the folder it had in `previous`.
     Dimensions, calendar and `extra` tables are written in full.  As with
-    `publish_snapshot`, nothing is visible before the one commit row.
+    `publish_snapshot`, nothing is visible before the one commit row, and
+    nothing is committed if the load in `based_on` is no longer current.
     """
     load_id = uuid.uuid4().hex
-    folder = f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
+    folder = load_folder(root, load_id)
     fact_folder = table_path(folder, "fct_sale")
     write_fact(fact_rows, fact_folder)
     for name, df in star.tables().items():
@@ -236,5 +262,5 @@ def publish_years(
         pass
     if check is not None:
         check(star.with_tables(fact=read_fact_folders(spark, folders)))
-    _commit(spark, root, load_id, folders)
+    _commit(spark, root, load_id, folders, based_on)
     return folder

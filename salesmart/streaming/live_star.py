@@ -97,7 +97,10 @@ class LiveStar:
             in_use["ship_date"].select("ship_date"), allowMissingColumns=True
         )
         star = Star(fact=rows.select(*FACT_COLUMNS), period=etl.build_period(days), **dims)
-        publish_years(spark, star, self.root, rows, years, folders, extra={"state_codes": self.state_codes})
+        based_on = commit["load_id"] if commit else None
+        publish_years(
+            spark, star, self.root, rows, years, folders, extra={"state_codes": self.state_codes}, based_on=based_on
+        )
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -6,14 +6,17 @@ import json
 from dataclasses import replace
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import etl, reports, warehouse
 from salesmart.sources.star import (
+    WarehouseChanged,
     current_commit,
     current_snapshot,
     fact_year_folders,
     has_coded_datekeys,
+    publish_snapshot,
     read_star,
     table_path,
     write_star,
@@ -116,6 +119,24 @@ def test_merge_in_place_rewrites_only_touched_years(spark, tmp_path):
     assert incremental.drop("origin").exceptAll(full.drop("origin")).count() == 0
 
 
+def test_merge_in_place_does_not_undo_a_load_published_meanwhile(spark, tmp_path, monkeypatch):
+    folder, root = data_dir("odd"), str(tmp_path / "wh")
+    warehouse.warehouse_load(spark, folder, root)
+    merge, others = warehouse.merge_extract, []
+
+    def merge_while_another_job_publishes(star, lines):
+        others.append(publish_snapshot(spark, star.with_tables(fact=star.fact.limit(10)), root))
+        return merge(star, lines)
+
+    monkeypatch.setattr(warehouse, "merge_extract", merge_while_another_job_publishes)
+    with pytest.raises(WarehouseChanged):
+        warehouse.warehouse_incremental_merge(spark, root, root, extract_source=folder)
+    assert current_snapshot(spark, root) == others[0]
+    assert read_star(spark, root).fact.count() == 10
+    monkeypatch.undo()
+    assert warehouse.warehouse_incremental_merge(spark, root, root, extract_source=folder).count() >= 10
+
+
 def test_map_reads_shapes_from_the_loaded_warehouse(spark, tmp_path):
     from salesmart.plans import dashboard
 
