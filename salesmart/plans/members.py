@@ -18,7 +18,7 @@ from salesmart.plans.warehouse import require_unique_keys, stage_loaded_lines
 from salesmart.schema import FACT_COLUMNS, TOTAL
 from salesmart.session import checkpoint_dir, scratch_path
 from salesmart.sources.extract import read_extract, read_state_codes
-from salesmart.sources.star import as_star, publish_snapshot, read_star
+from salesmart.sources.star import as_star, publish_snapshot, read_star, replaced_load
 
 
 def customer_master_merge(spark: SparkSession, warehouse, target: str | None = None) -> DataFrame:
@@ -30,6 +30,7 @@ def customer_master_merge(spark: SparkSession, warehouse, target: str | None = N
     they are.  Returns the new rows with the number of old rows in each, and
     the lines and sales that belong to them.
     """
+    based_on = replaced_load(spark, warehouse, target)
     star = as_star(spark, warehouse)
     checkpoint_dir(spark)
     groups = customer_identity_groups(spark, star).select("customerkey", "group_key").checkpoint()
@@ -45,7 +46,7 @@ def customer_master_merge(spark: SparkSession, warehouse, target: str | None = N
     fact = star.fact.join(moved, "customerkey", "left").withColumn("customerkey", F.coalesce("group_key", "customerkey"))
     target = target or scratch_path(spark, "merged-customers")
     merged = star.with_tables(fact=fact.select(*FACT_COLUMNS), customer=customers.drop("members"))
-    publish_snapshot(spark, merged, target, check=require_unique_keys)
+    publish_snapshot(spark, merged, target, check=require_unique_keys, based_on=based_on)
     lines = read_star(spark, target).fact.groupBy("customerkey").agg(
         F.count("*").alias("fact_rows"), F.sum("sales").cast(TOTAL).alias("total_sales")
     )
@@ -72,6 +73,7 @@ def star_unknown_members(spark: SparkSession, warehouse, target: str | None = No
     pass over the fact, and only those sums meet the dimensions.  Returns what
     each table gained, and the lines and sales it now covers.
     """
+    based_on = replaced_load(spark, warehouse, target)
     star = as_star(spark, warehouse)
     checkpoint_dir(spark)
     calendar = _missing_days(star.period).checkpoint()
@@ -104,7 +106,7 @@ def star_unknown_members(spark: SparkSession, warehouse, target: str | None = No
     found = totals.get("dim_period")
     rows.append(("dim_period", calendar.count(), found["lines"] if found else 0, found["sales"] if found else None))
     mended = star.with_tables(fact=fact.select(*FACT_COLUMNS), period=star.period.unionByName(calendar), **dims)
-    publish_snapshot(spark, mended, target or scratch_path(spark, "repaired-star"))
+    publish_snapshot(spark, mended, target or scratch_path(spark, "repaired-star"), based_on=based_on)
     result = spark.createDataFrame(rows, "table_name string, added_rows long, repaired_lines long, sales decimal(38,4)")
     return result.select("table_name", "added_rows", "repaired_lines", F.col("sales").cast(TOTAL).alias("repaired_sales"))
 

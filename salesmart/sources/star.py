@@ -55,6 +55,12 @@ def current_commit(spark: SparkSession, root: str):
     return commits.orderBy(F.col("committed_at").desc(), F.col("load_id").desc()).first()
 
 
+def replaced_load(spark: SparkSession, source, target: str | None) -> str | None:
+    """The current load's id if a job writes back to the warehouse it reads; take it before reading the star."""
+    commit = current_commit(spark, source) if isinstance(source, str) and source == target else None
+    return commit["load_id"] if commit else None
+
+
 def load_folder(root: str, load_id: str) -> str:
     return f"{root.rstrip('/')}/{SNAPSHOTS}/{load_id}"
 
