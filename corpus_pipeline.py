@@ -7,6 +7,9 @@ reads what the one before it wrote.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,37 @@ from salesmart.llm.toxicity import fitted_model
 from salesmart.llm.word_encoder import default_vocabulary
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def using(*columns: str) -> Callable[[Stage], Stage]:
+    """Runs a stage that works on `columns` and keeps all others as they are, whatever their names.
+
+    The others are numbered while the stage runs, so that none of them is
+    taken for a column that the stage adds for itself.
+    """
+
+    def decorate(stage: Stage) -> Stage:
+        @functools.wraps(stage)
+        def renamed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+            names = [name if name in columns else f"column_{place}" for place, name in enumerate(docs.columns)]
+            return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+
+        return renamed
+
+    return decorate
+
+
+@using("doc_id", "text")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic; `labels` in `sf_dir` teach the difference."""
+    """Documents that are more likely harmless than toxic; `labels` in `sf_dir` teach the difference.
+
+    NULL and empty texts are scored like any other.
+    """
     return fitted_model(spark, docs, sf_dir).score(docs).where("predicted = 0").select(*docs.columns)
 
 
+@using("doc_id", "text")
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id, and all documents without near copies.
 
@@ -45,19 +74,30 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
+@using("text", "n_chars")
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials masked and `n_chars` as it is after that."""
+    """All documents, with credentials masked and `n_chars` as it is after that.
+
+    NULL and empty texts stay as they are; `n_chars` is NULL for a NULL text.
+    """
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+@using("doc_id", "text", "source")
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources up to one and a half times, in mixed order."""
+    """All documents, those of small sources up to one and a half times, in mixed order.
+
+    NULL and empty texts count as one word; documents without a source form one.
+    """
     return mix_sources(docs).orderBy("mix_position").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their places in sequences of at most 2048 tokens, in the order of the written table."""
+    """Pieces of documents with their places in sequences of at most 2048 tokens, in the order of the written table.
+
+    A NULL or empty text is one piece that holds the end token alone.
+    """
     # Written files are numbered in order, and a large one is read in blocks.
     file = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
     part = F.shiftleft(F.coalesce(file, F.lit(0)), 40) + F.greatest(F.input_file_block_start(), F.lit(0))
