@@ -1,5 +1,10 @@
 """The corpus pipeline stage by stage."""
 
+import functools
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.staging import read_table, staged
@@ -18,6 +23,19 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_other_columns_keep_their_values_whatever_their_names(spark, odd):
+    names = ["_row", "_plan", "_epoch", "epoch", "mix_position", "secret_spans", "_found", "score", "predicted", "a.b"]
+    docs = read_table(spark, odd, "documents").where("doc_id is not null")
+    docs = staged(docs.select("*", *[F.concat("doc_id", F.lit(name)).alias(name) for name in names]), "test-names")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = staged(stage(spark, docs, odd), "test-stage")
+        assert docs.columns == columns, name
+    changed = [~F.col(f"`{name}`").eqNullSafe(F.concat("doc_id", F.lit(name))) for name in names]
+    assert docs.count() and docs.where(functools.reduce(Column.__or__, changed)).isEmpty()
+    assert corpus_pipeline.pack(spark, docs, odd).count() >= docs.count()
+
+
 def test_an_empty_table_passes_through(spark, odd):
     docs = read_table(spark, odd, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
