@@ -25,8 +25,19 @@ from salesmart.llm.vectors import is_finite_vector, matrix
 from salesmart.operators.components import linked_components
 
 LEADING_DIMENSIONS = 8
-BLOCK_BITS = 12
 LEAF = 256
+BLOCKS = 16
+SMALL_BLOCK, LARGE_BLOCK = 1 << 12, 1 << 16
+
+
+def block_count(vectors: int) -> int:
+    """How many blocks to cut `vectors` into.
+
+    Each block may be sent to every other one, so their number is what the data
+    sent is a multiple of.  It stays the same until blocks of `LARGE_BLOCK`
+    vectors, two of which a task can hold, are full.
+    """
+    return max(min(1 + vectors // SMALL_BLOCK, BLOCKS), math.ceil(vectors / LARGE_BLOCK))
 
 
 def linked_in_blocks(left: dict, right: dict, same: bool, cosine: float, epsilon: float) -> tuple:
@@ -110,23 +121,22 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     width = width or 1
     scaled = F.transform("vector", lambda x: x.cast("double") / F.col("norm"))
     filled = F.concat(scaled, F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
-    unit = points.select("point", "copies", filled.alias("unit"))
+    unit = points.select("point", "copies", "vector", "norm", filled.alias("unit"))
     if count > 1:
         features = unit.withColumn("features", array_to_vector("unit"))
         leading = PCA(k=min(LEADING_DIMENSIONS, width), inputCol="features", outputCol="leading").fit(features)
-        placed = leading.transform(features).select("point", "copies", "unit", vector_to_array("leading").alias("place"))
+        placed = leading.transform(features).withColumn("place", vector_to_array("leading"))
     else:
         placed = unit.withColumn("place", F.array(F.lit(0.0)))
     cells = F.transform("place", lambda x: F.floor(x / epsilon))
-    parts = 1 + (count >> BLOCK_BITS)
+    # Vectors travel as they were given, which may be half as wide as at length one.
     in_order = (
-        placed.withColumn("cells", cells)
-        .repartitionByRange(parts, "cells", "point")
+        placed.select("point", "copies", "vector", "norm", "place", cells.alias("cells"))
+        .repartitionByRange(block_count(count), "cells", "point")
         .sortWithinPartitions("cells", "point")
     )
-    # The running number counts from 0 in each partition, so a block never spans two.
-    numbered = in_order.withColumn("position", F.monotonically_increasing_id())
-    blocks = staged(numbered.withColumn("block", F.shiftright("position", BLOCK_BITS)).drop("cells"), "grid-order")
+    numbered = in_order.withColumns({"position": F.monotonically_increasing_id(), "block": F.spark_partition_id()})
+    blocks = staged(numbered.drop("cells"), "grid-order")
 
     pairs = _block_pairs(blocks, epsilon)
     sides = blocks.join(
@@ -139,7 +149,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         parts = [group.filter(pa.array(number == one)) for one in np.unique(number)]
         sides = [
             {
-                "unit": matrix(part["unit"], width),
+                "unit": matrix(part["vector"], width) / part["norm"].to_numpy()[:, None],
                 "place": matrix(part["place"], len(part["place"][0])),
                 "copies": part["copies"].to_numpy(),
             }

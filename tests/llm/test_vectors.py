@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import near_vectors as near_vectors_module
 from salesmart.llm import top_scores as top_scores_module
 from salesmart.llm.near_vectors import near_vectors
 from salesmart.llm.top_scores import top_scores
@@ -56,6 +57,19 @@ def test_links_equal_all_pairs(spark):
     assert sorted(tuple(row) for row in near_vectors(table(spark, rows)).collect()) == all_links(rows)
 
 
+def test_links_across_blocks_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "SMALL_BLOCK", 100)
+    rows = made_up(5)
+    assert near_vectors_module.block_count(len(rows) - 300) > 5
+    assert sorted(tuple(row) for row in near_vectors(table(spark, rows)).collect()) == all_links(rows)
+
+
+def test_vectors_are_sent_a_bounded_number_of_times():
+    blocks = [near_vectors_module.block_count(count) for count in (0, 5_000, 100_000, 1_000_000)]
+    assert blocks == [1, 2, 16, 16]
+    assert 4_000_000 / near_vectors_module.block_count(4_000_000) <= near_vectors_module.LARGE_BLOCK
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(4, [1.0, 2.0])], [(4, [1.0, 2.0]), (2, [1.0, 2.0]), (9, [2.0, 4.0])]])
 def test_few_vectors(spark, rows):
     assert sorted(tuple(row) for row in near_vectors(table(spark, rows)).collect()) == all_links(rows)
