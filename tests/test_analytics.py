@@ -153,6 +153,15 @@ def test_classifier_beats_a_constant_guess_on_held_out_lines(spark):
     assert error <= 0.8 * share * (1 - share)
 
 
+def test_loss_lines_are_learned_from_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "LOSS_LINES_PER_PART", 3000)
+    star = read_star(spark, data_dir("sf0.01"))
+    lines = analytics.staged_loss_lines(star)
+    sizes = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 3100
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, analytics.loss_lines(star).collect()))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_extract_lines_get_loss_risks_from_the_saved_model(spark, tmp_path, scale):
     folder = data_dir(scale)
