@@ -4,24 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.session import scratch_path
+from salesmart.session import scratch_path, staged
+
+__all__ = ["Temporary", "read_table", "staged"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """`df` written once as Parquet under the shared checkpoint folder and read back.
-
-    Later steps then start from the files, also after an executor is lost.
-    """
-    spark = df.sparkSession
-    path = path or scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 class Temporary:
     """A staged table that is removed when its block ends; nothing lazy may read it after that."""
 
