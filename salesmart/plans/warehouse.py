@@ -4,7 +4,7 @@ Loads are published as whole snapshots (see `publish_snapshot`): a load is
 written to a folder of its own and becomes current with one appended commit
 row, so readers never see half a load and a rerun after a stop leaves the
 tables of one clean run.  Intermediate results that several outputs share
-are checkpointed to the session's shared checkpoint folder, which cuts
+are staged as Parquet in the session's shared checkpoint folder, which cuts
 their lineage and survives the loss of executors.
 """
 
@@ -21,7 +21,7 @@ from salesmart.functions.keys import member_key
 from salesmart.plans import etl
 from salesmart.plans.audits import key_duplicates
 from salesmart.schema import FACT_COLUMNS, STAR_SCHEMAS, Star
-from salesmart.session import checkpoint_dir, scratch_path
+from salesmart.session import scratch_path, staged
 from salesmart.sources.boundaries import read_boundaries
 from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.sources.star import (
@@ -51,9 +51,8 @@ def require_unique_keys(star: Star) -> None:
 
 
 def stage_loaded_lines(spark: SparkSession, typed: DataFrame, state_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed extract rows ranked by version and checkpointed once; returns (derived loaded lines, rejects)."""
-    checkpoint_dir(spark)
-    ranked = etl.ranked_versions(typed).checkpoint(eager=True)
+    """Typed extract rows ranked by version and staged once; returns (derived loaded lines, rejects)."""
+    ranked = staged(etl.ranked_versions(typed), "ranked-lines")
     lines = etl.derive_attributes(etl.loaded_lines(ranked), state_codes)
     return lines, etl.rejects(ranked)
 
@@ -306,7 +305,7 @@ def warehouse_incremental_merge(spark: SparkSession, source, target: str | None
     )
     merged, fact = merge_extract(star, lines)
     # Both the published tables and the returned rows come from one computation of the merge.
-    fact = fact.checkpoint()
+    fact = staged(fact, "merged-fact")
     merged = merged.with_tables(fact=fact.select(*FACT_COLUMNS))
     in_place = isinstance(source, str) and target == source
     if in_place and commit is None:

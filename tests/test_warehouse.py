@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import etl, reports, warehouse
+from salesmart.sources.extract import read_extract, read_state_codes
 from salesmart.sources.star import (
     WarehouseChanged,
     current_commit,
@@ -24,6 +25,13 @@ from salesmart.sources.star import (
 from tests.oracle import data_dir, duckdb_rows
 
 
+def test_staged_lines_are_read_by_column(spark):
+    folder = data_dir("odd")
+    lines, rejected = warehouse.stage_loaded_lines(spark, etl.typed_extract(read_extract(spark, folder)), read_state_codes(spark, folder))
+    for part in (lines, rejected):
+        assert any("ranked-lines" in name for name in part.inputFiles())
+
+
 def test_load_counts_and_rerun_replaces(spark, tmp_path):
     folder = data_dir("odd")
     target = str(tmp_path / "wh")
