@@ -28,32 +28,47 @@ from salesmart.operators.components import linked_components
 
 # The most frequent shingles that tasks are told about: 16 bytes each, whatever the size of the corpus.
 FREQUENT_SHINGLES = 200_000
+# Shingles that a task gathers before it counts them: eight bytes each.
+SHINGLES_COUNTED_AT_ONCE = 1 << 21
 # Size of the filters that tell tasks which documents or shingles matter, as a power of two: four megabytes.
 FILTER_BITS = 25
 EARLIER_SHINGLES = 12
 LOOKUPS = 4
 
 
+def repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles and in how many texts they are, counted over stretches of about `SHINGLES_COUNTED_AT_ONCE`.
+
+    A stretch may cover several batches or a part of one, so that memory does
+    not grow with them.  Shingles that it holds only once are left out.
+    """
+
+    def counted() -> pa.RecordBatch:
+        # Sorted in place, so that a stretch takes little more than its hashes.
+        hashes = np.concatenate(sets)
+        sets.clear()
+        hashes.sort()
+        shingles, repeats = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(repeats + 1)], ["shingle", "count"])
+
+    sets, size = [], 0
+    for some in text_slices(batches):
+        sets.append(np.concatenate(list(shingle_sets(some.column("text").to_pylist()))))
+        size += len(sets[-1])
+        if size >= SHINGLES_COUNTED_AT_ONCE:
+            yield counted()
+            size = 0
+    if sets:
+        yield counted()
+
+
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles in order of their hash, and how often each was counted.
 
-    Every document is counted.  Shingles that a batch holds only once are left
-    out of its counts before they are added up, for their order matters little.
+    Every document is counted.  Shingles that are rare within a task may be
+    missed, for their order matters little.
     """
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.zeros(0, np.uint64)]
-            for some in text_slices(iter([batch])):
-                sets += shingle_sets(some.column("text").to_pylist())
-            # Sorted in place, so that a batch takes little more than its hashes.
-            hashes = np.concatenate(sets)
-            del sets
-            hashes.sort()
-            shingles, repeats = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(repeats + 1)], ["shingle", "count"])
-
-    counted = documents.select("text").mapInArrow(repeated, "shingle long, count long")
+    counted = documents.select("text").mapInArrow(repeated_shingles, "shingle long, count long")
     top = (
         counted.groupBy("shingle")
         .agg(F.sum("count").alias("count"))

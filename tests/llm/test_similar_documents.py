@@ -5,8 +5,10 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from salesmart.llm import shingles
+from salesmart.llm import similar_documents as similar
 from salesmart.llm.shingles import shingle_sets
 from salesmart.llm.similar_documents import similar_documents
 
@@ -97,3 +99,21 @@ def test_a_very_long_text_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert len(found) == 2_700_000 - 4 and peak < 150_000_000
+
+
+def test_counting_shingles_takes_bounded_memory_however_many_words_a_batch_has(monkeypatch):
+    monkeypatch.setattr(similar, "SHINGLES_COUNTED_AT_ONCE", 1 << 17)
+    # Made-up texts of numbered words; each text comes twice.
+    texts = [" ".join(str(word) for word in range(n * 2500, n * 2500 + 2500)) for n in range(400)]
+    batch = pa.RecordBatch.from_pydict({"text": [text for text in texts for _ in range(2)]})
+    found = 0
+    tracemalloc.start()
+    for counted in similar.repeated_shingles(iter([batch])):
+        found += len(counted)
+        assert counted.column("count").unique().to_pylist() == [2]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A text whose copy lies in the next stretch is missed.
+    assert 390 * 2496 <= found <= 400 * 2496
+    # Counting the whole batch at once takes 57 MB.
+    assert peak < 20_000_000
