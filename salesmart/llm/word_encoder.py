@@ -21,6 +21,8 @@ WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\s{LETTE
 # Most stretches: one word and the marks behind it.
 MARKED_WORD = re.compile(r"([a-zß-öø-ÿ]+)([,.;:!?|]*)")
 REMEMBERED = 75_000
+# Words given to the library at once while the table is built: its answers take far more memory than the table.
+ENCODED_AT_ONCE = 1000
 LONGEST_REMEMBERED = 64
 
 
@@ -50,12 +52,13 @@ def whole_tokens(tokenizer) -> dict[str, bytes]:
     vocabulary = tokenizer.get_vocab()
     words = [piece.removesuffix("</w>") for piece in vocabulary if piece.endswith("</w>")]
     words = [word for word in words if word.isascii() and WORDS.fullmatch(word)]
-    encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return {
-        word: struct.pack("<I", one.ids[0])
-        for word, one in zip(words, encoded)
-        if len(one.ids) == 1 and one.ids[0] == vocabulary[f"{word}</w>"]
-    }
+    whole = {}
+    for start in range(0, len(words), ENCODED_AT_ONCE):
+        some = words[start : start + ENCODED_AT_ONCE]
+        for word, one in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            if len(one.ids) == 1 and one.ids[0] == vocabulary[f"{word}</w>"]:
+                whole[word] = struct.pack("<I", one.ids[0])
+    return whole
 
 
 def merge_table(definition: dict):

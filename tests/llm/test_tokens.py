@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.packing import closest_fill, pack_documents, plan_sequences
 from salesmart.llm.token_counts import with_token_counts
-from salesmart.llm.word_encoder import default_vocabulary, word_encoder
+from salesmart.llm.word_encoder import default_vocabulary, whole_tokens, word_encoder
 
 # Made-up texts with odd characters, special strings and long words.
 TEXTS = [
@@ -87,3 +87,19 @@ def test_documents_are_cut_only_where_that_saves_sequences(spark):
     for texts in (["the quick brown fox " * 275], ["the quick brown fox " * 400] * 2):
         documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
         assert pack_documents(documents, default_vocabulary()).count() == len(texts)
+
+
+def test_whole_tokens_are_found_in_small_batches():
+    """The library's answers for all words at once would stay in the memory of a Python worker."""
+    tokenizer, sizes = Tokenizer.from_file(default_vocabulary()), []
+
+    class Counting:
+        get_vocab = tokenizer.get_vocab
+
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    whole = whole_tokens(Counting())
+    assert max(sizes) <= 1000 < len(whole) <= sum(sizes)
+    assert all(tokenizer.encode(word, add_special_tokens=False).ids == [int.from_bytes(whole[word], "little")] for word in whole)
