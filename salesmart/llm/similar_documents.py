@@ -9,12 +9,14 @@ full.
 
 In a first step every prefix shingle brings its classes together with one of
 them only, so that large groups of near copies are joined by few comparisons.
-The second step compares the pairs that are still in different groups.
+While many pairs would remain, this is repeated around other classes.  The last
+step compares the pairs that are still in different groups.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,8 @@ SHINGLES_COUNTED_AT_ONCE = 1 << 21
 FILTER_BITS = 25
 EARLIER_SHINGLES = 12
 LOOKUPS = 4
+# Classes that share shingles are compared in pairs once they form no more pairs than this for each row.
+PAIRS_A_ROW = 16
 
 
 def repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,6 +248,42 @@ def _grouped(pairs: DataFrame) -> DataFrame:
     return linked_components(links, links.select("id"), "id")
 
 
+def _as_pairs(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("component").alias("left"), F.col("id").alias("right"))
+
+
+def _still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The classes of each shingle whose classes are in different groups: `token, id, place, group, outside, classes`.
+
+    `outside` tells which are not in the group that most of them are in.
+    """
+    labelled = shared.join(groups, "id", "left").select(
+        "token", "id", "place", F.coalesce("component", "id").alias("group")
+    )
+    largest = (
+        labelled.groupBy("token", "group")
+        .agg(F.count("*").alias("members"))
+        .groupBy("token")
+        .agg(F.max(F.struct("members", "group")).alias("largest"), F.sum("members").alias("classes"))
+        .where("largest.members < classes")
+    )
+    outside = F.col("group") != F.col("largest.group")
+    return staged(labelled.join(largest, "token").withColumn("outside", outside).drop("largest"), "shingles-apart")
+
+
+def _pairs_a_row(apart: DataFrame) -> float:
+    """How many pairs the classes of the shingles in `apart` form at most, for each of their rows."""
+    return apart.agg(F.sum(F.when(F.col("outside"), F.col("classes"))) / F.count("*")).first()[0] or 0
+
+
+def _around_another(apart: DataFrame, turn: int) -> DataFrame:
+    """Each class outside the largest group of a shingle, paired with one class of that group, another each turn."""
+    center = F.min_by("id", F.struct("place", F.xxhash64("id", F.lit(turn))))
+    centers = apart.where("not outside").groupBy("token").agg(center.alias("center"))
+    pairs = apart.where("outside").join(centers, "token")
+    return pairs.select(F.least("id", "center").alias("left"), F.greatest("id", "center").alias("right")).distinct()
+
+
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """`doc_id, n_shingles, component_id` for every row of `documents`.
 
@@ -262,7 +302,9 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         # Most shingles occur once.  They are counted without their documents, and only the others are joined.
         counted = prefix_shingles(signed, leading).groupBy("token").count().where("count > 1")
         tokens = staged(prefix_shingles(signed, leading, Filter(counted.select("token"))), "repeated-shingles")
-    lists = tokens.groupBy("token").agg(F.count("*").alias("classes"), F.min("id").alias("center"))
+    # The class with the fewest rarer shingles has hardly any of its own, so it is near to most of the others.
+    first = F.min(F.struct("place", "id"))
+    lists = tokens.groupBy("token").agg(F.count("*").alias("classes"), first["id"].alias("center"))
     shared = staged(tokens.join(lists.where("classes > 1").drop("classes"), "token"), "shared-shingles")
     sizes = about.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "matches")
     briefs = staged(
@@ -272,37 +314,43 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     around = shared.where("id != center").select(F.col("center").alias("left"), F.col("id").alias("right")).distinct()
     groups = staged(_grouped(similar_pairs(documents, around, briefs, percent)), "first-groups")
+    apart = _still_apart(shared, groups)
+    # Large groups of near copies may still be in parts, and each pair between two parts would be compared.
+    turn, formerly, now = 0, math.inf, _pairs_a_row(apart)
+    while PAIRS_A_ROW < now < formerly / 2:
+        found = similar_pairs(documents, _around_another(apart, turn), briefs, percent)
+        if found.isEmpty():
+            break
+        groups = staged(_grouped(found.unionByName(_as_pairs(groups))), "joined-groups")
+        apart = _still_apart(shared, groups)
+        turn, formerly, now = turn + 1, now, _pairs_a_row(apart)
 
     # What is left: classes that share a prefix shingle and are in different groups.
-    labelled = shared.join(groups, "id", "left").select(
-        "token", "id", "place", F.coalesce("component", "id").alias("group")
-    )
-    open_lists = labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     before = Window.partitionBy("id").orderBy("place").rowsBetween(-EARLIER_SHINGLES, -1)
     left_over = staged(
-        labelled.join(open_lists.where("low < high").select("token"), "token")
-        .withColumn("earlier", F.collect_list("token").over(before))
-        .join(briefs.select("id", "size"), "id"),
+        apart.withColumn("earlier", F.collect_list("token").over(before)).join(briefs.select("id", "size"), "id"),
         "open-shingles",
     )
-    sides = [left_over.select("token", F.struct("id", "group", "size", "place", "earlier").alias(side)) for side in "lr"]
+    # Of two classes in different groups, one at least is outside the largest group of their shingle.
+    row = F.struct("id", "group", "size", "place", "earlier", "outside")
+    left = left_over.where("outside").select("token", row.alias("l")).alias("a")
+    right = left_over.select("token", row.alias("r")).alias("b")
     # A pair is taken at the first shingle it shares, not again at each later one.  All it has in common
     # comes from there on, so enough shingles have to be left in both sets.
     left_in_both = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
-    apart = (
-        (F.col("l.id") < F.col("r.id"))
+    open_pair = (
+        (~F.col("r.outside") | (F.col("l.id") < F.col("r.id")))
         & (F.col("l.group") != F.col("r.group"))
         & (left_in_both >= _least_in_common(percent))
         & ~F.arrays_overlap("l.earlier", "r.earlier")
     )
-    left, right = sides[0].alias("a"), sides[1].alias("b")
     rest = (
-        left.join(right, (F.col("a.token") == F.col("b.token")) & apart)
-        .select(F.col("l.id").alias("left"), F.col("r.id").alias("right"))
+        left.join(right, (F.col("a.token") == F.col("b.token")) & open_pair)
+        .select(F.least("l.id", "r.id").alias("left"), F.greatest("l.id", "r.id").alias("right"))
         .distinct()
     )
     found = similar_pairs(documents, staged(rest, "open-pairs"), briefs, percent)
-    joined = _grouped(found.unionByName(groups.select(F.col("component").alias("left"), F.col("id").alias("right"))))
+    joined = _grouped(found.unionByName(_as_pairs(groups)))
 
     members = about.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
     return (

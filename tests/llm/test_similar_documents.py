@@ -67,6 +67,27 @@ def test_groups_equal_all_pairs(spark):
     check(spark, near_copies(2))
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    pick = random.Random(4)
+    base = [f"w{n}" for n in range(200)]
+    rows = []
+    # Made-up copies of one text, the first of them changed most.
+    for key in range(600):
+        words = list(base)
+        for place in pick.sample(range(200), 4 if key < 200 else pick.randrange(4)):
+            words[place] = f"new{pick.randrange(40)}"
+        rows.append((key, " ".join(words)))
+    compared = []
+
+    def counted(documents, pairs, *more, compare=similar.similar_pairs):
+        compared.append(pairs.count())
+        return compare(documents, pairs, *more)
+
+    monkeypatch.setattr(similar, "similar_pairs", counted)
+    check(spark, rows)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_sets_equal_plain_sets(spark, odd):
     texts = [row.text for row in spark.read.parquet(f"{odd}/documents.parquet").select("text").collect()]
     assert [len(one) for one in shingle_sets(texts)] == [len(plain_set(text)) for text in texts]
