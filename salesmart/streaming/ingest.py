@@ -24,6 +24,7 @@ rows; Spark's checkpoint keeps the stream offsets.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -38,6 +39,7 @@ from salesmart.session import in_parallel
 
 PAYLOAD_COLUMNS = [*etl.TYPED_COLUMNS, "source_file"]
 ROWS_PER_RANGE = 1_000_000
+ROWS_PER_TASK = 100_000
 INSERT, RETRACT = 1, -1
 """A chosen version added, and one withdrawn."""
 
@@ -51,9 +53,22 @@ def read_extract_stream(spark: SparkSession, landing: str, files_per_batch: int
     )
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """The chosen version among `rows` of each line, with the number of versions they stand for."""
-    newest = F.max_by(F.struct(*PAYLOAD_COLUMNS), F.struct("ingested_at", "source_file"))
+def shuffle_partitions(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, or more if these would hold many of the `rows` each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
+
+
+def spread_lines(lines: DataFrame, rows: int) -> DataFrame:
+    """`lines` split by `row_id` into more partitions than the session has, if these would hold many of the `rows` each."""
+    spark = lines.sparkSession
+    partitions = shuffle_partitions(spark, rows)
+    few = partitions == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lines if few else lines.repartition(partitions, "row_id")
+
+
+def newest_versions(rows: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
+    """`columns` of the chosen version among `rows` of each line, with the number of versions they stand for."""
+    newest = F.max_by(F.struct(*columns), F.struct("ingested_at", "source_file"))
     return (
         rows.groupBy(F.col("row_id").alias("_id"))
         .agg(newest.alias("v"), F.sum("versions").alias("versions"))
@@ -216,6 +231,8 @@ class IngestSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrivals = batch.withColumn("sign", F.lit(1)).persist()
+        # Spark merges small partitions but splits no large ones for grouping.  The stream has a session of its own.
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark, arrivals.count()))
         previous = last_committed(spark, self.root, before=batch_id)
         wanted = {running.records for running in self.running}
         sources = {"arrivals": arrivals}
@@ -392,6 +409,8 @@ def read_current_versions(
         # A short list: one number for each million lines that the ids come from.
         ranges = [row["range"] for row in ids.select(row_range().alias("range")).distinct().collect()]
         changes = changes.where(F.col("row_range").isin(ranges)).join(ids, "row_id", "left_semi")
+    else:
+        changes = spread_lines(changes, changes.count())
     columns = [*PAYLOAD_COLUMNS, "versions"]
     latest = changes.groupBy("row_id").agg(F.max_by(F.struct(*columns), "batch").alias("v"))
     return latest.select(*[F.col(f"v.{c}").alias(c) for c in columns])

@@ -108,6 +108,23 @@ def test_final_days_hold_all_lines_in_time(spark, landing, tmp_path):
         assert_same(result, folder, ingest.STREAM_DAILY_SALES_IN_TIME_SQL)
 
 
+def test_tasks_hold_few_lines_however_many_arrive(spark, landing, tmp_path, monkeypatch):
+    folder, root = data_dir("odd"), str(tmp_path / "out")
+    lines = read_extract(spark, folder).count()
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", lines // 100)
+    partitions = []
+
+    def note(batch_id, arrivals, versions):
+        partitions.append(int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    # All lines arrive at once.
+    current = ingest.stream_row_upsert(spark, landing, root, files_per_batch=100, then=note)
+    assert len(partitions) == 1 and partitions[0] >= 100
+    tasks = current.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < lines / 10
+    assert_same(current, folder, etl.EXTRACT_LATEST_VERSIONS_SQL)
+
+
 def test_a_far_future_order_date_removes_no_other_day(spark, tmp_path):
     extract = read_extract(spark, data_dir("odd"))
     landing = str(tmp_path / "landing")
