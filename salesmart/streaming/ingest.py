@@ -551,10 +551,11 @@ def stream_daily_sales_watermarked(
     run_to_end(start_ingest(spark, landing, root, [arrival_span_running()], keep_arrivals=True, **options))
     arrived = read_arrivals(spark, root)
     in_time = F.datediff(F.to_date("ingested_at"), "order_date") <= lateness_days
-    # One row, the latest arrival so far.
-    latest = read_running(spark, root, "arrival_span").agg(F.max("last_arrival")).first()[0]
+    # One row, the number of arrivals and the latest so far.
+    rows, latest = read_running(spark, root, "arrival_span").agg(F.sum("rows"), F.max("last_arrival")).first()
     final = F.col("order_date") < F.date_sub(F.lit(latest).cast("date"), lateness_days)
-    current = newest_versions(arrived.where(in_time & final).withColumn("versions", F.lit(1).cast("long")))
+    arrived = arrived.where(in_time & final).withColumn("versions", F.lit(1).cast("long"))
+    current = newest_versions(spread_lines(arrived, rows or 0), ["order_date", "sales", "is_valid"])
     return (
         current.where("is_valid")
         .groupBy("order_date")

@@ -123,6 +123,8 @@ def test_tasks_hold_few_lines_however_many_arrive(spark, landing, tmp_path, monk
     tasks = current.groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] < lines / 10
     assert_same(current, folder, etl.EXTRACT_LATEST_VERSIONS_SQL)
+    final = ingest.stream_daily_sales_watermarked(spark, landing, str(tmp_path / "final"), files_per_batch=100)
+    assert_same(final, folder, ingest.STREAM_DAILY_SALES_IN_TIME_SQL)
 
 
 def test_a_far_future_order_date_removes_no_other_day(spark, tmp_path):
